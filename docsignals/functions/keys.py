@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def parse_yyyymmdd(col: Column) -> Column:
     """DATE from exactly eight digits ``yyyyMMdd``; null for anything else."""
-    return F.when(col.rlike("^[0-9]{8}$"), F.try_to_date(col, F.lit("yyyyMMdd")))
+    return F.when(col.rlike("^[0-9]{8}$"), F.try_to_date(col, "yyyyMMdd"))
 
 
 def key_piece(doc_id: Column, index: int) -> Column:

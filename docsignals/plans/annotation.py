@@ -7,16 +7,22 @@ tables from ``folder`` and returns the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docsignals.config import DEFAULT_MODELS
+from docsignals.config import DEFAULT_MODELS, MACRO_PROMPT
 from docsignals.operators import divergence as dv
+from docsignals.operators import exports as ex
+from docsignals.operators import usage as us
+from docsignals.operators.annotate import RESPONSE_SCHEMA, ScoreFn, annotate_documents, backfill_justifications
 from docsignals.operators.replies import (
     current_replies,
     extract_score_fields,
     parse_model_responses,
     split_categories,
 )
-from docsignals.operators.routing import distinct_documents, with_routed_type
+from docsignals.operators.routing import distinct_documents, render_requests, route_prompts, with_routed_type
+from docsignals.sources.files import read_csv_dataset, write_csv_dataset
+from docsignals.sources.storage import new_work_dir
 from docsignals.sources.tables import Tables
 
 
@@ -71,3 +77,244 @@ def divergent_cases(spark: SparkSession, folder: str) -> DataFrame:
 def review_queue(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k most contested documents for human review."""
     return dv.review_queue(comparisons(spark, folder), k)
+
+
+# --- replies --------------------------------------------------------------------------
+
+PARSED_SCHEMA = (
+    "doc_id bigint, model_key string, prompt_key string, received_at timestamp, status string, clean string"
+)
+
+
+def write_parsed_replies(spark: SparkSession, folder: str, target: str) -> str:
+    """Parse every stored reply once and write the result to ``target``."""
+    t = Tables(spark, folder)
+    parse_model_responses(t.model_responses).write.mode("errorifexists").parquet(target)
+    return target
+
+
+def parse_model_responses_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair and strictly parse every stored reply, written once for later stages."""
+    target = new_work_dir(spark, "parsed-replies")
+    write_parsed_replies(spark, folder, target)
+    return spark.read.schema(PARSED_SCHEMA).parquet(target)
+
+
+def current_replies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The reply in force per request, with attempt counts."""
+    t = Tables(spark, folder)
+    return current_replies(parse_model_responses(t.model_responses))
+
+
+def split_categories_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Long annotations: one payload per document, model and rubric category."""
+    return current_annotations(Tables(spark, folder)).select("doc_id", "model_key", "category", "payload")
+
+
+def extract_score_fields_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every rubric field's value, as text, from every annotation payload."""
+    return score_fields(Tables(spark, folder)).select("doc_id", "model_key", "category", "field", "value")
+
+
+def annotation_run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Call outcomes per model and prompt."""
+    return us.annotation_run_summary(parse_model_responses(Tables(spark, folder).model_responses))
+
+
+# --- routing and requests ---------------------------------------------------------------
+
+
+def _routes(t: Tables, models=DEFAULT_MODELS, with_text: bool = False) -> DataFrame:
+    extra = ("text",) if with_text else ()
+    docs = with_routed_type(distinct_documents(t.annotation_input, *extra), t.doc_sources)
+    return route_prompts(docs, t.prompt_routes, models)
+
+
+def route_prompts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents expanded by the default models and the prompts their type calls for."""
+    return _routes(Tables(spark, folder)).select("doc_id", "model_key", "prompt_key", "routed_type")
+
+
+def requests(t: Tables, models=DEFAULT_MODELS) -> DataFrame:
+    routes = _routes(t, models, with_text=True).select("doc_id", "model_key", "prompt_key", "routed_type", "text")
+    return render_requests(routes, t.prompt_routes, t.annotator_models)
+
+
+def render_requests_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The model request of every routed prompt; documents without text are flagged."""
+    return requests(Tables(spark, folder)).select(
+        "doc_id", "model_key", "prompt_key", "model_id", "max_tokens", "temperature", "message", "status",
+        "request_hash",
+    )
+
+
+def pending_requests(t: Tables, models=DEFAULT_MODELS) -> DataFrame:
+    """Renderable requests without a successful reply, with their attempt counts."""
+    current = current_replies(parse_model_responses(t.model_responses))
+    done = current.where(F.col("status") == "ok").select("doc_id", "model_key", "prompt_key")
+    tried = current.select("doc_id", "model_key", "prompt_key", "attempts")
+    todo = requests(t, models).where(F.col("status") == "ok")
+    todo = todo.join(done, ["doc_id", "model_key", "prompt_key"], "left_anti")
+    todo = todo.join(tried, ["doc_id", "model_key", "prompt_key"], "left")
+    return todo.withColumn("attempts", F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint"))
+
+
+def pending_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests still to send: routed prompts with no successfully parsed reply yet."""
+    return pending_requests(Tables(spark, folder)).select(
+        "doc_id", "model_key", "prompt_key", "routed_type", "attempts"
+    )
+
+
+def annotate_pending(
+    spark: SparkSession, folder: str, score: ScoreFn, responses_path: str, **options
+) -> DataFrame:
+    """Score every pending request with ``score`` and return the replies written."""
+    annotate_documents(pending_requests(Tables(spark, folder)), score, responses_path, **options)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
+
+
+def backfill_justifications_job(spark: SparkSession, folder: str, models=DEFAULT_MODELS) -> DataFrame:
+    """Each model's macro justification per document, and where a call is still needed."""
+    t = Tables(spark, folder)
+    docs = distinct_documents(t.annotation_input, "text")
+    current = current_replies(parse_model_responses(t.model_responses))
+    return backfill_justifications(docs, current, list(models))
+
+
+def request_missing_justifications(
+    spark: SparkSession, folder: str, score: ScoreFn, responses_path: str, models=DEFAULT_MODELS, **options
+) -> DataFrame:
+    """Call the macro prompt for documents that still lack a justification.
+
+    Replies are appended to the response table, so token usage counts these calls.
+    """
+    t = Tables(spark, folder)
+    need = backfill_justifications_job(spark, folder, models).where("needs_call").select("doc_id", "model_key")
+    todo = requests(t, models).where(F.col("prompt_key") == MACRO_PROMPT).join(
+        need, ["doc_id", "model_key"], "left_semi"
+    )
+    annotate_documents(todo, score, responses_path, **options)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
+
+
+# --- usage and cost ---------------------------------------------------------------------
+
+
+def token_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls and tokens per model, counting unparseable replies but not failed calls."""
+    t = Tables(spark, folder)
+    return us.token_usage(t.model_responses, t.annotator_models)
+
+
+def token_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Total tokens and money spent per model."""
+    t = Tables(spark, folder)
+    return us.token_cost(us.token_usage(t.model_responses, t.annotator_models), t.annotator_models)
+
+
+def cost_by_doc_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Calls, tokens and cost per routed document type and model."""
+    t = Tables(spark, folder)
+    return us.cost_by_doc_type(t.model_responses, routed_documents(t), t.annotator_models)
+
+
+def approx_token_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of request size per model."""
+    return us.approx_token_percentiles(Tables(spark, folder).model_responses)
+
+
+def approx_distinct_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct documents each model replied to per month."""
+    return us.approx_distinct_documents(Tables(spark, folder).model_responses)
+
+
+# --- exports and lookups ----------------------------------------------------------------
+
+
+def doc_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency of each stored document type, as stored, most frequent first."""
+    rows = Tables(spark, folder).annotation_input.select("doc_id", "doc_type").distinct()
+    return (
+        rows.where(F.col("doc_type").isNotNull())
+        .groupBy("doc_type")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), F.asc("doc_type"))
+    )
+
+
+def lookup_annotations(spark: SparkSession, folder: str, ids=(1,)) -> DataFrame:
+    """All models' replies and justifications for the chosen documents."""
+    t = Tables(spark, folder)
+    return ex.lookup_annotations(current_replies(parse_model_responses(t.model_responses)), ids)
+
+
+def first_annotated(spark: SparkSession, folder: str, model: str = DEFAULT_MODELS[0]) -> DataFrame:
+    """The first document with a parsed Inflation payload from the model, with its six payloads."""
+    t = Tables(spark, folder)
+    return ex.first_annotated(current_annotations(t), t.annotation_input, model)
+
+
+WIDE_SCHEMA_HEAD = "doc_id bigint, doc_type string, doc_date date, text string"
+
+
+def wide_schema(models=DEFAULT_MODELS) -> str:
+    return ", ".join([WIDE_SCHEMA_HEAD] + [f"{c} string" for c in ex.wide_columns(models)])
+
+
+def wide_annotations(t: Tables, models=DEFAULT_MODELS) -> DataFrame:
+    docs = distinct_documents(t.annotation_input, "text")
+    current = current_replies(parse_model_responses(t.model_responses))
+    return ex.widen_annotations(docs, split_categories(current), current, list(models))
+
+
+def widen_annotations(spark: SparkSession, folder: str, models=DEFAULT_MODELS) -> DataFrame:
+    """Wide export written as headed CSV and read back with its declared schema."""
+    target = new_work_dir(spark, "wide-annotations")
+    write_csv_dataset(wide_annotations(Tables(spark, folder), models).orderBy("doc_id"), target)
+    return read_csv_dataset(spark, target, wide_schema(models))
+
+
+def unwiden_annotations(spark: SparkSession, folder: str, models=DEFAULT_MODELS) -> DataFrame:
+    """Long annotations read back from the wide CSV export."""
+    wide = widen_annotations(spark, folder, models)
+    return ex.unwiden_annotations(wide, list(models))
+
+
+# --- quality and agreement --------------------------------------------------------------
+
+
+def validate_annotations(spark: SparkSession, folder: str) -> DataFrame:
+    """Rubric violations in parsed scores."""
+    fields = extract_score_fields(current_annotations(Tables(spark, folder)), with_mention=True)
+    return dv.validate_annotations(fields)
+
+
+def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each model gives each value for each rubric field."""
+    return dv.score_distribution(score_fields(Tables(spark, folder)))
+
+
+def calibration_drift(spark: SparkSession, folder: str, doc_id: int = 1) -> DataFrame:
+    """Value counts over every successful scoring run of one calibration document."""
+    parsed = parse_model_responses(Tables(spark, folder).model_responses)
+    runs = parsed.where((F.col("doc_id") == doc_id) & (F.col("status") == "ok"))
+    return dv.calibration_drift(extract_score_fields(split_categories(runs)))
+
+
+def pairwise_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Divergence per rubric field for every pair of models that replied."""
+    t = Tables(spark, folder)
+    return dv.pairwise_agreement(score_fields(t), routed_documents(t), t.model_responses.select("model_key"))
+
+
+def agreement_kappa(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohen's kappa between the two default annotators per rubric field."""
+    return dv.agreement_kappa(comparisons(spark, folder))
+
+
+def monthly_signal(spark: SparkSession, folder: str, model: str = DEFAULT_MODELS[0]) -> DataFrame:
+    """Monthly average of one annotator's directional scores per topic."""
+    t = Tables(spark, folder)
+    fields = score_fields(t).where(F.col("model_key") == model)
+    return dv.monthly_signal(fields, routed_documents(t))

@@ -13,16 +13,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_CSV_READ = {"header": True, "multiLine": True, "escape": '"', "quote": '"', "mode": "FAILFAST"}
+# Null cells are written empty and unquoted, empty strings as "". On read, an
+# unquoted empty cell comes back as the marker below (a private-use character that
+# never stands alone in a cell), which Spark turns into null; "" stays ''.
+_NULL_MARKER = "\ue000"
+_CSV_READ = {
+    "header": True,
+    "multiLine": True,
+    "escape": '"',
+    "quote": '"',
+    "mode": "FAILFAST",
+    "nullValue": _NULL_MARKER,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _CSV_WRITE = {
     "header": True,
     "escape": '"',
     "quote": '"',
-    "quoteAll": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "emptyValue": "",
-    "nullValue": None,
 }
 
 
