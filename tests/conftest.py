@@ -12,6 +12,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package the same way the tests do.
+TESTS = os.path.join(REPO, "tests")
+os.environ["PYTHONPATH"] = os.pathsep.join([REPO, TESTS, *filter(None, [os.environ.get("PYTHONPATH")])])
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -47,6 +53,14 @@ def sf0001(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture
+def scratch(spark):
+    """A fresh folder for one test's writes."""
+    from docsignals.sources.storage import new_work_dir
+
+    return new_work_dir(spark, "test")
+
+
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
