@@ -46,23 +46,38 @@ cur AS (
   FROM ranked WHERE rn = 1)
 """
 
+def split_cte(source: str, name: str, extra: str = "") -> str:
+    """Long annotations from the ok replies in ``source``, as CTE ``name``."""
+    return f"""
+{name} AS (
+  SELECT c.doc_id, c.model_key, t.category, json_extract(c.clean, '$.' || t.category)::VARCHAR AS payload{extra}
+  FROM {source} c, topics t
+  WHERE c.status = 'ok' AND c.prompt_key = 'macro_sentiment' AND list_contains(json_keys(c.clean), t.category)
+  UNION ALL
+  SELECT c.doc_id, c.model_key,
+         CASE c.prompt_key WHEN 'policy_layer' THEN 'Policy_Layer' ELSE 'Policy_Disagreement' END, c.clean{extra}
+  FROM {source} c
+  WHERE c.status = 'ok' AND c.prompt_key IN ('policy_layer', 'policy_disagreement') AND len(json_keys(c.clean)) > 0)
+"""
+
+
+def fields_cte(split: str, name: str, extra: str = "") -> str:
+    """Rubric field values of the annotations in ``split``, as CTE ``name``."""
+    return f"""
+{name} AS (
+  SELECT s.doc_id, s.model_key, s.category, r.field{extra},
+         CASE WHEN json_type(s.payload) = 'OBJECT' THEN json_extract_string(s.payload, '$.' || r.field) END AS value,
+         CASE WHEN json_type(s.payload) = 'OBJECT' THEN json_extract_string(s.payload, '$.Mention') END AS mention
+  FROM {split} s JOIN rubric r USING (category))
+"""
+
+
 FIELDS_CTE = f"""
 {CURRENT_REPLIES_CTE},
 topics(category) AS (VALUES {_TOPIC_ROWS}),
 rubric(category, field) AS (VALUES {_RUBRIC_ROWS}),
-split AS (
-  SELECT c.doc_id, c.model_key, t.category, json_extract(c.clean, '$.' || t.category)::VARCHAR AS payload
-  FROM cur c, topics t
-  WHERE c.status = 'ok' AND c.prompt_key = 'macro_sentiment' AND list_contains(json_keys(c.clean), t.category)
-  UNION ALL
-  SELECT doc_id, model_key,
-         CASE prompt_key WHEN 'policy_layer' THEN 'Policy_Layer' ELSE 'Policy_Disagreement' END, clean
-  FROM cur
-  WHERE status = 'ok' AND prompt_key IN ('policy_layer', 'policy_disagreement') AND len(json_keys(clean)) > 0),
-fields AS (
-  SELECT s.doc_id, s.model_key, s.category, r.field,
-         CASE WHEN json_type(s.payload) = 'OBJECT' THEN json_extract_string(s.payload, '$.' || r.field) END AS value
-  FROM split s JOIN rubric r USING (category))
+{split_cte("cur", "split").strip()},
+{fields_cte("split", "fields").strip()}
 """
 
 ROUTED_DOCS_CTE = f"""
@@ -82,7 +97,7 @@ pairs AS (
          max(f.value) FILTER (WHERE f.model_key = 'beta') AS value_b
   FROM fields f JOIN docs d ON f.doc_id = d.doc_id
   WHERE f.value IS NOT NULL AND f.model_key IN ('alpha', 'beta')
-  GROUP BY ALL),
+  GROUP BY d.doc_id, d.routed_type, d.doc_date, f.category, f.field),
 cmp AS (
   SELECT *, NOT coalesce(value_a IS NOT NULL AND value_b IS NOT NULL AND value_a = value_b, false) AS diverge
   FROM pairs)
@@ -147,3 +162,185 @@ FROM per_doc WHERE n_diverge > 0
 ORDER BY rank LIMIT 20
 """
 )
+
+# --- replies --------------------------------------------------------------------------
+
+PARSE_MODEL_RESPONSES_SQL = "WITH " + PARSED_REPLIES_CTE + """
+SELECT doc_id, model_key, prompt_key, received_at, status, clean FROM parsed"""
+
+CURRENT_REPLIES_SQL = "WITH " + CURRENT_REPLIES_CTE + """
+SELECT doc_id, model_key, prompt_key, status, received_at, attempts, clean FROM cur"""
+
+SPLIT_CATEGORIES_SQL = "WITH " + FIELDS_CTE + "SELECT doc_id, model_key, category, payload FROM split"
+
+EXTRACT_SCORE_FIELDS_SQL = "WITH " + FIELDS_CTE + "SELECT doc_id, model_key, category, field, value FROM fields"
+
+ANNOTATION_RUN_SUMMARY_SQL = "WITH " + PARSED_REPLIES_CTE + """
+SELECT model_key, prompt_key, count(*) AS n_calls, count(*) FILTER (WHERE status = 'ok') AS n_ok,
+       count(*) FILTER (WHERE status = 'json_error') AS n_json_error,
+       count(*) FILTER (WHERE status = 'api_error') AS n_api_error, count(DISTINCT doc_id) AS n_requests
+FROM parsed GROUP BY model_key, prompt_key"""
+
+LOOKUP_ANNOTATIONS_SQL = "WITH " + CURRENT_REPLIES_CTE + """
+SELECT doc_id, model_key, prompt_key, clean, json_extract_string(clean, '$.Short_Justification') AS justification
+FROM cur WHERE status = 'ok' AND doc_id IN (1)"""
+
+DOC_TYPE_COUNTS_SQL = """
+SELECT doc_type, count(*) AS n FROM (SELECT DISTINCT doc_id, doc_type FROM annotation_input)
+WHERE doc_type IS NOT NULL GROUP BY doc_type ORDER BY n DESC, doc_type"""
+
+# --- usage and cost ---------------------------------------------------------------------
+
+_BILLED = "billed AS (SELECT * FROM (SELECT DISTINCT * FROM model_responses) WHERE error IS NULL)"
+
+
+def _cost(tin: str, tout: str) -> str:
+    # Exact: prices in units of 1e-4, then half-up rounding of the per-million cost to 4 decimals.
+    spend = (f"({tin}::HUGEINT * round(coalesce(m.input_price, 0) * 10000)::HUGEINT"
+             f" + {tout}::HUGEINT * round(coalesce(m.output_price, 0) * 10000)::HUGEINT)")
+    return f"((({spend} + 500000) // 1000000)::DECIMAL(20,0) * 0.0001::DECIMAL(5,4))::DECIMAL(20,4)"
+
+
+USAGE_CTE = f"""
+{_BILLED},
+used AS (SELECT model_key, count(*) AS calls, coalesce(sum(input_tokens), 0)::BIGINT AS input_tokens,
+                coalesce(sum(output_tokens), 0)::BIGINT AS output_tokens
+         FROM billed GROUP BY model_key),
+usage AS (
+  SELECT coalesce(u.model_key, k.model_key) AS model_key, coalesce(u.calls, 0) AS calls,
+         coalesce(u.input_tokens, 0) AS input_tokens, coalesce(u.output_tokens, 0) AS output_tokens
+  FROM used u FULL JOIN (SELECT DISTINCT model_key FROM annotator_models) k ON u.model_key = k.model_key)
+"""
+
+TOKEN_USAGE_SQL = "WITH " + USAGE_CTE + "SELECT * FROM usage ORDER BY model_key"
+
+TOKEN_COST_SQL = "WITH " + USAGE_CTE + f"""
+SELECT u.model_key, u.input_tokens, u.output_tokens, u.input_tokens + u.output_tokens AS total_tokens,
+       {_cost("u.input_tokens", "u.output_tokens")} AS cost
+FROM usage u LEFT JOIN annotator_models m ON m.model_key = u.model_key ORDER BY u.model_key"""
+
+COST_BY_DOC_TYPE_SQL = "WITH " + ROUTED_DOCS_CTE.strip() + ",\n" + _BILLED + f""",
+grouped AS (SELECT d.routed_type, b.model_key, count(*) AS calls,
+                   coalesce(sum(b.input_tokens), 0)::BIGINT AS input_tokens,
+                   coalesce(sum(b.output_tokens), 0)::BIGINT AS output_tokens
+            FROM billed b LEFT JOIN docs d ON d.doc_id = b.doc_id GROUP BY d.routed_type, b.model_key)
+SELECT g.routed_type, g.model_key, g.calls, g.input_tokens, g.output_tokens,
+       {_cost("g.input_tokens", "g.output_tokens")} AS cost
+FROM grouped g LEFT JOIN annotator_models m ON m.model_key = g.model_key"""
+
+APPROX_DISTINCT_DOCUMENTS_EXACT_SQL = """
+SELECT model_key, date_trunc('month', received_at::DATE)::DATE AS month, count(DISTINCT doc_id) AS n_docs,
+       count(*) AS n_rows
+FROM model_responses GROUP BY ALL"""
+
+# --- routing and requests ---------------------------------------------------------------
+
+ROUTES_CTE = ROUTED_DOCS_CTE.strip() + """,
+models(model_key) AS (VALUES ('alpha'), ('beta')),
+routes AS (
+  SELECT d.doc_id, m.model_key, p.prompt_key, d.routed_type
+  FROM docs d, models m, prompt_routes p
+  WHERE p.doc_types IS NULL OR list_contains(p.doc_types, d.routed_type))
+"""
+
+ROUTE_PROMPTS_SQL = "WITH " + ROUTES_CTE + "SELECT * FROM routes"
+
+PENDING_ANNOTATIONS_SQL = "WITH " + CURRENT_REPLIES_CTE.strip() + ",\n" + ROUTES_CTE + f""",
+texts AS (SELECT doc_id, any_value(text) AS text FROM annotation_input GROUP BY doc_id)
+SELECT r.doc_id, r.model_key, r.prompt_key, r.routed_type, coalesce(c.attempts, 0) AS attempts
+FROM routes r JOIN texts t ON t.doc_id = r.doc_id
+LEFT JOIN cur c ON c.doc_id = r.doc_id AND c.model_key = r.model_key AND c.prompt_key = r.prompt_key
+WHERE coalesce(trim(t.text, {_WS}) <> '', false) AND coalesce(c.status, '') <> 'ok'"""
+
+BACKFILL_JUSTIFICATIONS_SQL = "WITH " + CURRENT_REPLIES_CTE + f""",
+texts AS (SELECT doc_id, any_value(text) AS text FROM annotation_input GROUP BY doc_id),
+models(model_key) AS (VALUES ('alpha'), ('beta')),
+macro AS (SELECT doc_id, model_key, json_extract_string(clean, '$.Short_Justification') AS j
+          FROM cur WHERE status = 'ok' AND prompt_key = 'macro_sentiment')
+SELECT d.doc_id, m.model_key, x.j AS justification,
+       x.doc_id IS NULL AND coalesce(trim(d.text, {_WS}) <> '', false) AS needs_call
+FROM texts d CROSS JOIN models m LEFT JOIN macro x ON x.doc_id = d.doc_id AND x.model_key = m.model_key"""
+
+# --- quality and agreement --------------------------------------------------------------
+
+VALIDATE_ANNOTATIONS_SQL = "WITH " + FIELDS_CTE + """
+SELECT doc_id, model_key, category, field, value, 'out_of_domain' AS rule FROM fields
+WHERE value IS NOT NULL AND NOT (
+     (field = 'Mention' AND value IN ('0', '1'))
+  OR (field = 'Importance' AND value IN ('Major', 'Minor'))
+  OR (field IN ('Current_Condition', 'Outlook', 'Hawkish_Dovish_Stance', 'Forward_Guidance')
+      AND value IN ('-2', '-1', '0', '1', '2'))
+  OR (field = 'Policy_Disagreement' AND value IN ('0', '1', '2')))
+UNION ALL
+SELECT doc_id, model_key, category, field, value, 'missing' FROM fields
+WHERE value IS NULL AND field IN ('Mention', 'Policy_Disagreement')
+UNION ALL
+SELECT doc_id, model_key, category, field, value, 'scored_without_mention' FROM fields
+WHERE mention = '0' AND value IS NOT NULL AND field IN ('Importance', 'Current_Condition', 'Outlook')
+  AND category IN ('Inflation', 'Labor', 'Growth', 'Financial_Stability')"""
+
+SCORE_DISTRIBUTION_SQL = "WITH " + FIELDS_CTE + """
+SELECT model_key, category, field, value, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY model_key, category, field) AS share
+FROM fields GROUP BY model_key, category, field, value"""
+
+CALIBRATION_DRIFT_SQL = "WITH " + PARSED_REPLIES_CTE + f""",
+topics(category) AS (VALUES {_TOPIC_ROWS}),
+rubric(category, field) AS (VALUES {_RUBRIC_ROWS}),
+runs AS (SELECT * FROM parsed WHERE doc_id = 1 AND status = 'ok'),
+{split_cte("runs", "rsplit", ", c.received_at").strip()},
+{fields_cte("rsplit", "rfields", ", s.received_at").strip()}
+SELECT model_key, category, field, value, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY model_key, category, field) AS share,
+       min(received_at) AS first_seen, max(received_at) AS last_seen
+FROM rfields GROUP BY model_key, category, field, value"""
+
+MONTHLY_SIGNAL_SQL = "WITH " + FIELDS_CTE.strip() + ",\n" + ROUTED_DOCS_CTE.strip() + """
+SELECT date_trunc('month', d.doc_date)::DATE AS month, f.category, f.field, count(*) AS n_docs,
+       avg(f.value::INTEGER) AS mean_score
+FROM fields f JOIN docs d ON d.doc_id = f.doc_id
+WHERE f.model_key = 'alpha' AND d.doc_date IS NOT NULL
+  AND f.field IN ('Current_Condition', 'Outlook', 'Hawkish_Dovish_Stance', 'Forward_Guidance')
+  AND f.value IN ('-2', '-1', '0', '1', '2')
+GROUP BY ALL"""
+
+AGREEMENT_KAPPA_SQL = COMPARE_CTE + """,
+both_ AS (SELECT * FROM cmp WHERE value_a IS NOT NULL AND value_b IS NOT NULL),
+tot AS (SELECT category, field, count(*) AS n, count(*) FILTER (WHERE value_a = value_b) AS agree
+        FROM both_ GROUP BY ALL),
+ca AS (SELECT category, field, value_a AS v, count(*) AS c FROM both_ GROUP BY ALL),
+cb AS (SELECT category, field, value_b AS v, count(*) AS c FROM both_ GROUP BY ALL),
+pe AS (SELECT category, field, sum(ca.c * cb.c) AS s FROM ca JOIN cb USING (category, field, v) GROUP BY ALL)
+SELECT t.category, t.field, t.n, t.agree / t.n AS p_observed, coalesce(pe.s, 0) / (t.n * t.n) AS p_expected,
+       CASE WHEN coalesce(pe.s, 0) <> t.n * t.n THEN
+         (t.agree / t.n - coalesce(pe.s, 0) / (t.n * t.n)) / (1 - coalesce(pe.s, 0) / (t.n * t.n)) END AS kappa
+FROM tot t LEFT JOIN pe USING (category, field)"""
+
+PAIRWISE_AGREEMENT_SQL = "WITH " + FIELDS_CTE.strip() + ",\n" + ROUTED_DOCS_CTE.strip() + """,
+mk AS (SELECT DISTINCT model_key FROM model_responses WHERE model_key IS NOT NULL),
+pairs AS (SELECT a.model_key AS model_a, b.model_key AS model_b FROM mk a JOIN mk b ON a.model_key < b.model_key),
+vals AS (SELECT f.* FROM fields f WHERE f.value IS NOT NULL AND f.doc_id IN (SELECT doc_id FROM docs)),
+paired AS (
+  SELECT p.model_a, p.model_b, v.doc_id, v.category, v.field,
+         max(v.value) FILTER (WHERE v.model_key = p.model_a) AS value_a,
+         max(v.value) FILTER (WHERE v.model_key = p.model_b) AS value_b
+  FROM vals v JOIN pairs p ON v.model_key IN (p.model_a, p.model_b)
+  GROUP BY p.model_a, p.model_b, v.doc_id, v.category, v.field)
+SELECT model_a, model_b, category, field,
+       count(*) FILTER (WHERE NOT coalesce(value_a = value_b, false)) AS n_diverge, count(*) AS n_total,
+       round_even(count(*) FILTER (WHERE NOT coalesce(value_a = value_b, false))::DOUBLE / count(*) * 100 * 10, 0)
+         / 10 AS diverge_rate
+FROM paired GROUP BY ALL"""
+
+FIRST_ANNOTATED_SQL = "WITH " + FIELDS_CTE + """,
+mine AS (SELECT s.* FROM split s WHERE s.model_key = 'alpha'
+         AND s.doc_id IN (SELECT doc_id FROM annotation_input)),
+wide AS (SELECT doc_id,
+                max(payload) FILTER (WHERE category = 'Inflation') AS inflation,
+                max(payload) FILTER (WHERE category = 'Labor') AS labor,
+                max(payload) FILTER (WHERE category = 'Growth') AS growth,
+                max(payload) FILTER (WHERE category = 'Financial_Stability') AS financial_stability,
+                max(payload) FILTER (WHERE category = 'Policy_Layer') AS policy_layer,
+                max(payload) FILTER (WHERE category = 'Policy_Disagreement') AS policy_disagreement
+         FROM mine GROUP BY doc_id)
+SELECT * FROM wide WHERE inflation IS NOT NULL ORDER BY doc_id LIMIT 1"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from datetime import datetime
+from datetime import datetime, timezone
 from decimal import Decimal
 
 
@@ -14,7 +14,7 @@ def _norm(v):
     if isinstance(v, Decimal):
         return round(float(v), 9)
     if isinstance(v, datetime):
-        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone().replace(tzinfo=None)
+        return v if v.tzinfo is None else v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
