@@ -89,19 +89,20 @@ def plan_fetch_tasks(calendar: DataFrame, doc_sources: DataFrame, types: Sequenc
     )
 
 
-def expand_url_candidates(tasks: DataFrame, doc_sources: DataFrame) -> DataFrame:
-    """Candidate URLs of every task in priority order, with the expected format."""
+def expand_url_candidates(tasks: DataFrame, doc_sources: DataFrame, keep_tasks: bool = False) -> DataFrame:
+    """Candidate URLs of every task in priority order, with the expected format.
+
+    With ``keep_tasks`` the task columns are kept and a task whose type has no
+    template keeps one row with a null URL.
+    """
     templates = small(doc_sources.select("doc_type", "priority", "template").distinct())
-    cand = tasks.join(templates, "doc_type", "inner")
+    cand = tasks.join(templates, "doc_type", "left" if keep_tasks else "inner")
     url = F.replace(F.col("template"), F.lit("{issuer}"), F.col("issuer"))
     url = F.replace(url, F.lit("{date}"), F.col("meeting_date"))
     url = F.replace(url, F.lit("{yyyy}"), F.substring("meeting_date", 1, 4))
-    return cand.select(
-        "doc_id",
-        "priority",
-        url.alias("url"),
-        F.when(url.endswith(".pdf"), F.lit("pdf")).otherwise(F.lit("html")).alias("fmt"),
-    )
+    fmt = F.when(url.endswith(".pdf"), F.lit("pdf")).otherwise(F.lit("html"))
+    cols = [c for c in tasks.columns if c != "doc_id"] if keep_tasks else []
+    return cand.select("doc_id", *cols, "priority", url.alias("url"), fmt.alias("fmt"))
 
 
 def latest_fetches(http_fetches: DataFrame) -> DataFrame:
@@ -112,26 +113,25 @@ def latest_fetches(http_fetches: DataFrame) -> DataFrame:
     )
 
 
-def resolve_first_available(tasks: DataFrame, candidates: DataFrame, http_fetches: DataFrame) -> DataFrame:
+def resolve_first_available(tasks: DataFrame, doc_sources: DataFrame, http_fetches: DataFrame) -> DataFrame:
     """Each task's outcome from its first candidate that is not a 404.
 
     200 gives ``ok``; another code or none gives ``error: `` and the error text (or the
     code); all 404 gives ``not_found`` with fmt ``none``, an empty URL and no priority.
+    Candidates are expanded, matched to the latest crawl of their URL and reduced per
+    task in one aggregation, so the task set is computed once.
     """
+    candidates = expand_url_candidates(tasks, doc_sources, keep_tasks=True)
     seen = candidates.join(latest_fetches(http_fetches), "url", "left")
-    decisive = seen.where(
-        F.col("fetched_at").isNotNull() & (F.col("status_code").isNull() | (F.col("status_code") != 404))
-    )
-    first = decisive.groupBy("doc_id").agg(
-        F.min(F.struct("priority", "status_code", "error", "url", "fmt", "fetched_at")).alias("_d")
-    )
-    out = tasks.join(first, "doc_id", "left")
+    decisive = F.col("fetched_at").isNotNull() & (F.col("status_code").isNull() | (F.col("status_code") != 404))
+    first = F.min(F.when(decisive, F.struct("priority", "status_code", "error", "url", "fmt", "fetched_at")))
+    out = seen.groupBy(*tasks.columns).agg(first.alias("_d"))
     found = F.col("_d").isNotNull()
     code = F.col("_d.status_code")
     failure = F.concat(F.lit("error: "), F.coalesce(F.col("_d.error"), code.cast("string"), F.lit("")))
     status = F.when(~found, F.lit("not_found")).when(code == 200, F.lit("ok")).otherwise(failure)
     return out.select(
-        *[c for c in tasks.columns],
+        *tasks.columns,
         status.alias("status"),
         F.when(found, F.col("_d.fmt")).otherwise(F.lit("none")).alias("fmt"),
         F.when(found, F.col("_d.url")).otherwise(F.lit("")).alias("url"),

@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsignals.config import CATEGORIES, MACRO_PROMPT
-from docsignals.operators.replies import justification
+from docsignals.operators.replies import category_payloads, justification
 
 JUSTIFICATION_SUFFIX = "Macro_Justification"
 
 
+def wide_cells(models: Sequence[str]) -> list[tuple[str, str, str]]:
+    """(model, suffix, column name) of every wide output column, in column order."""
+    return [(m, s, f"{m}_{s}") for m in models for s in (*CATEGORIES, JUSTIFICATION_SUFFIX)]
+
+
 def wide_columns(models: Sequence[str]) -> list[str]:
-    cols = []
-    for m in models:
-        cols += [f"{m}_{c}" for c in CATEGORIES] + [f"{m}_{JUSTIFICATION_SUFFIX}"]
-    return cols
+    return [name for _, _, name in wide_cells(models)]
 
 
 def ensure_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -32,32 +34,36 @@ def ensure_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.withColumns(missing) if missing else df
 
 
-def widen_annotations(
-    documents: DataFrame, annotations: DataFrame, replies: DataFrame, models: Sequence[str]
-) -> DataFrame:
+def widen_annotations(documents: DataFrame, replies: DataFrame, models: Sequence[str]) -> DataFrame:
     """Each document with ``{model}_{category}`` payload columns and a macro
-    justification per model. Cells of unrouted or failed requests are null. Where
-    ``documents`` already has an output column, its non-null values are kept."""
-    cells = []
-    for m in models:
-        for c in CATEGORIES:
-            hit = (F.col("model_key") == m) & (F.col("category") == c)
-            cells.append(F.max(F.when(hit, F.col("payload"))).alias(f"{m}_{c}"))
-    wide = annotations.where(F.col("model_key").isin(*models)).groupBy("doc_id").agg(*cells)
-    macro = replies.where((F.col("prompt_key") == MACRO_PROMPT) & (F.col("status") == "ok"))
-    just = macro.where(F.col("model_key").isin(*models)).groupBy("doc_id").agg(
-        *[
-            F.max(F.when(F.col("model_key") == m, justification(F.col("clean")))).alias(
-                f"{m}_{JUSTIFICATION_SUFFIX}"
-            )
-            for m in models
-        ]
+    justification per model, from the replies in force. Cells of unrouted or failed
+    requests are null. Where ``documents`` already has an output column, its non-null
+    values are kept.
+
+    Payloads and justifications come out of one pass over the replies: each reply
+    yields a map from column suffix to cell, and one conditional aggregate per
+    document builds the row.
+    """
+    ok = replies.where((F.col("status") == "ok") & F.col("model_key").isin(*models))
+    just = F.when(
+        F.col("prompt_key") == MACRO_PROMPT,
+        F.create_map(F.lit(JUSTIFICATION_SUFFIX), justification(F.col("clean"))),
+    ).otherwise(F.create_map().cast("map<string,string>"))
+    cells = F.map_concat(
+        F.coalesce(category_payloads(F.col("clean"), F.col("prompt_key")), F.create_map().cast("map<string,string>")),
+        just,
     )
+    long = ok.select("doc_id", "model_key", F.explode(cells).alias("_suffix", "_cell"))
     out_cols = wide_columns(models)
+    aggs = []
+    for m, suffix, c in wide_cells(models):
+        hit = (F.col("model_key") == m) & (F.col("_suffix") == suffix)
+        aggs.append(F.max(F.when(hit, F.col("_cell"))).alias(c))
+    wide = long.groupBy("doc_id").agg(*aggs)
     base = documents.select(*documents.columns)
     renamed = {c: f"_prior_{c}" for c in out_cols if c in base.columns}
     base = base.withColumnsRenamed(renamed) if renamed else base
-    joined = base.join(wide, "doc_id", "left").join(just, "doc_id", "left")
+    joined = base.join(wide, "doc_id", "left")
     keep = [c for c in documents.columns if c not in out_cols]
     values = [
         (F.coalesce(F.col(f"_prior_{c}"), F.col(c)) if c in renamed else F.col(c)).alias(c) for c in out_cols

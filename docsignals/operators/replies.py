@@ -76,27 +76,33 @@ def current_replies(parsed: DataFrame) -> DataFrame:
     )
 
 
+def category_payloads(clean: F.Column, prompt_key: F.Column) -> F.Column:
+    """Map from rubric category to JSON payload for one parsed reply object.
+
+    A macro reply gives its topic keys; a policy-layer or disagreement reply gives its
+    whole object under one category when it is not empty; other prompts give nothing.
+    """
+    fields = json_fields(clean)
+    topics = F.array(*[F.lit(c) for c in TOPIC_CATEGORIES])
+    macro = F.map_filter(fields, lambda k, v: F.array_contains(topics, k))
+    nonempty = F.size(fields) > 0
+    return (
+        F.when(prompt_key == MACRO_PROMPT, macro)
+        .when((prompt_key == POLICY_PROMPT) & nonempty, F.create_map(F.lit("Policy_Layer"), clean))
+        .when((prompt_key == DISAGREEMENT_PROMPT) & nonempty, F.create_map(F.lit("Policy_Disagreement"), clean))
+    )
+
+
 def split_categories(replies: DataFrame) -> DataFrame:
     """Long annotations: one JSON payload per (doc_id, model_key, category).
 
     ``replies`` holds parsed replies (doc_id, model_key, prompt_key, status, clean, ...);
-    only ok ones are used. A macro reply gives one row per topic key present in it;
-    a policy-layer or disagreement reply gives its whole object under one category.
-    Any further columns of ``replies`` are carried along.
+    only ok ones are used, in a single pass. Further columns of ``replies`` are carried.
     """
-    ok = replies.where(F.col("status") == "ok").withColumn("_m", json_fields(F.col("clean")))
-    carry = [c for c in replies.columns if c not in ("status", "clean", "prompt_key")]
-    topics = F.array(*[F.lit(c) for c in TOPIC_CATEGORIES])
-    macro = ok.where(F.col("prompt_key") == MACRO_PROMPT).select(
-        *carry, F.explode(F.map_filter("_m", lambda k, v: F.array_contains(topics, k))).alias("category", "payload")
-    )
-    whole = F.when(F.col("prompt_key") == POLICY_PROMPT, F.lit("Policy_Layer")).when(
-        F.col("prompt_key") == DISAGREEMENT_PROMPT, F.lit("Policy_Disagreement")
-    )
-    others = ok.where(F.col("prompt_key").isin(POLICY_PROMPT, DISAGREEMENT_PROMPT) & (F.size("_m") > 0)).select(
-        *carry, whole.alias("category"), F.col("clean").alias("payload")
-    )
-    return macro.unionByName(others)
+    ok = replies.where(F.col("status") == "ok")
+    carry = [c for c in replies.columns if c not in ("status", "clean", "prompt_key", "attempts")]
+    cells = category_payloads(F.col("clean"), F.col("prompt_key"))
+    return ok.select(*carry, F.explode(cells).alias("category", "payload"))
 
 
 def rubric_fields() -> F.Column:

@@ -150,12 +150,12 @@ def render_requests_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def pending_requests(t: Tables, models=DEFAULT_MODELS) -> DataFrame:
     """Renderable requests without a successful reply, with their attempt counts."""
-    current = current_replies(parse_model_responses(t.model_responses))
-    done = current.where(F.col("status") == "ok").select("doc_id", "model_key", "prompt_key")
-    tried = current.select("doc_id", "model_key", "prompt_key", "attempts")
+    current = current_replies(parse_model_responses(t.model_responses)).select(
+        "doc_id", "model_key", "prompt_key", F.col("status").alias("_reply_status"), "attempts"
+    )
     todo = requests(t, models).where(F.col("status") == "ok")
-    todo = todo.join(done, ["doc_id", "model_key", "prompt_key"], "left_anti")
-    todo = todo.join(tried, ["doc_id", "model_key", "prompt_key"], "left")
+    todo = todo.join(current, ["doc_id", "model_key", "prompt_key"], "left")
+    todo = todo.where(F.coalesce(F.col("_reply_status") != "ok", F.lit(True))).drop("_reply_status")
     return todo.withColumn("attempts", F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint"))
 
 
@@ -265,7 +265,7 @@ def wide_schema(models=DEFAULT_MODELS) -> str:
 def wide_annotations(t: Tables, models=DEFAULT_MODELS) -> DataFrame:
     docs = distinct_documents(t.annotation_input, "text")
     current = current_replies(parse_model_responses(t.model_responses))
-    return ex.widen_annotations(docs, split_categories(current), current, list(models))
+    return ex.widen_annotations(docs, current, list(models))
 
 
 def widen_annotations(spark: SparkSession, folder: str, models=DEFAULT_MODELS) -> DataFrame:

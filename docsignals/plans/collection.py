@@ -63,8 +63,7 @@ def expand_url_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_first_available(spark: SparkSession, folder: str) -> DataFrame:
     """Each task's outcome from its first candidate that is not a 404 (ledger ignored)."""
     t = Tables(spark, folder)
-    all_tasks = tasks(t)
-    out = co.resolve_first_available(all_tasks, co.expand_url_candidates(all_tasks, t.doc_sources), t.http_fetches)
+    out = co.resolve_first_available(tasks(t), t.doc_sources, t.http_fetches)
     return out.select("doc_id", "status", "fmt", "url", "priority").orderBy("doc_id")
 
 
@@ -76,7 +75,7 @@ def pending_downloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_pending(t: Tables, fetch_ledger: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     pending = co.pending_downloads(tasks(t, types), lg.current_fetch_ledger(fetch_ledger))
-    return co.resolve_first_available(pending, co.expand_url_candidates(pending, t.doc_sources), t.http_fetches)
+    return co.resolve_first_available(pending, t.doc_sources, t.http_fetches)
 
 
 def fetch_run_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,10 +48,12 @@ def test_ensure_columns(spark):
 def test_widen_keeps_existing_cells(spark):
     docs = spark.createDataFrame([(1, "statement", date(2020, 1, 1), "t", "prior")],
                                  "doc_id bigint, doc_type string, doc_date date, text string, alpha_Labor string")
-    notes = spark.createDataFrame([(1, "alpha", "Labor", '{"Mention":1}'), (1, "alpha", "Growth", '{"Mention":0}')],
-                                  "doc_id bigint, model_key string, category string, payload string")
-    replies = spark.createDataFrame([], "doc_id bigint, model_key string, prompt_key string, status string, clean string")
+    replies = spark.createDataFrame(
+        [(1, "alpha", "macro_sentiment", "ok", '{"Labor": {"Mention": 1}, "Growth": {"Mention": 0}}'),
+         (1, "alpha", "policy_layer", "json_error", "{")],
+        "doc_id bigint, model_key string, prompt_key string, status string, clean string")
     from docsignals.operators.exports import widen_annotations
 
-    row = widen_annotations(docs, notes, replies, ["alpha"]).first()
+    row = widen_annotations(docs, replies, ["alpha"]).first()
     assert (row.alpha_Labor, row.alpha_Growth, row.alpha_Inflation) == ("prior", '{"Mention":0}', None)
+    assert (row.alpha_Policy_Layer, row.alpha_Macro_Justification) == (None, None)
