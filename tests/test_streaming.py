@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import os
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
@@ -84,3 +84,38 @@ def test_streaming_usage_counts_replays_once(spark, sf001, tmp_path):
     assert [tuple(r) for r in got.collect()] == expected
     again = replies.streaming_token_usage(spark, source, t.annotator_models, out, max_files_per_trigger=1)
     assert [tuple(r) for r in again.collect()] == expected
+
+
+def test_refresh_restarts_without_loss_or_repeat(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    scratch = str(tmp_path)
+    staged = f"{scratch}/all"
+    land_in_batches(t.raw_files, "landed_at", 4, staged, f"{scratch}/staging")
+    source = f"{scratch}/landing"
+    os.makedirs(source)
+    out = f"{scratch}/refresh"
+    args = (t.pdf_pages, t.conversion_log, t.fetch_ledger, t.chair_terms, out, RUN_DATE)
+    for name in ("001.parquet", "002.parquet"):
+        shutil.copy2(f"{staged}/{name}", f"{source}/{name}")
+    refresh.incremental_refresh(spark, source, *args, max_files_per_trigger=1)
+    # The job stops; two more files land; a restart takes in only those.
+    for name in ("003.parquet", "004.parquet"):
+        shutil.copy2(f"{staged}/{name}", f"{source}/{name}")
+    streamed = [tuple(r) for r in refresh.incremental_refresh(spark, source, *args, max_files_per_trigger=1).collect()]
+    assert streamed == [tuple(r) for r in batch_catalogue.catalogue(t, RUN_DATE).collect()]
+    landed = spark.read.parquet(f"{out}/landed")
+    assert landed.count() == t.raw_files.count()
+    assert {r.batch_id for r in landed.select("batch_id").distinct().collect()} == {0, 1, 2, 3}
+
+
+def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    out = str(tmp_path / "refresh")
+    batch = t.raw_files.where(F.col("doc_type") == "minutes")
+    args = (out, t.pdf_pages, t.conversion_log, t.fetch_ledger, t.chair_terms, RUN_DATE, datetime(2024, 1, 15))
+    refresh.refresh_batch(batch, 0, *args)
+    first = sorted(tuple(r) for r in spark.read.parquet(f"{out}/catalogue").collect())
+    ledger = sorted(tuple(r) for r in spark.read.parquet(f"{out}/ledger").collect())
+    refresh.refresh_batch(batch, 0, *args)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/catalogue").collect()) == first
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/ledger").collect()) == ledger
