@@ -76,6 +76,35 @@ def resolve_raw_file(docs: DataFrame, raw_files: DataFrame) -> DataFrame:
     )
 
 
+def document_dates(docs: DataFrame) -> DataFrame:
+    """Add doc_date and meeting_date (the key's date; null when invalid) and year."""
+    d = key_date(F.col("doc_id"))
+    return docs.withColumns({"doc_date": d, "meeting_date": d, "year": F.year(d)})
+
+
+def attach_provenance(docs: DataFrame, current_ledger: DataFrame, run_date) -> DataFrame:
+    """Add source (the ledger URL, else '') and download_date (UTC date of the current
+    ledger write, else ``run_date``)."""
+    prov = current_ledger.select("doc_id", utc_date(F.col("recorded_at")).alias("_dl"), F.col("url").alias("_src"))
+    run = run_date if isinstance(run_date, F.Column) else F.lit(run_date).cast("date")
+    out = docs.join(prov, "doc_id", "left")
+    return out.withColumns(
+        {"download_date": F.coalesce(F.col("_dl"), run), "source": F.coalesce(F.col("_src"), F.lit(""))}
+    ).drop("_dl", "_src")
+
+
+def assign_speaker(docs: DataFrame) -> DataFrame:
+    """Press conferences are given by the chair in office; other types have speaker 'NA'."""
+    speaker = F.when(F.col("doc_type") == PRESS_CONFERENCE_TYPE, F.col("chair_regime")).otherwise(F.lit("NA"))
+    return docs.withColumn("speaker", speaker)
+
+
+def ordered_catalogue(catalogue: DataFrame, limit: int | None = None) -> DataFrame:
+    """Catalogue in date, type, id order (undated last); optionally only the first rows."""
+    ordered = catalogue.orderBy(F.asc_nulls_last("doc_date"), "doc_type", "doc_id")
+    return ordered.limit(limit) if limit is not None else ordered
+
+
 def build_catalogue(
     converted: DataFrame, current_ledger: DataFrame, raw_files: DataFrame, chair_terms: DataFrame, run_date
 ) -> DataFrame:
@@ -84,30 +113,14 @@ def build_catalogue(
     ``run_date`` (a date or DATE column) fills the download date of documents the
     ledger does not know.
     """
-    docs = converted.select("doc_type", "doc_id").distinct()
-    docs = docs.withColumn("doc_date", key_date(F.col("doc_id")))
-    prov = current_ledger.select(
-        "doc_id", utc_date(F.col("recorded_at")).alias("_dl"), F.col("url").alias("_src")
-    )
-    docs = docs.join(prov, "doc_id", "left")
+    docs = document_dates(converted.select("doc_type", "doc_id").distinct())
+    docs = attach_provenance(docs, current_ledger, run_date)
     docs = resolve_raw_file(docs, raw_files)
-    docs = attach_regime(docs, chair_terms)
-    run = run_date if isinstance(run_date, F.Column) else F.lit(run_date).cast("date")
-    speaker = F.when(F.col("doc_type") == PRESS_CONFERENCE_TYPE, F.col("chair_regime")).otherwise(F.lit("NA"))
-    return docs.select(
-        "doc_id",
-        "doc_type",
-        "doc_date",
-        F.col("doc_date").alias("meeting_date"),
-        F.coalesce(F.col("_dl"), run).alias("download_date"),
-        F.year("doc_date").alias("year"),
-        F.coalesce(F.col("_src"), F.lit("")).alias("source"),
-        "file_name",
-        "file_ext",
-        speaker.alias("speaker"),
-        "chair_regime",
-        F.concat(F.col("doc_type"), F.lit("/"), F.col("doc_id"), F.lit(".txt")).alias("local_path"),
-    ).orderBy(F.asc_nulls_last("doc_date"), "doc_type", "doc_id")
+    docs = assign_speaker(attach_regime(docs, chair_terms))
+    docs = docs.withColumn(
+        "local_path", F.concat(F.col("doc_type"), F.lit("/"), F.col("doc_id"), F.lit(".txt"))
+    )
+    return ordered_catalogue(docs.select(*CATALOGUE_COLUMNS))
 
 
 def corpus_summary(catalogue: DataFrame) -> DataFrame:

@@ -120,3 +120,11 @@ def upsert_ledger(log: DataFrame, outcomes: DataFrame, recorded_at) -> DataFrame
         F.lit(recorded_at).cast("timestamp").alias("recorded_at"),
     )
     return log.select(*FETCH_LEDGER_COLUMNS).unionByName(writes)
+
+
+def append_conversion_writes(log: DataFrame, statuses: DataFrame, recorded_at) -> DataFrame:
+    """The conversion log with one status write per (doc_type, doc_id) of this run appended."""
+    writes = statuses.select(
+        "doc_type", "doc_id", "status", F.lit(recorded_at).cast("timestamp").alias("recorded_at")
+    )
+    return log.select("doc_type", "doc_id", "status", "recorded_at").unionByName(writes)

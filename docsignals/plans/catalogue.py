@@ -48,9 +48,8 @@ def run_conversion(
     conversions(t, force).write.parquet(f"{out_dir}/results")
     results = spark.read.parquet(f"{out_dir}/results")
     write_text_documents(cv.chosen_texts(results), f"{out_dir}/texts")
-    writes = cv.document_status(results).withColumn("recorded_at", F.lit(when).cast("timestamp"))
-    log = t.conversion_log.select("doc_type", "doc_id", "status", "recorded_at")
-    write_snapshot(log.unionByName(writes), f"{out_dir}/conversion_log")
+    log = lg.append_conversion_writes(t.conversion_log, cv.document_status(results), when)
+    write_snapshot(log, f"{out_dir}/conversion_log")
     return results.select(*RESULT_COLUMNS)
 
 
@@ -121,7 +120,7 @@ def build_catalogue(spark: SparkSession, folder: str, run_date: date | None = No
 
 def write_catalogue(rows: DataFrame, target: str) -> None:
     """Overwrite ``target`` with the catalogue as headed CSV, sorted by date, type and id."""
-    write_csv_dataset(rows.orderBy(F.asc_nulls_last("doc_date"), "doc_type", "doc_id"), target)
+    write_csv_dataset(ca.ordered_catalogue(rows), target)
 
 
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
