@@ -34,12 +34,16 @@ def repair_reply(raw: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one strict JSON object; false otherwise (never null)."""
+    """True when the text is exactly one strict JSON object; false otherwise (never null).
+
+    Only texts whose first non-blank character is '{' are parsed; once the gate shows
+    the text is exactly one JSON value, that first character makes it an object.
+    """
     digest = F.sha2(text, 256)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
     whole = F.try_variant_get(wrapped, "$[1]", "string") == digest
-    is_obj = F.schema_of_variant(F.try_variant_get(wrapped, "$[0]", "variant")).startswith("OBJECT")
-    return F.coalesce(whole & is_obj, F.lit(False))
+    opens_object = text.rlike(r"^[ \t\r\n]*\{")
+    return F.coalesce(F.when(opens_object, whole), F.lit(False))
 
 
 def json_fields(text: Column) -> Column:
