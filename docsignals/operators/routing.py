@@ -71,6 +71,11 @@ def route_prompts(
     return docs.join(prompts, ["_all", "_t"], "inner").drop("_all", "_t")
 
 
+def with_text_digest(docs: DataFrame) -> DataFrame:
+    """Add ``text_sha``, the SHA-256 of the document text (null text hashes as null)."""
+    return docs.withColumn("text_sha", F.sha2(F.col("text"), 256))
+
+
 def max_tokens_for(model_key) -> F.Column:
     """Output cap: larger for the model family that writes long replies."""
     return F.when(F.col(model_key).contains(LARGE_OUTPUT_MARKER), F.lit(LARGE_MAX_TOKENS)).otherwise(
@@ -81,11 +86,14 @@ def max_tokens_for(model_key) -> F.Column:
 def render_requests(routes: DataFrame, prompt_routes: DataFrame, annotator_models: DataFrame) -> DataFrame:
     """One request per routed prompt: the prompt text followed by the whole document text.
 
-    ``routes`` carries doc_id, model_key, prompt_key and text. A document whose text is
-    null, empty or blank gets status ``error: no text`` and no message. ``request_hash``
-    is the SHA-256 of model, prompt, text and settings, so an edit of any of them
-    invalidates stored replies.
+    ``routes`` carries doc_id, model_key, prompt_key and text, and may carry
+    ``text_sha`` (see ``with_text_digest``) so that each document's text is hashed once
+    rather than once per request. A document whose text is null, empty or blank gets
+    status ``error: no text`` and no message. ``request_hash`` is the SHA-256 of model,
+    prompt, text and settings, so an edit of any of them invalidates stored replies.
     """
+    if "text_sha" not in routes.columns:
+        routes = with_text_digest(routes)
     prompts = small(prompt_routes.select("prompt_key", "prompt_text"))
     models = small(annotator_models.select("model_key", "model_id"))
     req = routes.join(prompts, "prompt_key", "left").join(models, "model_key", "left")
@@ -94,7 +102,7 @@ def render_requests(routes: DataFrame, prompt_routes: DataFrame, annotator_model
         "temperature", F.lit(TEMPERATURE).cast("double")
     )
     identity = F.to_json(
-        F.struct("model_key", "model_id", "prompt_key", "prompt_text", "text", "max_tokens", "temperature")
+        F.struct("model_key", "model_id", "prompt_key", "prompt_text", "text_sha", "max_tokens", "temperature")
     )
     return req.select(
         "doc_id",
@@ -106,5 +114,5 @@ def render_requests(routes: DataFrame, prompt_routes: DataFrame, annotator_model
         F.when(~blank, F.concat(F.col("prompt_text"), F.col("text"))).alias("message"),
         F.when(blank, F.lit("error: no text")).otherwise(F.lit("ok")).alias("status"),
         F.sha2(identity, 256).alias("request_hash"),
-        *[c for c in routes.columns if c not in ("doc_id", "model_key", "prompt_key", "text")],
+        *[c for c in routes.columns if c not in ("doc_id", "model_key", "prompt_key", "text", "text_sha")],
     )

@@ -20,7 +20,13 @@ from docsignals.operators.replies import (
     parse_model_responses,
     split_categories,
 )
-from docsignals.operators.routing import distinct_documents, render_requests, route_prompts, with_routed_type
+from docsignals.operators.routing import (
+    distinct_documents,
+    render_requests,
+    route_prompts,
+    with_routed_type,
+    with_text_digest,
+)
 from docsignals.sources.files import read_csv_dataset, write_csv_dataset
 from docsignals.sources.storage import new_work_dir
 from docsignals.sources.tables import Tables
@@ -125,9 +131,10 @@ def annotation_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _routes(t: Tables, models=DEFAULT_MODELS, with_text: bool = False) -> DataFrame:
-    extra = ("text",) if with_text else ()
-    docs = with_routed_type(distinct_documents(t.annotation_input, *extra), t.doc_sources)
-    return route_prompts(docs, t.prompt_routes, models)
+    docs = distinct_documents(t.annotation_input, *(("text",) if with_text else ()))
+    if with_text:
+        docs = with_text_digest(docs)
+    return route_prompts(with_routed_type(docs, t.doc_sources), t.prompt_routes, models)
 
 
 def route_prompts_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +143,9 @@ def route_prompts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def requests(t: Tables, models=DEFAULT_MODELS) -> DataFrame:
-    routes = _routes(t, models, with_text=True).select("doc_id", "model_key", "prompt_key", "routed_type", "text")
+    routes = _routes(t, models, with_text=True).select(
+        "doc_id", "model_key", "prompt_key", "routed_type", "text", "text_sha"
+    )
     return render_requests(routes, t.prompt_routes, t.annotator_models)
 
 
