@@ -119,3 +119,26 @@ def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     refresh.refresh_batch(batch, 0, *args)
     assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/catalogue").collect()) == first
     assert sorted(tuple(r) for r in spark.read.parquet(f"{out}/ledger").collect()) == ledger
+
+
+def test_streaming_divergence_few_buckets_many_batches(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    scratch = str(tmp_path)
+    source = f"{scratch}/replies"
+    # Newest replies land first, so later batches bring older replies that must not win.
+    responses = t.model_responses.withColumn("_order", -F.unix_micros("received_at"))
+    land_in_batches(responses.drop("_order").withColumn("_k", F.col("received_at")), "_k", 5, f"{scratch}/x",
+                    f"{scratch}/staging")
+    os.makedirs(source)
+    for i, name in enumerate(sorted(os.listdir(f"{scratch}/x"), reverse=True)):
+        df = spark.read.parquet(f"{scratch}/x/{name}").drop("_k")
+        df.coalesce(1).write.parquet(f"{scratch}/y/{i}")
+        (part,) = glob.glob(f"{scratch}/y/{i}/part-*.parquet")
+        shutil.copyfile(part, f"{source}/{i:03d}.parquet")
+        os.utime(f"{source}/{i:03d}.parquet", (2_000_000 + i, 2_000_000 + i))
+    got = replies.streaming_divergence(spark, source, routed_documents(t), f"{scratch}/out",
+                                       max_files_per_trigger=1, buckets=4)
+    expected = batch_annotation.divergence_by_field(spark, sf001)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
+    touched = spark.read.parquet(f"{scratch}/out/touched")
+    assert {r.batch_id for r in touched.select("batch_id").distinct().collect()} == {0, 1, 2, 3, 4}
