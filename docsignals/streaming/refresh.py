@@ -2,7 +2,7 @@
 
 Each micro-batch converts the files of documents that are not yet 'ok' (by the
 conversion log plus earlier batches), stores their text and appends their statuses,
-then refreshes the catalogue. Outputs are keyed by batch id and written with
+then refreshes the catalogue rows of the hash buckets its documents fall in. Outputs are keyed by batch id and written with
 overwrite, so a replayed batch rewrites the same rows; the stream's checkpoint
 makes a restart resume after the last committed batch. There is no watermark:
 files landing long after their meeting date, such as minutes, are taken in.
@@ -22,7 +22,8 @@ from docsignals.operators import catalog as ca
 from docsignals.operators import convert as cv
 from docsignals.operators import ledger as lg
 from docsignals.sources.tables import TABLE_SCHEMAS
-from docsignals.streaming.common import batch_path, file_stream, latest_batch, read_batches, run_until_caught_up
+from docsignals.sources.storage import path_exists
+from docsignals.streaming.common import batch_path, file_stream, read_batches, run_until_caught_up
 
 LEDGER_SCHEMA = "doc_type string, doc_id string, status string, recorded_at timestamp"
 LANDED_SCHEMA = "doc_type string, doc_id string, file_ext string, converted boolean"
@@ -33,6 +34,18 @@ CATALOGUE_SCHEMA = (
 )
 
 
+def _bucket(n: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("doc_type"), F.col("doc_id")), F.lit(n)).cast("int")
+
+
+def _read_buckets(spark: SparkSession, base: str, schema: str, touched: DataFrame, before: int) -> DataFrame:
+    """Rows of the touched buckets written by batches before ``before`` (bucket folders are pruned)."""
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], f"{schema}, bucket int")
+    rows = spark.read.schema(f"{schema}, batch_id bigint, bucket int").parquet(base)
+    return rows.where(F.col("batch_id") < before).join(F.broadcast(touched), "bucket", "left_semi").drop("batch_id")
+
+
 def refresh_batch(
     batch: DataFrame,
     batch_id: int,
@@ -43,29 +56,46 @@ def refresh_batch(
     chair_terms: DataFrame,
     run_date: date,
     run_time: datetime,
+    buckets: int = 64,
 ) -> None:
-    """Process one micro-batch of landed raw files (idempotent for a given batch id)."""
+    """Process one micro-batch of landed raw files (idempotent for a given batch id).
+
+    Documents are spread over hash buckets of (doc_type, doc_id); a batch reads and
+    rewrites only the buckets of the documents it brings, so its cost follows the
+    batch rather than everything landed before.
+    """
     spark = batch.sparkSession
-    files = cv.raw_file_rows(batch)
-    earlier = read_batches(spark, f"{out_dir}/ledger", LEDGER_SCHEMA, before=batch_id)
-    log = conversion_log.select("doc_type", "doc_id", "status", "recorded_at").unionByName(earlier)
+    files = cv.raw_file_rows(batch).withColumn("bucket", _bucket(buckets))
+    files.select("bucket").distinct().write.mode("overwrite").parquet(batch_path(f"{out_dir}/touched", batch_id))
+    touched = spark.read.parquet(batch_path(f"{out_dir}/touched", batch_id))
+    earlier = _read_buckets(spark, f"{out_dir}/ledger", LEDGER_SCHEMA, touched, batch_id).drop("bucket")
+    keys = files.select("doc_type", "doc_id").distinct()
+    log = conversion_log.select("doc_type", "doc_id", "status", "recorded_at").join(
+        keys, ["doc_type", "doc_id"], "left_semi"
+    ).unionByName(earlier)
     done = lg.current_conversion_ledger(log).where(lg.is_ok(F.col("status"))).select(
         "doc_type", "doc_id", F.lit(True).alias("_done")
     )
-    results = cv.convert_files(files, pdf_pages).join(done, ["doc_type", "doc_id"], "left")
+    results = cv.convert_files(files.drop("bucket"), pdf_pages).join(done, ["doc_type", "doc_id"], "left")
     results.write.mode("overwrite").parquet(batch_path(f"{out_dir}/results", batch_id))
     results = spark.read.parquet(batch_path(f"{out_dir}/results", batch_id))
     pending = results.where(F.col("_done").isNull())
     cv.chosen_texts(pending).write.mode("overwrite").parquet(batch_path(f"{out_dir}/texts", batch_id))
     statuses = cv.document_status(pending).withColumn("recorded_at", F.lit(run_time).cast("timestamp"))
-    statuses.write.mode("overwrite").parquet(batch_path(f"{out_dir}/ledger", batch_id))
+    statuses.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        batch_path(f"{out_dir}/ledger", batch_id)
+    )
     landed = results.select("doc_type", "doc_id", "file_ext", (F.col("status") == "ok").alias("converted"))
-    landed.write.mode("overwrite").parquet(batch_path(f"{out_dir}/landed", batch_id))
-    every = read_batches(spark, f"{out_dir}/landed", LANDED_SCHEMA, before=batch_id + 1)
+    landed.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
+        batch_path(f"{out_dir}/landed", batch_id)
+    )
+    every = _read_buckets(spark, f"{out_dir}/landed", LANDED_SCHEMA, touched, batch_id + 1).drop("bucket")
     ok_docs = every.where("converted").select("doc_type", "doc_id")
-    current = lg.current_fetch_ledger(fetch_ledger)
+    current = lg.current_fetch_ledger(fetch_ledger).join(ok_docs.select("doc_id").distinct(), "doc_id", "left_semi")
     catalogue = ca.build_catalogue(ok_docs, current, every, chair_terms, run_date)
-    catalogue.write.mode("overwrite").parquet(batch_path(f"{out_dir}/catalogue", batch_id))
+    catalogue.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(
+        batch_path(f"{out_dir}/catalogue", batch_id)
+    )
 
 
 def incremental_refresh(
@@ -79,6 +109,7 @@ def incremental_refresh(
     run_date: date | None = None,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Take in every raw file landed under ``raw_source`` not seen before and return
     the current catalogue. Rerunning with the same ``out_dir`` resumes from its
@@ -88,7 +119,9 @@ def incremental_refresh(
     when = datetime.now(timezone.utc)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(batch, batch_id, out_dir, pdf_pages, conversion_log, fetch_ledger, chair_terms, day, when)
+        refresh_batch(
+            batch, batch_id, out_dir, pdf_pages, conversion_log, fetch_ledger, chair_terms, day, when, buckets
+        )
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -101,10 +134,14 @@ def incremental_refresh(
 
 
 def current_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The catalogue after the latest processed batch, in catalogue order."""
-    return latest_batch(spark, f"{out_dir}/catalogue", CATALOGUE_SCHEMA).orderBy(
-        F.asc_nulls_last("doc_date"), "doc_type", "doc_id"
-    )
+    """The catalogue after the latest processed batch: each bucket's latest version."""
+    if not path_exists(spark, f"{out_dir}/catalogue"):
+        return spark.createDataFrame([], CATALOGUE_SCHEMA)
+    touched = spark.read.schema("bucket int, batch_id bigint").parquet(f"{out_dir}/touched")
+    versions = touched.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    rows = spark.read.schema(f"{CATALOGUE_SCHEMA}, bucket int, batch_id bigint").parquet(f"{out_dir}/catalogue")
+    latest = rows.join(F.broadcast(versions), ["bucket", "batch_id"], "left_semi").drop("bucket", "batch_id")
+    return ca.ordered_catalogue(latest)
 
 
 def conversion_failures(spark: SparkSession, out_dir: str) -> DataFrame:
