@@ -130,19 +130,27 @@ def agreement_kappa(comparisons: DataFrame) -> DataFrame:
     """Cohen's kappa per (category, field) over comparisons where both values exist.
 
     p_expected sums, over every value text, the product of the two models' shares;
-    kappa is null when p_expected is exactly 1 (checked in integers).
+    kappa is null when p_expected is exactly 1 (checked in integers). Each comparison
+    is read once: it counts toward its value on either side, those per-value counts
+    are reduced map-side, and the second aggregation sees one row per value text.
     """
     both = comparisons.where(F.col("value_a").isNotNull() & F.col("value_b").isNotNull())
     keys = ["category", "field"]
-    totals = both.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("value_a") == F.col("value_b")).alias("_agree")
+    agree = (F.col("value_a") == F.col("value_b")).cast("bigint")
+    sides = F.array(
+        F.struct(F.col("value_a").alias("v"), F.lit(1).cast("bigint").alias("a"),
+                 F.lit(0).cast("bigint").alias("b"), agree.alias("agree")),
+        F.struct(F.col("value_b").alias("v"), F.lit(0).cast("bigint").alias("a"),
+                 F.lit(1).cast("bigint").alias("b"), F.lit(0).cast("bigint").alias("agree")),
     )
-    ca = both.groupBy(*keys, F.col("value_a").alias("v")).agg(F.count(F.lit(1)).alias("_ca"))
-    cb = both.groupBy(*keys, F.col("value_b").alias("v")).agg(F.count(F.lit(1)).alias("_cb"))
-    chance = ca.join(cb, [*keys, "v"], "inner").groupBy(*keys).agg(
-        F.sum(F.col("_ca") * F.col("_cb")).alias("_pe_num")
+    per_value = (
+        both.select(*keys, F.explode(sides).alias("_s"))
+        .groupBy(*keys, F.col("_s.v").alias("v"))
+        .agg(F.sum("_s.a").alias("_ca"), F.sum("_s.b").alias("_cb"), F.sum("_s.agree").alias("_agree"))
+    )
+    out = per_value.groupBy(*keys).agg(
+        F.sum("_ca").alias("n"), F.sum("_agree").alias("_agree"), F.sum(F.col("_ca") * F.col("_cb")).alias("_pe_num")
     )
-    out = totals.join(chance, keys, "left").withColumn("_pe_num", F.coalesce("_pe_num", F.lit(0)))
     n = F.col("n").cast("double")
     p_obs = F.col("_agree") / n
     p_exp = F.col("_pe_num") / (n * n)

@@ -108,7 +108,8 @@ def run_collection(
     outcomes.select("doc_id", "doc_type", "meeting_date", "status", "fmt", "url", "fetched_at").write.parquet(
         f"{out_dir}/outcomes"
     )
-    done = spark.read.parquet(f"{out_dir}/outcomes")
+    written = f"{OUTCOME_SCHEMA}, fetched_at timestamp"
+    done = spark.read.schema(written).parquet(f"{out_dir}/outcomes")
     bodies = co.attach_content(done, t.http_fetches)
     write_raw_documents(
         bodies.select(
@@ -121,7 +122,7 @@ def run_collection(
     current = lg.current_fetch_ledger(log)
     co.fetch_run_summary(tasks(t, types), current, done).write.parquet(f"{out_dir}/summary")
     columns = [c.split()[0] for c in OUTCOME_SCHEMA.split(", ")]
-    return spark.read.parquet(f"{out_dir}/outcomes").select(*columns).orderBy("doc_id")
+    return spark.read.schema(written).parquet(f"{out_dir}/outcomes").select(*columns).orderBy("doc_id")
 
 
 def collect_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Every table lives as ``{folder}/{name}.parquet``. Readers return plain DataFrames;
 column pruning and filter push-down reach the Parquet scan because nothing here
-forces a projection.
+forces a projection. Known tables are read with their declared schema, so opening
+a table starts no schema-inference job and a file with a drifted type fails at
+the scan rather than deep inside a query.
 """
 
 from __future__ import annotations
@@ -37,8 +39,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``{folder}/{name}.parquet``."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read ``{folder}/{name}.parquet``, with its declared schema when the table is known."""
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(folder, name))
 
 
 class Tables:
