@@ -202,3 +202,23 @@ def publication_lag(raw_files: DataFrame) -> DataFrame:
         .select("doc_type", "n", "min_lag", F.col("_med").cast("int").alias("median_lag"), "max_lag")
         .orderBy("doc_type")
     )
+
+
+def catalogue_gaps(current_ledger: DataFrame, doc_status: DataFrame) -> DataFrame:
+    """Documents the download ledger holds as exactly 'ok' that have no converted text.
+
+    ``doc_status`` is one conversion status per (doc_type, doc_id) over every raw
+    file (see ``convert.document_status``). ``reason`` is 'no raw file' when the
+    store holds no file of the document, else its conversion status (an error
+    before a skip). Both inputs are reduced per document before the join, so a
+    document stored or written many times meets the join once.
+    """
+    ok = current_ledger.where(F.coalesce(F.col("status") == "ok", F.lit(False))).select(
+        "doc_type", "doc_id", "meeting_date", "url"
+    )
+    joined = ok.join(doc_status.withColumnRenamed("status", "_conv"), ["doc_type", "doc_id"], "left")
+    stuck = joined.where(F.col("_conv").isNull() | (F.col("_conv") != "ok"))
+    reason = F.coalesce(F.col("_conv"), F.lit("no raw file"))
+    return stuck.select("doc_type", "doc_id", "meeting_date", "url", reason.alias("reason")).orderBy(
+        "doc_type", "doc_id"
+    )

@@ -59,6 +59,13 @@ def divergence_by_doc_type(comparisons: DataFrame) -> DataFrame:
     return _rates(comparisons, ["doc_type"]).orderBy(F.desc("diverge_rate"), F.asc_nulls_first("doc_type"))
 
 
+def divergence_by_month(comparisons: DataFrame) -> DataFrame:
+    """Divergent count, total and rate per calendar month of the document date, in time
+    order; comparisons of undated documents form one null month, listed first."""
+    month = F.trunc("doc_date", "month").alias("month")
+    return _rates(comparisons.select(month, "diverge"), ["month"]).orderBy(F.asc_nulls_first("month"))
+
+
 def divergence_overall(comparisons: DataFrame) -> DataFrame:
     """One row: comparisons, divergent ones, divergent ones on numeric fields, and the rate."""
     agg = comparisons.agg(

@@ -70,6 +70,11 @@ def divergence_by_doc_type(spark: SparkSession, folder: str) -> DataFrame:
     return dv.divergence_by_doc_type(comparisons(spark, folder))
 
 
+def divergence_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the two default annotators disagree per month of the document date."""
+    return dv.divergence_by_month(comparisons(spark, folder))
+
+
 def divergence_overall(spark: SparkSession, folder: str) -> DataFrame:
     """Overall comparison count, divergent counts and rate."""
     return dv.divergence_overall(comparisons(spark, folder))

@@ -125,6 +125,17 @@ ORDER BY diverge_rate DESC, doc_type NULLS FIRST
 """
 )
 
+DIVERGENCE_BY_MONTH_SQL = (
+    COMPARE_CTE
+    + """
+SELECT date_trunc('month', doc_date)::DATE AS month, count(*) FILTER (WHERE diverge) AS n_diverge,
+       count(*) AS n_total,
+       round_even(count(*) FILTER (WHERE diverge)::DOUBLE / count(*) * 100 * 10, 0) / 10 AS diverge_rate
+FROM cmp GROUP BY 1
+ORDER BY month NULLS FIRST
+"""
+)
+
 DIVERGENCE_OVERALL_SQL = (
     COMPARE_CTE
     + """

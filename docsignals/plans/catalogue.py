@@ -160,3 +160,10 @@ def attach_regime(spark: SparkSession, folder: str) -> DataFrame:
 def publication_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Days between meeting date and arrival of the raw file, per document type."""
     return ca.publication_lag(Tables(spark, folder).raw_files)
+
+
+def ledger_catalogue_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents downloaded 'ok' that never reach the catalogue, with the reason: stuck conversions."""
+    t = Tables(spark, folder)
+    statuses = cv.document_status(conversions(t, force=True).select("doc_type", "doc_id", "file_ext", "status"))
+    return ca.catalogue_gaps(lg.current_fetch_ledger(t.fetch_ledger), statuses)

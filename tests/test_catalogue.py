@@ -108,3 +108,45 @@ def test_stage_counts_and_preview(spark, store):
     assert counts == {"statements": (4, 1), "minutes": (5, 0), "press_conf": (3, 0)}
     preview = {r.doc_type: (r.doc_id, r.preview) for r in plans.latest_document_preview(spark, store).collect()}
     assert preview["minutes"] == ("min_20190631_b1", "bad date")
+
+
+def test_ledger_catalogue_gaps(spark, tmp_path):
+    raw = [
+        ("statements", "stmt_20200101_b1", "html", b"<p>converts</p>", T),
+        ("statements", "stmt_20200102_b1", "html", b"<script>x()</script>", T),
+        ("statements", "stmt_20200103_b1", "docx", b"PK", T),
+        ("minutes", "min_20200104_b1", "pdf", b"%PDF", T),
+        ("minutes", "min_20200105_b1", "pdf", b"%PDF", T),
+        ("minutes", "min_20200105_b1", "docx", b"PK", T),
+        ("minutes", "min_20200105_b1", "docx", b"PK", T),
+        ("press_conf", "pc_20200107_b1", "html", b"<p>stored under another type</p>", T),
+    ]
+    pages = [("min_20200104_b1", 1, "text")]
+
+    def write(doc_id, doc_type, status, day):
+        return (doc_id, doc_id.split("_")[1], doc_type, "html", f"https://x/{doc_id}", status, datetime(2020, 3, day))
+
+    ledger = [
+        write("stmt_20200101_b1", "statements", "ok", 1),
+        write("stmt_20200102_b1", "statements", "ok", 1),
+        write("stmt_20200103_b1", "statements", "ok", 1),
+        write("min_20200104_b1", "minutes", "ok", 1),
+        write("min_20200105_b1", "minutes", "error: timeout", 1),
+        write("min_20200105_b1", "minutes", "ok", 2),
+        write("min_20200105_b1", "minutes", "ok", 2),
+        write("min_20200106_b1", "minutes", "ok", 1),
+        write("min_20200106_b1", "minutes", "error: 500", 2),
+        write("stmt_20200108_b1", "statements", "ok", 1),
+        write("stmt_20200109_b1", "statements", "ok_but_not_exactly", 1),
+        write("pc_20200107_b1", "statements", "ok", 1),
+    ]
+    folder = write_tables(spark, str(tmp_path), raw_files=raw, pdf_pages=pages, fetch_ledger=ledger,
+                          conversion_log=[])
+    got = [(r.doc_type, r.doc_id, r.meeting_date, r.reason) for r in plans.ledger_catalogue_gaps(spark, folder).collect()]
+    assert got == [
+        ("minutes", "min_20200105_b1", "20200105", "error: no page text"),
+        ("statements", "pc_20200107_b1", "20200107", "no raw file"),
+        ("statements", "stmt_20200102_b1", "20200102", "error: empty extraction"),
+        ("statements", "stmt_20200103_b1", "20200103", "skip"),
+        ("statements", "stmt_20200108_b1", "20200108", "no raw file"),
+    ]

@@ -66,6 +66,11 @@ def test_by_doc_type_and_overall(spark, case):
     assert plans.divergent_cases(spark, case).count() == 6
 
 
+def test_by_month(spark, case):
+    got = [tuple(r) for r in plans.divergence_by_month(spark, case).collect()]
+    assert got == [(date(2020, 1, 1), 3, 7, 42.9), (date(2020, 3, 1), 1, 5, 20.0), (date(2020, 4, 1), 4, 5, 80.0)]
+
+
 def test_swap_and_self(spark, case):
     ab = {(r.doc_id, r.category, r.field): r for r in plans.comparisons(spark, case, "alpha", "beta").collect()}
     ba = {(r.doc_id, r.category, r.field): r for r in plans.comparisons(spark, case, "beta", "alpha").collect()}
