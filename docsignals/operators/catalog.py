@@ -175,10 +175,12 @@ def stage_counts(doc_sources: DataFrame, raw_files: DataFrame, current_conversio
 
 def latest_document_preview(texts: DataFrame, chars: int = 500) -> DataFrame:
     """First characters of the last document of each type, by key."""
-    last = texts.groupBy("doc_type").agg(F.max(F.struct("doc_id", "text")).alias("_l"))
-    return last.select(
-        "doc_type", F.col("_l.doc_id").alias("doc_id"), F.substring(F.col("_l.text"), 1, chars).alias("preview")
-    ).orderBy("doc_type")
+    # Cut before reducing: the key decides, and only the preview travels through the shuffle.
+    head = F.struct("doc_id", F.substring(F.col("text"), 1, chars).alias("preview"))
+    last = texts.groupBy("doc_type").agg(F.max(head).alias("_l"))
+    return last.select("doc_type", F.col("_l.doc_id").alias("doc_id"), F.col("_l.preview").alias("preview")).orderBy(
+        "doc_type"
+    )
 
 
 def publication_lag(raw_files: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from docsignals.operators.ledger import is_ok
 HTML_EXTS = ("html", "htm")
 # Preference among converted files of one document (first wins).
 TEXT_PRIORITY = ("pdf", "html", "htm")
+# Columns of ``convert_files``: one row per raw file.
+FILE_RESULT_SCHEMA = "doc_type string, doc_id string, file_ext string, status string, text string, n_chars bigint"
 
 
 def raw_file_rows(raw_files: DataFrame, with_content: bool = True) -> DataFrame:

@@ -46,7 +46,7 @@ def run_conversion(
     t = Tables(spark, folder)
     when = run_time or datetime.now(timezone.utc)
     conversions(t, force).write.parquet(f"{out_dir}/results")
-    results = spark.read.parquet(f"{out_dir}/results")
+    results = spark.read.schema(cv.FILE_RESULT_SCHEMA).parquet(f"{out_dir}/results")
     write_text_documents(cv.chosen_texts(results), f"{out_dir}/texts")
     log = lg.append_conversion_writes(t.conversion_log, cv.document_status(results), when)
     write_snapshot(log, f"{out_dir}/conversion_log")

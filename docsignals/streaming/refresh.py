@@ -67,7 +67,7 @@ def refresh_batch(
     spark = batch.sparkSession
     files = cv.raw_file_rows(batch).withColumn("bucket", _bucket(buckets))
     files.select("bucket").distinct().write.mode("overwrite").parquet(batch_path(f"{out_dir}/touched", batch_id))
-    touched = spark.read.parquet(batch_path(f"{out_dir}/touched", batch_id))
+    touched = spark.read.schema("bucket int").parquet(batch_path(f"{out_dir}/touched", batch_id))
     earlier = _read_buckets(spark, f"{out_dir}/ledger", LEDGER_SCHEMA, touched, batch_id).drop("bucket")
     keys = files.select("doc_type", "doc_id").distinct()
     log = conversion_log.select("doc_type", "doc_id", "status", "recorded_at").join(
@@ -78,7 +78,8 @@ def refresh_batch(
     )
     results = cv.convert_files(files.drop("bucket"), pdf_pages).join(done, ["doc_type", "doc_id"], "left")
     results.write.mode("overwrite").parquet(batch_path(f"{out_dir}/results", batch_id))
-    results = spark.read.parquet(batch_path(f"{out_dir}/results", batch_id))
+    results_schema = f"{cv.FILE_RESULT_SCHEMA}, _done boolean"
+    results = spark.read.schema(results_schema).parquet(batch_path(f"{out_dir}/results", batch_id))
     pending = results.where(F.col("_done").isNull())
     cv.chosen_texts(pending).write.mode("overwrite").parquet(batch_path(f"{out_dir}/texts", batch_id))
     statuses = cv.document_status(pending).withColumn("recorded_at", F.lit(run_time).cast("timestamp"))
@@ -146,6 +147,5 @@ def current_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def conversion_failures(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every file whose conversion failed in any batch, with its status."""
-    schema = "doc_type string, doc_id string, file_ext string, status string, text string, n_chars bigint, _done boolean"
-    rows = read_batches(spark, f"{out_dir}/results", schema)
+    rows = read_batches(spark, f"{out_dir}/results", f"{cv.FILE_RESULT_SCHEMA}, _done boolean")
     return rows.where(F.col("status").startswith("error")).select("doc_type", "doc_id", "file_ext", "status")
