@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsignals.config import DEFAULT_MODELS, MACRO_PROMPT
+from docsignals.functions.text import is_blank
 from docsignals.operators import divergence as dv
 from docsignals.operators import exports as ex
 from docsignals.operators import usage as us
@@ -127,6 +128,16 @@ def extract_score_fields_job(spark: SparkSession, folder: str) -> DataFrame:
     return score_fields(Tables(spark, folder)).select("doc_id", "model_key", "category", "field", "value")
 
 
+def annotation_coverage(spark: SparkSession, folder: str, models=DEFAULT_MODELS) -> DataFrame:
+    """Requests answered, failed, unsendable and unsent, and complete documents, per routed type and model."""
+    t = Tables(spark, folder)
+    # Only the blank test of a text travels on; the text itself is never shuffled.
+    docs = distinct_documents(t.annotation_input.withColumn("no_text", is_blank(F.col("text"))), "no_text")
+    routes = route_prompts(with_routed_type(docs, t.doc_sources), t.prompt_routes, models)
+    replies = current_replies(parse_model_responses(t.model_responses))
+    return us.annotation_coverage(routes, replies)
+
+
 def annotation_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Call outcomes per model and prompt."""
     return us.annotation_run_summary(parse_model_responses(Tables(spark, folder).model_responses))

@@ -355,3 +355,31 @@ wide AS (SELECT doc_id,
                 max(payload) FILTER (WHERE category = 'Policy_Disagreement') AS policy_disagreement
          FROM mine GROUP BY doc_id)
 SELECT * FROM wide WHERE inflation IS NOT NULL ORDER BY doc_id LIMIT 1"""
+
+ANNOTATION_COVERAGE_SQL = "WITH " + CURRENT_REPLIES_CTE.strip() + ",\n" + ROUTES_CTE + f""",
+texts AS (SELECT doc_id, any_value(text) AS text FROM annotation_input GROUP BY doc_id),
+req AS (
+  SELECT r.routed_type, r.model_key, r.doc_id,
+         CASE WHEN c.status = 'ok' THEN 'answered'
+              WHEN c.status IS NOT NULL THEN 'failed'
+              WHEN coalesce(trim(t.text, {_WS}) = '', true) THEN 'no_text'
+              ELSE 'unsent' END AS state
+  FROM routes r JOIN texts t ON t.doc_id = r.doc_id
+  LEFT JOIN cur c ON c.doc_id = r.doc_id AND c.model_key = r.model_key AND c.prompt_key = r.prompt_key),
+per_doc AS (
+  SELECT routed_type, model_key, doc_id, count(*) AS n,
+         count(*) FILTER (WHERE state = 'answered') AS answered
+  FROM req GROUP BY routed_type, model_key, doc_id)
+SELECT g.routed_type, g.model_key, d.n_docs, g.n_requests, g.n_answered, g.n_failed, g.n_no_text, g.n_unsent,
+       d.n_complete_docs,
+       round_even(d.n_complete_docs::DOUBLE / d.n_docs * 100 * 10, 0) / 10 AS complete_rate
+FROM (SELECT routed_type, model_key, count(*) AS n_requests,
+             count(*) FILTER (WHERE state = 'answered') AS n_answered,
+             count(*) FILTER (WHERE state = 'failed') AS n_failed,
+             count(*) FILTER (WHERE state = 'no_text') AS n_no_text,
+             count(*) FILTER (WHERE state = 'unsent') AS n_unsent
+      FROM req GROUP BY routed_type, model_key) g
+JOIN (SELECT routed_type, model_key, count(*) AS n_docs, count(*) FILTER (WHERE answered = n) AS n_complete_docs
+      FROM per_doc GROUP BY routed_type, model_key) d
+  ON g.routed_type IS NOT DISTINCT FROM d.routed_type AND g.model_key = d.model_key
+ORDER BY g.routed_type NULLS FIRST, g.model_key"""

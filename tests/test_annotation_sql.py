@@ -21,6 +21,7 @@ CASES = [
     (plans.split_categories_job, sql.SPLIT_CATEGORIES_SQL, False),
     (plans.extract_score_fields_job, sql.EXTRACT_SCORE_FIELDS_SQL, False),
     (plans.annotation_run_summary, sql.ANNOTATION_RUN_SUMMARY_SQL, False),
+    (plans.annotation_coverage, sql.ANNOTATION_COVERAGE_SQL, True),
     (plans.lookup_annotations, sql.LOOKUP_ANNOTATIONS_SQL, False),
     (plans.doc_type_counts, sql.DOC_TYPE_COUNTS_SQL, True),
     (plans.token_usage, sql.TOKEN_USAGE_SQL, True),

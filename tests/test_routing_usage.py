@@ -46,6 +46,33 @@ def test_render(spark, routed):
     assert len(hashes) == len(reqs)
 
 
+def test_annotation_coverage(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("coverage"))
+    docs = [
+        (1, "statement", date(2020, 1, 1), "text one"),
+        (2, "minutes", date(2020, 2, 1), "text two"),
+        (2, "minutes", date(2020, 2, 1), "text two"),  # an exact copy
+        (3, "minutes", date(2020, 3, 1), " \n "),
+    ]
+    rows = [
+        reply(1, "alpha", "macro_sentiment", {}),
+        reply(1, "alpha", "policy_layer", {"Hawkish_Dovish_Stance": 1}),
+        reply(1, "beta", "macro_sentiment", "not json"),
+        reply(1, "beta", "policy_layer", {"Hawkish_Dovish_Stance": 0}),
+        reply(2, "alpha", "macro_sentiment", None, day=1, error="timeout"),
+        reply(2, "alpha", "macro_sentiment", {}, day=2),
+        reply(3, "alpha", "macro_sentiment", {}),
+    ]
+    write_tables(spark, folder, annotation_input=docs, model_responses=rows)
+    got = [tuple(r) for r in plans.annotation_coverage(spark, folder).collect()]
+    assert got == [
+        ("minutes", "alpha", 2, 4, 2, 0, 1, 1, 0, 0.0),
+        ("minutes", "beta", 2, 4, 0, 0, 2, 2, 0, 0.0),
+        ("statement", "alpha", 1, 2, 2, 0, 0, 0, 1, 100.0),
+        ("statement", "beta", 1, 2, 1, 1, 0, 0, 0, 0.0),
+    ]
+
+
 def test_usage_and_cost(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("usage"))
     big = (1_000_000, 500_000)
