@@ -80,5 +80,7 @@ TEMPERATURE = 0.0
 # Minutes changed format at this meeting date.
 MINUTES_FORMAT_CHANGE = "2009-01-28"
 
-# Upper bounds on configuration tables before they are broadcast.
+# Upper bounds on configuration tables before they are broadcast: rows, and bytes of
+# their values (text and binary by length, other values at eight bytes each).
 MAX_CONFIG_ROWS = 10_000
+MAX_CONFIG_BYTES = 32 * 1024 * 1024

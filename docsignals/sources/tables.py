@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsignals.config import MAX_CONFIG_ROWS
+from pyspark.sql.types import BinaryType, StringType
+
+from docsignals.config import MAX_CONFIG_BYTES, MAX_CONFIG_ROWS
 
 TABLE_SCHEMAS = {
     "doc_sources": "doc_type string, prefix string, annotation_type string, available_from date, "
@@ -59,12 +61,26 @@ class Tables:
         return read_table(self.spark, self.folder, name)
 
 
-def small(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
+def value_bytes(df: DataFrame) -> F.Column:
+    """Approximate bytes of one row's values: text and binary by length, others at eight."""
+    sizes = [
+        F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0))
+        if isinstance(f.dataType, (StringType, BinaryType))
+        else F.lit(8)
+        for f in df.schema.fields
+    ]
+    return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
+
+
+def small(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS, max_bytes: int = MAX_CONFIG_BYTES) -> DataFrame:
     """Broadcast hint for a configuration table after checking its size.
 
-    The table is broadcast only when it holds at most ``max_rows`` rows; a larger
-    table is returned unhinted, so Spark plans a shuffle join instead.
+    The table is broadcast only when it holds at most ``max_rows`` rows whose values
+    take at most ``max_bytes``; otherwise it is returned unhinted, so Spark plans a
+    shuffle join instead. The check reads at most ``max_rows + 1`` rows, so it stays
+    cheap whatever the table holds. Nested values (arrays, structs) count eight bytes.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(value_bytes(df)).alias("b")).first()
+    if size["n"] <= max_rows and (size["b"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df

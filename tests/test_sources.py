@@ -7,6 +7,7 @@ import os
 
 from docsignals.sources.files import read_ledger, scan_raw_documents, scan_text_documents
 from docsignals.sources.storage import list_versions, read_latest, write_snapshot
+from docsignals.sources.tables import small
 
 
 def test_scan_raw_documents(spark, tmp_path):
@@ -51,3 +52,18 @@ def test_snapshots_never_overwrite(spark, tmp_path):
     assert list_versions(spark, base) == [1, 2]
     assert sorted(tuple(r) for r in read_latest(spark, base, "k int, v string").collect()) == [(1, "a"), (2, "b")]
     assert read_latest(spark, str(tmp_path / "none"), "k int").count() == 0
+
+
+def _broadcast_hinted(df, capsys) -> bool:
+    capsys.readouterr()
+    df.explain(mode="extended")
+    return "strategy=broadcast" in capsys.readouterr().out
+
+
+def test_small_checks_rows_and_bytes(spark, capsys):
+    tiny = spark.createDataFrame([("a", "x"), ("b", None)], "k string, v string")
+    wide = spark.createDataFrame([(str(i), "x" * 1000) for i in range(5)], "k string, v string")
+    assert _broadcast_hinted(small(tiny), capsys)
+    assert _broadcast_hinted(small(wide, max_bytes=5 * 1001 + 1), capsys)
+    assert not _broadcast_hinted(small(wide, max_bytes=5 * 1000), capsys)
+    assert not _broadcast_hinted(small(tiny, max_rows=1), capsys)
