@@ -40,9 +40,16 @@ def regime_of_dates(dates: DataFrame, chair_terms: DataFrame, date_col: str = "d
     )
 
 
-def attach_regime(dated: DataFrame, chair_terms: DataFrame, date_col: str = "doc_date") -> DataFrame:
-    """Add ``chair_regime`` to rows carrying a date ('Unknown' for no term or no date)."""
-    regimes = regime_of_dates(dated, chair_terms, date_col)
+def attach_regime(
+    dated: DataFrame, chair_terms: DataFrame, date_col: str = "doc_date", date_source: DataFrame | None = None
+) -> DataFrame:
+    """Add ``chair_regime`` to rows carrying a date ('Unknown' for no term or no date).
+
+    The terms are matched against the distinct dates of ``date_source`` (default
+    ``dated``), which must hold every date of ``dated``. Pass a cheap superset when
+    ``dated`` is costly to compute, so that it is not computed a second time.
+    """
+    regimes = regime_of_dates(dated if date_source is None else date_source, chair_terms, date_col)
     out = dated.join(regimes, date_col, "left")
     return out.withColumn("chair_regime", F.coalesce(F.col("chair_regime"), F.lit("Unknown")))
 
@@ -116,7 +123,10 @@ def build_catalogue(
     docs = document_dates(converted.select("doc_type", "doc_id").distinct())
     docs = attach_provenance(docs, current_ledger, run_date)
     docs = resolve_raw_file(docs, raw_files)
-    docs = assign_speaker(attach_regime(docs, chair_terms))
+    # Converted documents come from raw files, so the raw file keys hold every date;
+    # reading them needs only doc_id and never repeats the conversion.
+    raw_dates = document_dates(raw_files.select("doc_id").distinct())
+    docs = assign_speaker(attach_regime(docs, chair_terms, date_source=raw_dates))
     docs = docs.withColumn(
         "local_path", F.concat(F.col("doc_type"), F.lit("/"), F.col("doc_id"), F.lit(".txt"))
     )
