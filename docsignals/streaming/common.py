@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +44,55 @@ def latest_batch(spark: SparkSession, base: str, schema: str) -> DataFrame:
     return rows.join(last, rows["batch_id"] == last["_last"], "left_semi").drop("batch_id")
 
 
+# Bucket ids stay below this bound, so (batch_id, bucket) packs into one number.
+MAX_BUCKETS = 1 << 20
+
+
+def bucket_ids(touched: DataFrame) -> list[int]:
+    """Ids in a batch's ``touched`` output (one row per hash bucket it touched).
+
+    There are at most as many as the job's bucket count, so they are listed on the
+    driver, where they become partition filters that skip every other bucket folder.
+    """
+    return sorted({row["bucket"] for row in touched.select("bucket").collect()})
+
+
+def latest_versions(
+    spark: SparkSession, touched_base: str, before: int | None = None, only: list[int] | None = None
+) -> list[tuple[int, int]]:
+    """(bucket, batch_id) of the latest batch before ``before`` that rewrote each bucket
+    (each of ``only``, when given): at most one pair per bucket."""
+    touched = read_batches_with_id(spark, touched_base, "bucket int", before)
+    if only is not None:
+        touched = touched.where(F.col("bucket").isin(only))
+    latest = touched.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return [(row["bucket"], row["batch_id"]) for row in latest.collect()]
+
+
+def read_batches_with_id(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows written by earlier micro-batches, keeping ``batch_id``; empty if none yet."""
+    if not path_exists(spark, base):
+        return spark.createDataFrame([], f"{schema}, batch_id bigint")
+    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(base)
+    return rows.where(F.col("batch_id") < before) if before is not None else rows
+
+
+def version_filter(versions: list[tuple[int, int]]) -> Column:
+    """Keep the ``batch_id=N/bucket=K`` folders of the given (bucket, batch_id) pairs.
+
+    The test reads partition columns only, so Spark applies it to folder names and
+    never opens the other folders.
+    """
+    packed = F.col("batch_id") * F.lit(MAX_BUCKETS) + F.col("bucket")
+    return packed.isin([batch * MAX_BUCKETS + bucket for bucket, batch in versions])
+
+
+def read_versions(spark: SparkSession, base: str, schema: str, versions: list[tuple[int, int]]) -> DataFrame:
+    """Rows of ``base`` (laid out by batch and bucket) in the given versions, with ``bucket``."""
+    rows = read_batches_with_id(spark, base, f"{schema}, bucket int")
+    return rows.where(version_filter(versions)).drop("batch_id")
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query and raise its failure, if any."""
     query.awaitTermination()

@@ -23,7 +23,16 @@ from docsignals.operators import convert as cv
 from docsignals.operators import ledger as lg
 from docsignals.sources.tables import TABLE_SCHEMAS
 from docsignals.sources.storage import path_exists
-from docsignals.streaming.common import batch_path, file_stream, read_batches, run_until_caught_up
+from docsignals.streaming.common import (
+    MAX_BUCKETS,
+    batch_path,
+    bucket_ids,
+    file_stream,
+    latest_versions,
+    read_batches,
+    read_versions,
+    run_until_caught_up,
+)
 
 LEDGER_SCHEMA = "doc_type string, doc_id string, status string, recorded_at timestamp"
 LANDED_SCHEMA = "doc_type string, doc_id string, file_ext string, converted boolean"
@@ -38,12 +47,15 @@ def _bucket(n: int) -> F.Column:
     return F.pmod(F.xxhash64(F.col("doc_type"), F.col("doc_id")), F.lit(n)).cast("int")
 
 
-def _read_buckets(spark: SparkSession, base: str, schema: str, touched: DataFrame, before: int) -> DataFrame:
-    """Rows of the touched buckets written by batches before ``before`` (bucket folders are pruned)."""
+def _read_buckets(spark: SparkSession, base: str, schema: str, touched: list[int], before: int) -> DataFrame:
+    """Rows of the touched buckets written by batches before ``before``.
+
+    Both tests read partition columns only, so other bucket folders are never opened.
+    """
     if not path_exists(spark, base):
         return spark.createDataFrame([], f"{schema}, bucket int")
     rows = spark.read.schema(f"{schema}, batch_id bigint, bucket int").parquet(base)
-    return rows.where(F.col("batch_id") < before).join(F.broadcast(touched), "bucket", "left_semi").drop("batch_id")
+    return rows.where((F.col("batch_id") < before) & F.col("bucket").isin(touched)).drop("batch_id")
 
 
 def refresh_batch(
@@ -67,7 +79,7 @@ def refresh_batch(
     spark = batch.sparkSession
     files = cv.raw_file_rows(batch).withColumn("bucket", _bucket(buckets))
     files.select("bucket").distinct().write.mode("overwrite").parquet(batch_path(f"{out_dir}/touched", batch_id))
-    touched = spark.read.schema("bucket int").parquet(batch_path(f"{out_dir}/touched", batch_id))
+    touched = bucket_ids(spark.read.schema("bucket int").parquet(batch_path(f"{out_dir}/touched", batch_id)))
     earlier = _read_buckets(spark, f"{out_dir}/ledger", LEDGER_SCHEMA, touched, batch_id).drop("bucket")
     keys = files.select("doc_type", "doc_id").distinct()
     log = conversion_log.select("doc_type", "doc_id", "status", "recorded_at").join(
@@ -94,7 +106,7 @@ def refresh_batch(
     ok_docs = every.where("converted").select("doc_type", "doc_id")
     current = lg.current_fetch_ledger(fetch_ledger).join(ok_docs.select("doc_id").distinct(), "doc_id", "left_semi")
     catalogue = ca.build_catalogue(ok_docs, current, every, chair_terms, run_date)
-    catalogue.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").parquet(
+    catalogue.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
         batch_path(f"{out_dir}/catalogue", batch_id)
     )
 
@@ -115,6 +127,8 @@ def incremental_refresh(
     """Take in every raw file landed under ``raw_source`` not seen before and return
     the current catalogue. Rerunning with the same ``out_dir`` resumes from its
     checkpoint and adds nothing when no new file has landed."""
+    if not 0 < buckets < MAX_BUCKETS:
+        raise ValueError(f"buckets must lie in 1..{MAX_BUCKETS - 1}")
     stream = file_stream(spark, raw_source, TABLE_SCHEMAS["raw_files"], glob, max_files_per_trigger)
     day = run_date or datetime.now(timezone.utc).date()
     when = datetime.now(timezone.utc)
@@ -138,10 +152,8 @@ def current_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
     """The catalogue after the latest processed batch: each bucket's latest version."""
     if not path_exists(spark, f"{out_dir}/catalogue"):
         return spark.createDataFrame([], CATALOGUE_SCHEMA)
-    touched = spark.read.schema("bucket int, batch_id bigint").parquet(f"{out_dir}/touched")
-    versions = touched.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    rows = spark.read.schema(f"{CATALOGUE_SCHEMA}, bucket int, batch_id bigint").parquet(f"{out_dir}/catalogue")
-    latest = rows.join(F.broadcast(versions), ["bucket", "batch_id"], "left_semi").drop("bucket", "batch_id")
+    versions = latest_versions(spark, f"{out_dir}/touched")
+    latest = read_versions(spark, f"{out_dir}/catalogue", CATALOGUE_SCHEMA, versions).drop("bucket")
     return ca.ordered_catalogue(latest)
 
 
