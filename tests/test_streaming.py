@@ -13,7 +13,7 @@ from docsignals.plans import annotation as batch_annotation
 from docsignals.plans import catalogue as batch_catalogue
 from docsignals.plans.annotation import routed_documents
 from docsignals.sources.tables import Tables
-from docsignals.streaming import refresh, replies
+from docsignals.streaming import common, refresh, replies
 
 RUN_DATE = date(2024, 1, 15)
 
@@ -142,3 +142,21 @@ def test_streaming_divergence_few_buckets_many_batches(spark, sf001, tmp_path):
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
     touched = spark.read.parquet(f"{scratch}/out/touched")
     assert {r.batch_id for r in touched.select("batch_id").distinct().collect()} == {0, 1, 2, 3, 4}
+
+
+def test_version_readers_pick_latest_folders(spark, tmp_path):
+    base = str(tmp_path)
+    touched = [(0, 1), (1, 1), (0, 2), (2, 3)]  # (batch_id, bucket)
+    spark.createDataFrame(touched, "batch_id bigint, bucket int").write.partitionBy("batch_id").parquet(
+        f"{base}/touched"
+    )
+    rows = [(b, k, f"b{b}k{k}") for b, k in touched] + [(0, 1, "b0k1-second")]
+    spark.createDataFrame(rows, "batch_id bigint, bucket int, v string").write.partitionBy(
+        "batch_id", "bucket"
+    ).parquet(f"{base}/out")
+    assert sorted(common.latest_versions(spark, f"{base}/touched")) == [(1, 1), (2, 0), (3, 2)]
+    assert sorted(common.latest_versions(spark, f"{base}/touched", before=2, only=[1, 3])) == [(1, 1)]
+    got = common.read_versions(spark, f"{base}/out", "v string", common.latest_versions(spark, f"{base}/touched"))
+    assert sorted((r.bucket, r.v) for r in got.collect()) == [(1, "b1k1"), (2, "b0k2"), (3, "b2k3")]
+    assert common.read_versions(spark, f"{base}/out", "v string", []).count() == 0
+    assert common.bucket_ids(spark.createDataFrame([(3,), (1,), (3,)], "bucket int")) == [1, 3]
