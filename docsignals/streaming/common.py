@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docsignals.sources.storage import path_exists
+from docsignals.sources.storage import child_names, make_dirs, path_exists
 
 
 def file_stream(
@@ -48,6 +48,29 @@ def latest_batch(spark: SparkSession, base: str, schema: str) -> DataFrame:
 MAX_BUCKETS = 1 << 20
 
 
+def bucket_layout(spark: SparkSession, out_dir: str, requested: int | None = None) -> int:
+    """The hash bucket count of the outputs under ``out_dir``, fixed by their first run.
+
+    A new output folder takes ``requested`` or, by default, the session's shuffle
+    partition count, which a cluster sizes to its cores. The count is recorded as
+    ``{out_dir}/_layout/buckets=N``; a later run keeps it, since rows already written
+    are placed by it, and asking for another count is an error.
+    """
+    marks = [n for n in child_names(spark, f"{out_dir}/_layout") if n.startswith("buckets=")]
+    if marks:
+        fixed = int(marks[0].split("=", 1)[1])
+        if requested is not None and requested != fixed:
+            raise ValueError(f"{out_dir} is laid out in {fixed} buckets, not {requested}")
+        return fixed
+    if requested is None:
+        setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+        requested = int(setting) if setting.isdigit() else 200
+    if not 0 < requested < MAX_BUCKETS:
+        raise ValueError(f"buckets must lie in 1..{MAX_BUCKETS - 1}")
+    make_dirs(spark, f"{out_dir}/_layout/buckets={requested}")
+    return requested
+
+
 def bucket_ids(touched: DataFrame) -> list[int]:
     """Ids in a batch's ``touched`` output (one row per hash bucket it touched).
 
@@ -69,6 +92,15 @@ def latest_versions(
     return [(row["bucket"], row["batch_id"]) for row in latest.collect()]
 
 
+def write_buckets(df: DataFrame, path: str) -> None:
+    """Write ``df`` (with a ``bucket`` column) as one folder per bucket under ``path``.
+
+    Rows are gathered by bucket first, so each bucket is one file written by one task
+    rather than a file from every task.
+    """
+    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
 def read_batches_with_id(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows written by earlier micro-batches, keeping ``batch_id``; empty if none yet."""
     if not path_exists(spark, base):

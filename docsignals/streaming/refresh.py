@@ -2,9 +2,11 @@
 
 Each micro-batch converts the files of documents that are not yet 'ok' (by the
 conversion log plus earlier batches), stores their text and appends their statuses,
-then refreshes the catalogue rows of the hash buckets its documents fall in. Outputs are keyed by batch id and written with
-overwrite, so a replayed batch rewrites the same rows; the stream's checkpoint
-makes a restart resume after the last committed batch. There is no watermark:
+then refreshes the catalogue rows of the hash buckets its documents fall in.
+Outputs are keyed by batch id and written with overwrite, so a replayed batch
+rewrites the same rows; the stream's checkpoint makes a restart resume after the
+last committed batch. The bucket count is fixed by the first run of an output
+folder (see ``bucket_layout``). There is no watermark:
 files landing long after their meeting date, such as minutes, are taken in.
 
 Catalogue membership follows the conversion result of every landed file, so the
@@ -24,14 +26,15 @@ from docsignals.operators import ledger as lg
 from docsignals.sources.tables import TABLE_SCHEMAS
 from docsignals.sources.storage import path_exists
 from docsignals.streaming.common import (
-    MAX_BUCKETS,
     batch_path,
+    bucket_layout,
     bucket_ids,
     file_stream,
     latest_versions,
     read_batches,
     read_versions,
     run_until_caught_up,
+    write_buckets,
 )
 
 LEDGER_SCHEMA = "doc_type string, doc_id string, status string, recorded_at timestamp"
@@ -95,20 +98,14 @@ def refresh_batch(
     pending = results.where(F.col("_done").isNull())
     cv.chosen_texts(pending).write.mode("overwrite").parquet(batch_path(f"{out_dir}/texts", batch_id))
     statuses = cv.document_status(pending).withColumn("recorded_at", F.lit(run_time).cast("timestamp"))
-    statuses.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-        batch_path(f"{out_dir}/ledger", batch_id)
-    )
+    write_buckets(statuses.withColumn("bucket", _bucket(buckets)), batch_path(f"{out_dir}/ledger", batch_id))
     landed = results.select("doc_type", "doc_id", "file_ext", (F.col("status") == "ok").alias("converted"))
-    landed.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-        batch_path(f"{out_dir}/landed", batch_id)
-    )
+    write_buckets(landed.withColumn("bucket", _bucket(buckets)), batch_path(f"{out_dir}/landed", batch_id))
     every = _read_buckets(spark, f"{out_dir}/landed", LANDED_SCHEMA, touched, batch_id + 1).drop("bucket")
     ok_docs = every.where("converted").select("doc_type", "doc_id")
     current = lg.current_fetch_ledger(fetch_ledger).join(ok_docs.select("doc_id").distinct(), "doc_id", "left_semi")
     catalogue = ca.build_catalogue(ok_docs, current, every, chair_terms, run_date)
-    catalogue.withColumn("bucket", _bucket(buckets)).write.mode("overwrite").partitionBy("bucket").parquet(
-        batch_path(f"{out_dir}/catalogue", batch_id)
-    )
+    write_buckets(catalogue.withColumn("bucket", _bucket(buckets)), batch_path(f"{out_dir}/catalogue", batch_id))
 
 
 def incremental_refresh(
@@ -122,13 +119,12 @@ def incremental_refresh(
     run_date: date | None = None,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Take in every raw file landed under ``raw_source`` not seen before and return
     the current catalogue. Rerunning with the same ``out_dir`` resumes from its
     checkpoint and adds nothing when no new file has landed."""
-    if not 0 < buckets < MAX_BUCKETS:
-        raise ValueError(f"buckets must lie in 1..{MAX_BUCKETS - 1}")
+    buckets = bucket_layout(spark, out_dir, buckets)
     stream = file_stream(spark, raw_source, TABLE_SCHEMAS["raw_files"], glob, max_files_per_trigger)
     day = run_date or datetime.now(timezone.utc).date()
     when = datetime.now(timezone.utc)

@@ -7,6 +7,7 @@ import os
 import shutil
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from docsignals.plans import annotation as batch_annotation
@@ -160,3 +161,16 @@ def test_version_readers_pick_latest_folders(spark, tmp_path):
     assert sorted((r.bucket, r.v) for r in got.collect()) == [(1, "b1k1"), (2, "b0k2"), (3, "b2k3")]
     assert common.read_versions(spark, f"{base}/out", "v string", []).count() == 0
     assert common.bucket_ids(spark.createDataFrame([(3,), (1,), (3,)], "bucket int")) == [1, 3]
+
+
+def test_bucket_layout_is_fixed_by_the_first_run(spark, tmp_path):
+    out = str(tmp_path / "out")
+    assert common.bucket_layout(spark, out, 5) == 5
+    assert common.bucket_layout(spark, out) == 5
+    assert common.bucket_layout(spark, out, 5) == 5
+    with pytest.raises(ValueError):
+        common.bucket_layout(spark, out, 6)
+    fresh = str(tmp_path / "fresh")
+    assert common.bucket_layout(spark, fresh) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with pytest.raises(ValueError):
+        common.bucket_layout(spark, str(tmp_path / "bad"), 0)
