@@ -229,10 +229,7 @@ def validate_annotations(fields_with_mention: DataFrame) -> DataFrame:
 
 def monthly_signal(fields: DataFrame, routed_docs: DataFrame) -> DataFrame:
     """Monthly mean of one model's directional scores per (category, field)."""
-    scores = fields.where(
-        F.col("field").isin(*DIRECTIONAL_FIELDS) & F.col("value").isin("-2", "-1", "0", "1", "2")
-    )
-    dated = scores.join(
+    dated = _directional_scores(fields).join(
         routed_docs.select("doc_id", "doc_date").where(F.col("doc_date").isNotNull()), "doc_id", "inner"
     )
     return (
@@ -240,3 +237,25 @@ def monthly_signal(fields: DataFrame, routed_docs: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.col("value").cast("int")).alias("mean_score"))
         .orderBy("month", "category", "field")
     )
+
+
+def _directional_scores(fields: DataFrame) -> DataFrame:
+    return fields.where(F.col("field").isin(*DIRECTIONAL_FIELDS) & F.col("value").isin("-2", "-1", "0", "1", "2"))
+
+
+def regime_signal(fields: DataFrame, regime_docs: DataFrame) -> DataFrame:
+    """Mean directional score per chair term, model, category and field.
+
+    ``fields``: doc_id, model_key, category, field, value. ``regime_docs``: doc_id
+    and chair_regime, one row per document. Only scores from -2 to 2 on the
+    directional fields count; documents outside every term count under the label
+    their regime lookup gave them ('Unknown').
+    """
+    terms = regime_docs.select("doc_id", "chair_regime")
+    dated = _directional_scores(fields).join(terms, "doc_id", "inner")
+    keys = ["chair_regime", "model_key", "category", "field"]
+    return (
+        dated.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("value").cast("int")).alias("mean_score"))
+        .orderBy(*keys)
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from docsignals.config import DEFAULT_MODELS, MACRO_PROMPT
 from docsignals.functions.text import is_blank
+from docsignals.operators import catalog as ca
 from docsignals.operators import divergence as dv
 from docsignals.operators import exports as ex
 from docsignals.operators import usage as us
@@ -338,6 +339,13 @@ def agreement_kappa(spark: SparkSession, folder: str) -> DataFrame:
     return dv.agreement_kappa(comparisons(spark, folder))
 
 
+def regime_signal(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's mean directional score per chair term, topic and field."""
+    t = Tables(spark, folder)
+    docs = distinct_documents(t.annotation_input).select("doc_id", "doc_date")
+    return dv.regime_signal(score_fields(t), ca.attach_regime(docs, t.chair_terms))
+
+
 def monthly_signal(spark: SparkSession, folder: str, model: str = DEFAULT_MODELS[0]) -> DataFrame:
     """Monthly average of one annotator's directional scores per topic."""
     t = Tables(spark, folder)

@@ -7,7 +7,7 @@ engine with its own JSON and regex functions.
 
 from __future__ import annotations
 
-from docsignals.config import RUBRIC, TOPIC_CATEGORIES, UNICODE_WHITESPACE
+from docsignals.config import DIRECTIONAL_FIELDS, RUBRIC, TOPIC_CATEGORIES, UNICODE_WHITESPACE
 
 # Trim set and regex class of Unicode white space, in DuckDB syntax.
 _WS = "(" + "||".join(f"chr({ord(c)})" for c in UNICODE_WHITESPACE) + ")"
@@ -383,3 +383,18 @@ JOIN (SELECT routed_type, model_key, count(*) AS n_docs, count(*) FILTER (WHERE
       FROM per_doc GROUP BY routed_type, model_key) d
   ON g.routed_type IS NOT DISTINCT FROM d.routed_type AND g.model_key = d.model_key
 ORDER BY g.routed_type NULLS FIRST, g.model_key"""
+
+_DIRECTIONAL = ", ".join(f"'{f}'" for f in DIRECTIONAL_FIELDS)
+
+REGIME_SIGNAL_SQL = "WITH " + FIELDS_CTE.strip() + f""",
+sdocs AS (SELECT doc_id, any_value(doc_date) AS doc_date FROM annotation_input GROUP BY doc_id),
+sreg AS (
+  SELECT d.doc_id,
+         coalesce((SELECT arg_min(name, start_date) FROM chair_terms c
+                   WHERE d.doc_date BETWEEN c.start_date AND c.end_date), 'Unknown') AS chair_regime
+  FROM sdocs d)
+SELECT r.chair_regime, f.model_key, f.category, f.field, count(*) AS n, avg(f.value::INTEGER) AS mean_score
+FROM fields f JOIN sreg r ON r.doc_id = f.doc_id
+WHERE f.field IN ({_DIRECTIONAL}) AND f.value IN ('-2', '-1', '0', '1', '2')
+GROUP BY ALL
+ORDER BY chair_regime, model_key, category, field"""

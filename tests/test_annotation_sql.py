@@ -35,6 +35,7 @@ CASES = [
     (plans.score_distribution, sql.SCORE_DISTRIBUTION_SQL, False),
     (plans.calibration_drift, sql.CALIBRATION_DRIFT_SQL, False),
     (plans.monthly_signal, sql.MONTHLY_SIGNAL_SQL, False),
+    (plans.regime_signal, sql.REGIME_SIGNAL_SQL, True),
     (plans.agreement_kappa, sql.AGREEMENT_KAPPA_SQL, False),
     (plans.pairwise_agreement, sql.PAIRWISE_AGREEMENT_SQL, False),
     (plans.first_annotated, sql.FIRST_ANNOTATED_SQL, False),

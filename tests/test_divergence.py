@@ -114,6 +114,19 @@ def test_pairwise_includes_default_pair(spark, case):
     assert pair == single
 
 
+def test_regime_signal(spark, case):
+    got = [tuple(r) for r in plans.regime_signal(spark, case).collect()]
+    assert got == [
+        ("Fourth", "alpha", "Inflation", "Current_Condition", 3, 0.0),
+        ("Fourth", "alpha", "Inflation", "Outlook", 2, 0.5),
+        ("Fourth", "alpha", "Policy_Layer", "Forward_Guidance", 1, 0.0),
+        ("Fourth", "alpha", "Policy_Layer", "Hawkish_Dovish_Stance", 2, -0.5),
+        ("Fourth", "beta", "Inflation", "Current_Condition", 2, 0.0),
+        ("Fourth", "beta", "Policy_Layer", "Forward_Guidance", 1, 0.0),
+        ("Fourth", "beta", "Policy_Layer", "Hawkish_Dovish_Stance", 2, 0.0),
+    ]
+
+
 def test_lookup_and_first(spark, case):
     t = Tables(spark, case)
     assert t.annotation_input.count() == 4
