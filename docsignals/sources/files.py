@@ -75,8 +75,11 @@ def read_csv_dataset(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_csv_dataset(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``df`` as headed CSV, cells quoted and kept verbatim."""
-    df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
+    """Write ``df`` to the new folder ``path`` as headed CSV, cells quoted and kept verbatim.
+
+    An existing folder is an error: a dataset is written next to the old one, never over it.
+    """
+    df.write.mode("errorifexists").options(**_CSV_WRITE).csv(path)
 
 
 def read_ledger(spark: SparkSession, path: str, value_schema: str = "string") -> DataFrame:

@@ -92,12 +92,26 @@ def latest_versions(
     return [(row["bucket"], row["batch_id"]) for row in latest.collect()]
 
 
+def write_batch_output(df: DataFrame, path: str) -> None:
+    """Write one micro-batch output folder, once.
+
+    A batch id always carries the same input, so a replayed batch that finds its
+    folder complete (Spark's ``_SUCCESS`` marker) keeps it. Only a folder that a
+    failed attempt of the same batch left incomplete is written over.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(path)
+
+
 def write_buckets(df: DataFrame, path: str) -> None:
-    """Write ``df`` (with a ``bucket`` column) as one folder per bucket under ``path``.
+    """Write ``df`` (with a ``bucket`` column) as one folder per bucket under ``path``, once.
 
     Rows are gathered by bucket first, so each bucket is one file written by one task
-    rather than a file from every task.
+    rather than a file from every task. Replays behave as in ``write_batch_output``.
     """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
     df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
 
 

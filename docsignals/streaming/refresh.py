@@ -3,8 +3,8 @@
 Each micro-batch converts the files of documents that are not yet 'ok' (by the
 conversion log plus earlier batches), stores their text and appends their statuses,
 then refreshes the catalogue rows of the hash buckets its documents fall in.
-Outputs are keyed by batch id and written with overwrite, so a replayed batch
-rewrites the same rows; the stream's checkpoint makes a restart resume after the
+Outputs are keyed by batch id and written once, so a replayed batch keeps the
+rows it already wrote; the stream's checkpoint makes a restart resume after the
 last committed batch. The bucket count is fixed by the first run of an output
 folder (see ``bucket_layout``). There is no watermark:
 files landing long after their meeting date, such as minutes, are taken in.
@@ -34,6 +34,7 @@ from docsignals.streaming.common import (
     read_batches,
     read_versions,
     run_until_caught_up,
+    write_batch_output,
     write_buckets,
 )
 
@@ -81,7 +82,7 @@ def refresh_batch(
     """
     spark = batch.sparkSession
     files = cv.raw_file_rows(batch).withColumn("bucket", _bucket(buckets))
-    files.select("bucket").distinct().write.mode("overwrite").parquet(batch_path(f"{out_dir}/touched", batch_id))
+    write_batch_output(files.select("bucket").distinct(), batch_path(f"{out_dir}/touched", batch_id))
     touched = bucket_ids(spark.read.schema("bucket int").parquet(batch_path(f"{out_dir}/touched", batch_id)))
     earlier = _read_buckets(spark, f"{out_dir}/ledger", LEDGER_SCHEMA, touched, batch_id).drop("bucket")
     keys = files.select("doc_type", "doc_id").distinct()
@@ -92,11 +93,11 @@ def refresh_batch(
         "doc_type", "doc_id", F.lit(True).alias("_done")
     )
     results = cv.convert_files(files.drop("bucket"), pdf_pages).join(done, ["doc_type", "doc_id"], "left")
-    results.write.mode("overwrite").parquet(batch_path(f"{out_dir}/results", batch_id))
+    write_batch_output(results, batch_path(f"{out_dir}/results", batch_id))
     results_schema = f"{cv.FILE_RESULT_SCHEMA}, _done boolean"
     results = spark.read.schema(results_schema).parquet(batch_path(f"{out_dir}/results", batch_id))
     pending = results.where(F.col("_done").isNull())
-    cv.chosen_texts(pending).write.mode("overwrite").parquet(batch_path(f"{out_dir}/texts", batch_id))
+    write_batch_output(cv.chosen_texts(pending), batch_path(f"{out_dir}/texts", batch_id))
     statuses = cv.document_status(pending).withColumn("recorded_at", F.lit(run_time).cast("timestamp"))
     write_buckets(statuses.withColumn("bucket", _bucket(buckets)), batch_path(f"{out_dir}/ledger", batch_id))
     landed = results.select("doc_type", "doc_id", "file_ext", (F.col("status") == "ok").alias("converted"))
