@@ -20,7 +20,7 @@ JOBS = [
     catalogue.conversion_run_summary, catalogue.current_conversion_ledger, catalogue.stage_counts,
     catalogue.latest_document_preview, catalogue.corpus_summary, catalogue.regime_breakdown,
     catalogue.recent_year_counts, catalogue.resolve_raw_file, catalogue.format_era, catalogue.attach_regime,
-    catalogue.publication_lag,
+    catalogue.publication_lag, catalogue.ledger_catalogue_gaps,
     annotation.current_replies_job, annotation.split_categories_job, annotation.extract_score_fields_job,
     annotation.annotation_run_summary, annotation.route_prompts_job, annotation.render_requests_job,
     annotation.pending_annotations, annotation.backfill_justifications_job, annotation.doc_type_counts,
@@ -30,7 +30,8 @@ JOBS = [
     annotation.divergence_by_field, annotation.divergence_by_doc_type, annotation.divergence_overall,
     annotation.divergent_cases, annotation.review_queue, annotation.pairwise_agreement,
     annotation.agreement_kappa, annotation.score_distribution, annotation.calibration_drift,
-    annotation.monthly_signal,
+    annotation.monthly_signal, annotation.divergence_by_month, annotation.annotation_coverage,
+    annotation.regime_signal,
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "CartesianProduct")
 
@@ -51,8 +52,21 @@ def test_plan_stays_native(spark, sf0001, job):
         assert "SinglePartition" not in plan
 
 
+CATALOGUE_REPORTS = [
+    catalogue.corpus_summary, catalogue.regime_breakdown, catalogue.recent_year_counts,
+    catalogue.latest_document_preview, catalogue.ledger_catalogue_gaps,
+]
+
+
+@pytest.mark.parametrize("job", CATALOGUE_REPORTS, ids=[j.__name__ for j in CATALOGUE_REPORTS])
+def test_raw_file_bodies_are_read_once(spark, sf0001, job):
+    # Converting is the costly step: only one scan may read the file bodies.
+    assert plan_text(job(spark, sf0001)).count("content:binary") == 1
+
+
 @pytest.mark.parametrize("job", [annotation.divergence_by_field, annotation.token_cost, collection.fetch_run_summary,
-                                 catalogue.publication_lag, annotation.calibration_drift],
+                                 catalogue.publication_lag, annotation.calibration_drift,
+                                 annotation.annotation_coverage],
                          ids=lambda j: j.__name__)
 def test_partitioning_does_not_change_results(spark, sf001, job):
     results = []
