@@ -7,11 +7,12 @@ statements, minutes and press conferences:
   first-available resolution against crawled responses and an upserted download ledger;
 * conversion: HTML text extraction and PDF page assembly, with a conversion ledger;
 * cataloguing: one metadata row per converted document, with dates, provenance,
-  chair term and speaker;
+  chair term and speaker, and the downloaded documents stuck before it;
 * annotation: routing documents to rubric prompts, request rendering, resumable
   batch scoring with caller-supplied models, reply repair and strict parsing;
-* comparison: where annotators disagree, per field, per type and per document,
-  plus token usage and cost accounting;
+* comparison: where annotators disagree, per field, type, month and document,
+  agreement beyond chance, signal series per month and per chair term, plus
+  annotation coverage, token usage and cost accounting;
 * streaming: incremental refresh of the catalogue and of divergence figures.
 
 Every operator is a plain function over Spark DataFrames.
