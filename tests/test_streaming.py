@@ -174,3 +174,20 @@ def test_bucket_layout_is_fixed_by_the_first_run(spark, tmp_path):
     assert common.bucket_layout(spark, fresh) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     with pytest.raises(ValueError):
         common.bucket_layout(spark, str(tmp_path / "bad"), 0)
+
+
+def test_batch_outputs_are_written_once(spark, tmp_path):
+    path = str(tmp_path / "out" / "batch_id=0")
+    common.write_batch_output(spark.createDataFrame([(1,)], "v int"), path)
+    # A replay of the same batch keeps the complete output.
+    common.write_batch_output(spark.createDataFrame([(2,)], "v int"), path)
+    assert [r.v for r in spark.read.parquet(path).collect()] == [1]
+    # An output without its completion marker, as a failed attempt leaves it, is written again.
+    os.remove(os.path.join(path, "_SUCCESS"))
+    common.write_batch_output(spark.createDataFrame([(3,)], "v int"), path)
+    assert [r.v for r in spark.read.parquet(path).collect()] == [3]
+    buckets = str(tmp_path / "buckets")
+    common.write_buckets(spark.createDataFrame([(1, "a"), (2, "b"), (1, "c")], "bucket int, v string"), buckets)
+    assert sorted(n for n in os.listdir(buckets) if not n.startswith(".")) == ["_SUCCESS", "bucket=1", "bucket=2"]
+    assert all(len([f for f in os.listdir(f"{buckets}/{d}") if f.endswith(".parquet")]) == 1
+               for d in ("bucket=1", "bucket=2"))
