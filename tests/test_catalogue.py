@@ -111,6 +111,7 @@ def test_stage_counts_and_preview(spark, store):
 
 
 def test_ledger_catalogue_gaps(spark, tmp_path):
+    # Pages, ledger writes and URLs made up for the test.
     raw = [
         ("statements", "stmt_20200101_b1", "html", b"<p>converts</p>", T),
         ("statements", "stmt_20200102_b1", "html", b"<script>x()</script>", T),

@@ -48,6 +48,7 @@ def test_render(spark, routed):
 
 def test_annotation_coverage(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("coverage"))
+    # Documents and model replies made up for the test, including an unparseable reply.
     docs = [
         (1, "statement", date(2020, 1, 1), "text one"),
         (2, "minutes", date(2020, 2, 1), "text two"),
