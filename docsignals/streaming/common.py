@@ -51,8 +51,9 @@ MAX_BUCKETS = 1 << 20
 def bucket_layout(spark: SparkSession, out_dir: str, requested: int | None = None) -> int:
     """The hash bucket count of the outputs under ``out_dir``, fixed by their first run.
 
-    A new output folder takes ``requested`` or, by default, the session's shuffle
-    partition count, which a cluster sizes to its cores. The count is recorded as
+    A new output folder takes ``requested`` or, by default, the cluster's default
+    parallelism (its executor cores), so a bigger cluster spreads state over more,
+    smaller buckets. The count is recorded as
     ``{out_dir}/_layout/buckets=N``; a later run keeps it, since rows already written
     are placed by it, and asking for another count is an error.
     """
@@ -63,8 +64,7 @@ def bucket_layout(spark: SparkSession, out_dir: str, requested: int | None = Non
             raise ValueError(f"{out_dir} is laid out in {fixed} buckets, not {requested}")
         return fixed
     if requested is None:
-        setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
-        requested = int(setting) if setting.isdigit() else 200
+        requested = min(spark.sparkContext.defaultParallelism, MAX_BUCKETS - 1)
     if not 0 < requested < MAX_BUCKETS:
         raise ValueError(f"buckets must lie in 1..{MAX_BUCKETS - 1}")
     make_dirs(spark, f"{out_dir}/_layout/buckets={requested}")

@@ -171,7 +171,7 @@ def test_bucket_layout_is_fixed_by_the_first_run(spark, tmp_path):
     with pytest.raises(ValueError):
         common.bucket_layout(spark, out, 6)
     fresh = str(tmp_path / "fresh")
-    assert common.bucket_layout(spark, fresh) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert common.bucket_layout(spark, fresh) == spark.sparkContext.defaultParallelism
     with pytest.raises(ValueError):
         common.bucket_layout(spark, str(tmp_path / "bad"), 0)
 
