@@ -66,6 +66,15 @@ def divergence_by_month(comparisons: DataFrame) -> DataFrame:
     return _rates(comparisons.select(month, "diverge"), ["month"]).orderBy(F.asc_nulls_first("month"))
 
 
+def divergence_by_regime(comparisons: DataFrame, regime_docs: DataFrame) -> DataFrame:
+    """Divergent count, total and rate per chair term of the document date, highest
+    rate first. ``regime_docs``: doc_id and chair_regime, one row per document."""
+    labelled = comparisons.select("doc_id", "diverge").join(
+        regime_docs.select("doc_id", "chair_regime"), "doc_id", "inner"
+    )
+    return _rates(labelled, ["chair_regime"]).orderBy(F.desc("diverge_rate"), F.asc("chair_regime"))
+
+
 def divergence_overall(comparisons: DataFrame) -> DataFrame:
     """One row: comparisons, divergent ones, divergent ones on numeric fields, and the rate."""
     agg = comparisons.agg(

@@ -77,6 +77,13 @@ def divergence_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return dv.divergence_by_month(comparisons(spark, folder))
 
 
+def divergence_by_regime(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the two default annotators disagree per chair term."""
+    t = Tables(spark, folder)
+    docs = distinct_documents(t.annotation_input).select("doc_id", "doc_date")
+    return dv.divergence_by_regime(comparisons(spark, folder), ca.attach_regime(docs, t.chair_terms))
+
+
 def divergence_overall(spark: SparkSession, folder: str) -> DataFrame:
     """Overall comparison count, divergent counts and rate."""
     return dv.divergence_overall(comparisons(spark, folder))

@@ -398,3 +398,20 @@ FROM fields f JOIN sreg r ON r.doc_id = f.doc_id
 WHERE f.field IN ({_DIRECTIONAL}) AND f.value IN ('-2', '-1', '0', '1', '2')
 GROUP BY ALL
 ORDER BY chair_regime, model_key, category, field"""
+
+DIVERGENCE_BY_REGIME_SQL = (
+    COMPARE_CTE
+    + """,
+rdocs AS (SELECT doc_id, any_value(doc_date) AS doc_date FROM annotation_input GROUP BY doc_id),
+rreg AS (
+  SELECT d.doc_id,
+         coalesce((SELECT arg_min(name, start_date) FROM chair_terms c
+                   WHERE d.doc_date BETWEEN c.start_date AND c.end_date), 'Unknown') AS chair_regime
+  FROM rdocs d)
+SELECT r.chair_regime, count(*) FILTER (WHERE c.diverge) AS n_diverge, count(*) AS n_total,
+       round_even(count(*) FILTER (WHERE c.diverge)::DOUBLE / count(*) * 100 * 10, 0) / 10 AS diverge_rate
+FROM cmp c JOIN rreg r ON r.doc_id = c.doc_id
+GROUP BY r.chair_regime
+ORDER BY diverge_rate DESC, chair_regime
+"""
+)

@@ -13,6 +13,7 @@ CASES = [
     (plans.divergence_by_field, sql.DIVERGENCE_BY_FIELD_SQL, True),
     (plans.divergence_by_doc_type, sql.DIVERGENCE_BY_DOC_TYPE_SQL, True),
     (plans.divergence_by_month, sql.DIVERGENCE_BY_MONTH_SQL, True),
+    (plans.divergence_by_regime, sql.DIVERGENCE_BY_REGIME_SQL, True),
     (plans.divergence_overall, sql.DIVERGENCE_OVERALL_SQL, False),
     (plans.divergent_cases, sql.DIVERGENT_CASES_SQL, True),
     (plans.review_queue, sql.REVIEW_QUEUE_SQL, True),

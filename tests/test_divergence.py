@@ -114,6 +114,11 @@ def test_pairwise_includes_default_pair(spark, case):
     assert pair == single
 
 
+def test_by_regime(spark, case):
+    # Every test document falls in the last configured term.
+    assert [tuple(r) for r in plans.divergence_by_regime(spark, case).collect()] == [("Fourth", 8, 17, 47.1)]
+
+
 def test_regime_signal(spark, case):
     got = [tuple(r) for r in plans.regime_signal(spark, case).collect()]
     assert got == [

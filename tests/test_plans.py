@@ -31,7 +31,7 @@ JOBS = [
     annotation.divergent_cases, annotation.review_queue, annotation.pairwise_agreement,
     annotation.agreement_kappa, annotation.score_distribution, annotation.calibration_drift,
     annotation.monthly_signal, annotation.divergence_by_month, annotation.annotation_coverage,
-    annotation.regime_signal,
+    annotation.regime_signal, annotation.divergence_by_regime,
 ]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "CartesianProduct")
 
