@@ -64,6 +64,19 @@ def test_raw_file_bodies_are_read_once(spark, sf0001, job):
     assert plan_text(job(spark, sf0001)).count("content:binary") == 1
 
 
+REPLY_REPORTS = [
+    annotation.compare_annotators, annotation.divergence_by_field, annotation.divergence_by_regime,
+    annotation.agreement_kappa, annotation.pairwise_agreement, annotation.regime_signal,
+    annotation.annotation_coverage,
+]
+
+
+@pytest.mark.parametrize("job", REPLY_REPORTS, ids=[j.__name__ for j in REPLY_REPORTS])
+def test_reply_texts_are_read_once(spark, sf0001, job):
+    # Replies are parsed in one place; no job may scan the reply texts twice.
+    assert plan_text(job(spark, sf0001)).count("raw:string") == 1
+
+
 @pytest.mark.parametrize("job", [annotation.divergence_by_field, annotation.token_cost, collection.fetch_run_summary,
                                  catalogue.publication_lag, annotation.calibration_drift,
                                  annotation.annotation_coverage],
