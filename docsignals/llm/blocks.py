@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCKS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION = 2
 MESSAGES = "bucket int, block int, records binary"
 REPLIES = "block int, bucket int, reply binary"
 
@@ -26,6 +26,11 @@ def partition_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucket_count(spark: SparkSession, keys_per_word: float = 1.0) -> int:
+    """Buckets for keys that are fewer than the words of the text: messages stay worth sending."""
+    return max(1, round(partition_count(spark) * min(1.0, keys_per_word) / 2))
+
+
 def block_of(key: Column, spark: SparkSession) -> Column:
     """The block of a document, from its id."""
     return F.pmod(F.xxhash64(key), F.lit(partition_count(spark) * BLOCKS_PER_PARTITION)).cast("int")
@@ -64,23 +69,32 @@ class Dealt:
         return out
 
 
-def answer(messages: DataFrame, dtype: list[tuple[str, str]], rule: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Apply ``rule`` to all records of each bucket and send each block its part of the result."""
+def answer(
+    messages: DataFrame,
+    dtype: list[tuple[str, str]],
+    rule: Callable[[np.ndarray], np.ndarray],
+    totals: Callable[[np.ndarray], bytes] | None = None,
+) -> DataFrame:
+    """Apply ``rule`` to all records of each bucket and send each block its part of the result.
+
+    With ``totals``, one reply of each bucket also carries what that makes of all its records.
+    """
 
     def reply(table: pa.Table) -> pa.Table:
         parts = table["records"].to_pylist()
         records = np.frombuffer(b"".join(parts), dtype=dtype)
         out = rule(records)
         ends = np.cumsum([len(part) // records.dtype.itemsize for part in parts]).tolist()
-        return pa.table(
-            {
-                "block": table["block"],
-                "bucket": table["bucket"],
-                "reply": pa.array([out[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary()),
-            }
-        )
-
-    return messages.groupBy("bucket").applyInArrow(reply, REPLIES)
+        columns = {
+            "block": table["block"],
+            "bucket": table["bucket"],
+            "reply": pa.array([out[a:b].tobytes() for a, b in zip([0, *ends], ends)], pa.binary()),
+        }
+        if totals:
+            columns["totals"] = pa.array([totals(records)] + [None] * (len(parts) - 1), pa.binary())
+        return pa.table(columns)
+
+    return messages.groupBy("bucket").applyInArrow(reply, f"{REPLIES}, totals binary" if totals else REPLIES)
 
 
 def runs(*columns: np.ndarray) -> np.ndarray:

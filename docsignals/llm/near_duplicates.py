@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsignals.llm.blocks import MESSAGES, Dealt, answer, block_of, partition_count, runs
+from docsignals.llm.blocks import MESSAGES, Dealt, answer, block_of, bucket_count, runs
 from docsignals.llm.components import connected_components
 from docsignals.llm.words import block_words, mix, span_hashes, window_hashes
 from docsignals.sources.storage import new_work_dir
@@ -424,16 +424,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     cells of two chunks each, all independent tasks.
     """
     spark = docs.sparkSession
-    buckets = partition_count(spark)
+    buckets, fewer = bucket_count(spark), bucket_count(spark, 0.5)  # fewer for one key per document
     blocks = docs.select(
         block_of(F.col(id_column), spark).alias("block"), F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text")
     )
     sets = _written(_document_sets(blocks, buckets), _SETS, "sets")
-    classes = _written(_set_classes(sets, buckets), _CLASSES, "classes")
+    classes = _written(_set_classes(sets, fewer), _CLASSES, "classes")
     leaders = classes.where("size(rare) > 0")
-    found = _cells(leaders, buckets).groupBy("meeting", "i", "j").applyInArrow(_search_cell, "a long, b long, links long")
+    found = _cells(leaders, fewer).groupBy("meeting", "i", "j").applyInArrow(_search_cell, "a long, b long, links long")
     links = _written(found, "a long, b long, links long", "links")
     components = connected_components(links.select("a", "b"))
     counted = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     components = counted.join(components, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "links")
-    return _labelled(classes, components, buckets)
+    return _labelled(classes, components, fewer)

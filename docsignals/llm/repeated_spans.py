@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from docsignals.llm.blocks import MESSAGES, Dealt, answer, block_of, partition_count, runs
+from docsignals.llm.blocks import MESSAGES, Dealt, answer, block_of, bucket_count, runs
 from docsignals.llm.words import block_words, mix, span_hashes, split_words, text_blocks, window_hashes
 
 ANCHOR = 8
@@ -192,7 +192,7 @@ def remove_repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS, id_column:
     share an id are ordered by text; a null id comes last.
     """
     spark = docs.sparkSession
-    buckets = partition_count(spark)
+    buckets = bucket_count(spark)
     others = [c for c in docs.columns if c not in (id_column, text_column, "n_words", "n_removed")]
     rest = F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.lit(0)
     blocks = docs.select(

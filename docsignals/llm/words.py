@@ -22,6 +22,8 @@ _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
+_PUNCTUATION = np.zeros(256, dtype=bool)
+_PUNCTUATION[[*b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"]] = True
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -67,6 +69,18 @@ class Words:
         out *= powers(_INVERSE, len(self.data))[self.starts]
         return mix(out)
 
+    def trimmed(self) -> Words:
+        """The same words without up to four ASCII signs at either end; one byte stays."""
+        starts, ends = self.starts.copy(), self.ends.copy()
+        for _ in range(4):
+            starts += _PUNCTUATION[self.data[starts]] & (ends - starts > 1)
+            ends -= _PUNCTUATION[self.data[ends - 1]] & (ends - starts > 1)
+        return Words(self.data, starts, ends, self.offsets)
+
+    def lowered(self) -> Words:
+        """The same words with A-Z in lower case."""
+        return Words(_LOWER[self.data], self.starts, self.ends, self.offsets)
+
     def text_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
