@@ -85,9 +85,9 @@ class _Paths:
 class _Block:
     """The windows of one block of documents, step by step."""
 
-    def __init__(self, docs: pa.Table, width: int, buckets: int) -> None:
+    def __init__(self, docs: pa.Table, width: int, few: int, more: int) -> None:
         self.docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.width, self.buckets = width, buckets
+        self.width, self.few, self.more = width, few, more
         self.words, self.offsets = block_words(self.docs)
         self.doc_end = np.repeat(self.offsets[1:], np.diff(self.offsets))
         self.doc_start = np.repeat(self.offsets[:-1], np.diff(self.offsets))
@@ -104,7 +104,7 @@ class _Block:
         chosen = grams == _sliding(padded, reach, np.maximum) if count else np.zeros(0, dtype=bool)
         self.anchor_keys, counts = np.unique(grams[chosen] if count else grams[:0], return_counts=True)
         self.anchor_twice, self.least = counts > 1, least
-        return Dealt(self.anchor_keys, self.buckets)
+        return Dealt(self.anchor_keys, self.few)
 
     def edges(self, dealt: Dealt, replies: pa.Table) -> tuple[Dealt, np.ndarray]:
         repeated = self.anchor_twice | dealt.receive(replies, np.bool_)
@@ -130,7 +130,7 @@ class _Block:
             records["key"] = keys & np.uint64(0xFFFFFFFF)
             records["after"] = _same(after[order], firsts)
             records["before"] = _same(before[order], firsts)
-        return Dealt(keys, self.buckets), records
+        return Dealt(keys, self.more), records
 
     def paths(self, dealt: Dealt, replies: pa.Table) -> tuple[_Paths, Dealt, np.ndarray]:
         state = dealt.receive(replies, np.uint8)
@@ -151,7 +151,7 @@ class _Block:
         records = np.zeros(len(kept), dtype=_PATH)
         records["key"], records["check"] = keys[self.kept], checks[self.kept]
         records["doc"] = doc_ids[np.searchsorted(self.offsets, first[self.kept], side="right") - 1]
-        return _Paths(first, last, earlier, keys, checks), Dealt(keys[self.kept], self.buckets), records
+        return _Paths(first, last, earlier, keys, checks), Dealt(keys[self.kept], self.few), records
 
     def removed_words(self, paths: _Paths, dealt: Dealt, replies: pa.Table) -> np.ndarray:
         later = paths.earlier
@@ -192,7 +192,7 @@ def remove_repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS, id_column:
     share an id are ordered by text; a null id comes last.
     """
     spark = docs.sparkSession
-    buckets = bucket_count(spark)
+    few, more = bucket_count(spark, 0.25), bucket_count(spark, 0.5)  # anchors and paths are fewer than edges
     others = [c for c in docs.columns if c not in (id_column, text_column, "n_words", "n_removed")]
     rest = F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.lit(0)
     blocks = docs.select(
@@ -206,7 +206,7 @@ def remove_repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS, id_column:
         return table["block"][0].as_py()
 
     def send_anchors(table: pa.Table) -> pa.Table:
-        block = _Block(table, width, buckets)
+        block = _Block(table, width, few, more)
         dealt = block.anchors()
         return dealt.send(number(table), (block.anchor_keys & np.uint64(0xFFFFFFFF)).astype("<u4").view([("key", "<u4")]))
 
@@ -214,18 +214,18 @@ def remove_repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS, id_column:
         return replies.filter(pa.compute.equal(replies["step"], name))
 
     def send_edges(table: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _Block(table, width, buckets)
+        block = _Block(table, width, few, more)
         dealt, records = block.edges(block.anchors(), step(replies, 1))
         return dealt.send(number(table), records)
 
     def send_paths(table: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _Block(table, width, buckets)
+        block = _Block(table, width, few, more)
         dealt, _ = block.edges(block.anchors(), step(replies, 1))
         _, dealt, records = block.paths(dealt, step(replies, 2))
         return dealt.send(number(table), records)
 
     def cut(table: pa.Table, replies: pa.Table) -> pa.Table:
-        block = _Block(table, width, buckets)
+        block = _Block(table, width, few, more)
         dealt, _ = block.edges(block.anchors(), step(replies, 1))
         paths, dealt, _ = block.paths(dealt, step(replies, 2))
         removed = block.removed_words(paths, dealt, step(replies, 3))
