@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 # The annotation rubric: each category with its fields, in rubric order
 # (4 topics x 4 fields, the policy layer's 2 fields and the disagreement level: 19 pairs).
 TOPIC_CATEGORIES = ("Inflation", "Labor", "Growth", "Financial_Stability")
@@ -58,18 +60,14 @@ UNICODE_WHITESPACE = (
 
 # Subtrees dropped from HTML pages with their content, and tags that break lines.
 HTML_NOISE_TAGS = ("script", "style", "nav", "header", "footer", "aside", "noscript")
+HTML_RAW_TAGS = ("script", "style", "noscript")  # of these, whose content is not read as markup
 HTML_BLOCK_TAGS = ("p", "div", "br", "h1", "h2", "h3", "h4", "li")
 
 # Named character references decoded in page text (name -> character).
-HTML_ENTITIES = {
-    "amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\xa0",
-    "copy": "\xa9", "reg": "\xae", "trade": "\u2122", "middot": "\xb7", "bull": "\u2022",
-    "hellip": "\u2026", "ndash": "\u2013", "mdash": "\u2014", "lsquo": "\u2018",
-    "rsquo": "\u2019", "ldquo": "\u201c", "rdquo": "\u201d", "laquo": "\xab",
-    "raquo": "\xbb", "sect": "\xa7", "para": "\xb6", "deg": "\xb0", "plusmn": "\xb1",
-    "times": "\xd7", "divide": "\xf7", "euro": "\u20ac", "pound": "\xa3", "yen": "\xa5",
-    "cent": "\xa2", "shy": "\xad", "ensp": "\u2002", "emsp": "\u2003", "thinsp": "\u2009",
-}
+HTML_ENTITIES = {"apos": "'"} | {name: chr(code) for name, code in name2codepoint.items()}
+
+# Numbers 128 to 159 in references mean the characters of Windows-1252.
+WINDOWS_1252 = {n: ord(c) for n in range(128, 160) if (c := bytes([n]).decode("cp1252", "ignore"))}
 
 # Request settings: output cap by model family, and sampling temperature.
 LARGE_OUTPUT_MARKER = "qwen"

@@ -13,7 +13,9 @@ from docsignals.config import (
     HTML_BLOCK_TAGS,
     HTML_ENTITIES,
     HTML_NOISE_TAGS,
+    HTML_RAW_TAGS,
     UNICODE_WHITESPACE,
+    WINDOWS_1252,
 )
 
 # A regex character class of every Unicode white-space character.
@@ -35,12 +37,22 @@ def decode_utf8(binary: Column) -> Column:
     return F.make_valid_utf8(binary.cast("string"))
 
 
-_NOISE = "|".join(HTML_NOISE_TAGS)
-# Comments and noise elements, whichever starts first; an unclosed one runs to the end.
-_NOISE_RE = rf"(?is)<!--.*?(?:-->|$)|<({_NOISE})\b[^>]*>.*?(?:</\1\s*>|$)"
-_BLOCK_RE = r"(?i)</?(?:" + "|".join(HTML_BLOCK_TAGS) + r")\b[^>]*>"
-_TAG_RE = r"</?[A-Za-z][^>]*>|<[!?][^>]*>"
-_REF_RE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});"
+# What may follow a tag's name, up to its end; '>' may stand in quoted attributes.
+_NAME_END = r"(?=[\s/>])"
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+_RAW = "|".join(t for t in HTML_NOISE_TAGS if t in HTML_RAW_TAGS)
+_FURNITURE = "|".join(t for t in HTML_NOISE_TAGS if t not in HTML_RAW_TAGS)
+# An element that closes itself; then comments and elements without markup of their own,
+# whichever starts first; an unclosed one runs to the end.
+_CLOSED_RE = rf"(?i)<(?:{_RAW}|{_FURNITURE}){_NAME_END}{_ATTRIBUTES}>(?<=/>)"
+_RAW_RE = rf"(?is)<!--.*?(?:-->|$)|<({_RAW}){_NAME_END}{_ATTRIBUTES}>.*?(?:</\1\s*>|$)"
+# The innermost of nested furniture elements, and last what is never closed.
+_INNER_RE = rf"(?i)<({_FURNITURE}){_NAME_END}{_ATTRIBUTES}>(?:[^<]++|<(?!/?\1{_NAME_END}))*+</\1\s*+>"
+_OPEN_RE = rf"(?is)<({_FURNITURE}){_NAME_END}{_ATTRIBUTES}>.*"
+_DEPTH = 4  # of furniture elements within their own kind
+_BLOCK_RE = r"(?i)</?(?:" + "|".join(HTML_BLOCK_TAGS) + rf"){_NAME_END}{_ATTRIBUTES}>"
+_TAG_RE = rf"</?[A-Za-z]{_ATTRIBUTES}>|<[!?][^>]*>"
+_REF_RE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31})(;?)"
 
 
 def _entity_map() -> Column:
@@ -52,6 +64,7 @@ def _entity_map() -> Column:
 
 def _code_point_text(cp: Column) -> Column:
     """The character of a Unicode code point (null when out of range)."""
+    cp = F.coalesce(F.element_at(F.create_map(*(F.lit(x) for pair in WINDOWS_1252.items() for x in pair)), cp), cp)
     valid = (cp > 0) & (cp <= 0x10FFFF) & ~cp.between(0xD800, 0xDFFF)
     utf32 = F.unhex(F.lpad(F.hex(cp), 8, "0"))
     return F.when(valid, F.decode(utf32, "UTF-32"))
@@ -61,19 +74,22 @@ def decode_entities(col: Column) -> Column:
     """Decode character references once, in one pass ('&amp;lt;' gives '&lt;').
 
     The text is split on '&'; each piece that starts with a known reference and
-    ';' has that prefix replaced by its character. Unknown references stay as written.
+    ';' has that prefix replaced by its character; numbers and the names of Latin-1
+    characters count without ';' too. Unknown references stay as written.
     """
     entities = _entity_map()
 
     def piece(p: Column, i: Column) -> Column:
         ref = F.regexp_extract(p, _REF_RE, 1)
-        rest = F.substring(p, F.length(ref) + 2, 1 << 30)
+        end = F.regexp_extract(p, _REF_RE, 2)
+        rest = F.substring(p, F.length(ref) + F.length(end) + 1, 1 << 30)
         dec = F.when(ref.startswith("#x") | ref.startswith("#X"), F.conv(F.substring(ref, 3, 16), 16, 10))
         dec = dec.when(ref.startswith("#"), F.substring(ref, 2, 16))
         char = F.when(ref.startswith("#"), _code_point_text(dec.try_cast("int"))).otherwise(
             F.element_at(entities, ref)
         )
-        decoded = F.when((ref != "") & char.isNotNull(), F.concat(char, rest))
+        ended = (end == ";") | ref.startswith("#") | F.ascii(char).between(160, 255)
+        decoded = F.when((ref != "") & char.isNotNull() & ended, F.concat(char, rest))
         return F.when(i == 0, p).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), p)))
 
     parts = F.split(col, "&", -1)
@@ -94,7 +110,10 @@ def html_to_text(html: Column) -> Column:
     with their content; p, div, br, h1-h4 and li break lines; every other tag
     separates words; entities are decoded last, once; white space is normalised.
     """
-    text = F.regexp_replace(html, _NOISE_RE, " ")
+    text = F.regexp_replace(F.regexp_replace(html, _CLOSED_RE, " "), _RAW_RE, " ")
+    for _ in range(_DEPTH):
+        text = F.regexp_replace(text, _INNER_RE, " ")
+    text = F.regexp_replace(text, _OPEN_RE, " ")
     text = F.regexp_replace(text, _BLOCK_RE, "\n")
     text = F.regexp_replace(text, _TAG_RE, " ")
     text = decode_entities(text)

@@ -94,16 +94,23 @@ def divergent_cases(comparisons: DataFrame) -> DataFrame:
     )
 
 
-_INT_TEXT = r"^-?[0-9]{1,9}$"
+_INT_TEXT = r"^-?[0-9]+$"
+_MOST = (1 << 63) - 1
+
+
+def _integer(column: str) -> F.Column:
+    """An integer text as a number; more than 36 digits count as the greatest such number."""
+    number = F.col(column).try_cast("decimal(36,0)")
+    return F.coalesce(number, F.when(F.col(column).startswith("-"), -F.lit(_MOST)).otherwise(F.lit(_MOST)))
 
 
 def review_queue(comparisons: DataFrame, k: int = 20) -> DataFrame:
     """The k documents with the most divergent fields, then the largest summed score gap."""
     both_int = F.col("value_a").rlike(_INT_TEXT) & F.col("value_b").rlike(_INT_TEXT)
-    gap = F.when(both_int, F.abs(F.col("value_a").cast("bigint") - F.col("value_b").cast("bigint")))
+    gap = F.when(both_int, F.abs(_integer("value_a") - _integer("value_b")))
     per_doc = comparisons.groupBy("doc_id", "doc_type", "doc_date").agg(
         F.count_if(F.col("diverge")).alias("n_diverge"),
-        F.coalesce(F.sum(gap), F.lit(0)).cast("bigint").alias("score_gap"),
+        F.least(F.coalesce(F.sum(gap), F.lit(0)), F.lit(_MOST)).cast("bigint").alias("score_gap"),
     )
     order = [F.desc("n_diverge"), F.desc("score_gap"), F.asc("doc_id")]
     top = per_doc.where(F.col("n_diverge") > 0).orderBy(*order).limit(k)
@@ -165,12 +172,13 @@ def agreement_kappa(comparisons: DataFrame) -> DataFrame:
         .agg(F.sum("_s.a").alias("_ca"), F.sum("_s.b").alias("_cb"), F.sum("_s.agree").alias("_agree"))
     )
     out = per_value.groupBy(*keys).agg(
-        F.sum("_ca").alias("n"), F.sum("_agree").alias("_agree"), F.sum(F.col("_ca") * F.col("_cb")).alias("_pe_num")
+        F.sum("_ca").alias("n"), F.sum("_agree").alias("_agree"), F.sum(F.col("_ca").cast("decimal(19,0)") * F.col("_cb").cast("decimal(18,0)")).alias("_pe_num")
     )
     n = F.col("n").cast("double")
+    squared = F.col("n").cast("decimal(19,0)") * F.col("n").cast("decimal(18,0)")
     p_obs = F.col("_agree") / n
-    p_exp = F.col("_pe_num") / (n * n)
-    kappa = F.when(F.col("_pe_num") != F.col("n") * F.col("n"), (p_obs - p_exp) / (1 - p_exp))
+    p_exp = F.col("_pe_num").cast("double") / (n * n)
+    kappa = F.when(F.col("_pe_num") != squared, (p_obs - p_exp) / (1 - p_exp))
     return out.select(
         *keys,
         "n",

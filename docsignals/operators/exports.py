@@ -74,22 +74,18 @@ def widen_annotations(documents: DataFrame, replies: DataFrame, models: Sequence
 def unwiden_annotations(wide: DataFrame, models: Sequence[str] | None = None) -> DataFrame:
     """Long annotations from a wide table: one row per non-null ``{model}_{category}`` cell.
 
-    The model key is the part of the column name before the first '_', the category
-    the rest; justification columns give no rows.
+    A column belongs to the category that its name ends in, and to the model named before
+    it; justification columns give no rows.
     """
-    cols = [
-        c for c in wide.columns if "_" in c and c.split("_", 1)[1] in CATEGORIES
-        and (models is None or c.split("_", 1)[0] in models)
+    cells = [
+        F.struct(F.lit(c[: -len(k) - 1]).alias("model_key"), F.lit(k).alias("category"), F.col(f"`{c}`").alias("payload"))
+        for c in wide.columns
+        for k in CATEGORIES
+        if c.endswith(f"_{k}") and (models is None or c[: -len(k) - 1] in models)
     ]
-    if not cols:
+    if not cells:
         return wide.sparkSession.createDataFrame([], "doc_id bigint, model_key string, category string, payload string")
-    long = wide.select("doc_id", *cols).unpivot("doc_id", cols, "_col", "payload")
-    return long.where(F.col("payload").isNotNull()).select(
-        "doc_id",
-        F.substring_index("_col", "_", 1).alias("model_key"),
-        F.expr("substring(_col, instr(_col, '_') + 1)").alias("category"),
-        "payload",
-    )
+    return wide.select("doc_id", F.inline(F.array(*cells))).where(F.col("payload").isNotNull())
 
 
 def lookup_annotations(replies: DataFrame, ids: Sequence[int]) -> DataFrame:

@@ -84,7 +84,16 @@ def category_payloads(clean: F.Column, prompt_key: F.Column) -> F.Column:
     """
     fields = json_fields(clean)
     topics = F.array(*[F.lit(c) for c in TOPIC_CATEGORIES])
-    macro = F.map_filter(fields, lambda k, v: F.array_contains(topics, k))
+    whole = F.try_parse_json(clean)
+
+    def as_json(topic: F.Column, text: F.Column) -> F.Column:
+        """Objects as written; other values, which lose their quotes in ``text``, as JSON again."""
+        value = F.lit(None).cast("variant")
+        for c in TOPIC_CATEGORIES:
+            value = F.when(topic == c, F.try_variant_get(whole, f"$.{c}", "variant")).otherwise(value)
+        return F.when(F.schema_of_variant(value).startswith("OBJECT"), text).otherwise(F.to_json(value))
+
+    macro = F.transform_values(F.map_filter(fields, lambda k, v: F.array_contains(topics, k)), as_json)
     nonempty = F.size(fields) > 0
     return (
         F.when(prompt_key == MACRO_PROMPT, macro)

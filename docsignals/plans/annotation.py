@@ -30,7 +30,7 @@ from docsignals.operators.routing import (
     with_text_digest,
 )
 from docsignals.sources.files import read_csv_dataset, write_csv_dataset
-from docsignals.sources.storage import new_work_dir
+from docsignals.sources.storage import child_names, new_work_dir
 from docsignals.sources.tables import Tables
 
 
@@ -181,9 +181,18 @@ def render_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pending_requests(t: Tables, models=DEFAULT_MODELS) -> DataFrame:
+def all_replies(t: Tables, responses_path: str | None = None) -> DataFrame:
+    """Stored replies, with those that earlier runs saved under ``responses_path``."""
+    if responses_path is None or not child_names(t.spark, responses_path):
+        return t.model_responses
+    saved = t.spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
+    return t.model_responses.unionByName(saved)
+
+
+def pending_requests(t: Tables, models=DEFAULT_MODELS, replies: DataFrame | None = None) -> DataFrame:
     """Renderable requests without a successful reply, with their attempt counts."""
-    current = current_replies(parse_model_responses(t.model_responses)).select(
+    replies = t.model_responses if replies is None else replies
+    current = current_replies(parse_model_responses(replies)).select(
         "doc_id", "model_key", "prompt_key", F.col("status").alias("_reply_status"), "attempts"
     )
     todo = requests(t, models).where(F.col("status") == "ok")
@@ -202,16 +211,23 @@ def pending_annotations(spark: SparkSession, folder: str) -> DataFrame:
 def annotate_pending(
     spark: SparkSession, folder: str, score: ScoreFn, responses_path: str, **options
 ) -> DataFrame:
-    """Score every pending request with ``score`` and return the replies written."""
-    annotate_documents(pending_requests(Tables(spark, folder)), score, responses_path, **options)
+    """Score every pending request with ``score`` and return all replies under ``responses_path``.
+
+    Replies saved there by earlier runs count, so a run that stopped goes on where it was.
+    """
+    t = Tables(spark, folder)
+    pending = pending_requests(t, replies=all_replies(t, responses_path))
+    annotate_documents(pending, score, responses_path, **options)
     return spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
 
 
-def backfill_justifications_job(spark: SparkSession, folder: str, models=DEFAULT_MODELS) -> DataFrame:
+def backfill_justifications_job(
+    spark: SparkSession, folder: str, models=DEFAULT_MODELS, responses_path: str | None = None
+) -> DataFrame:
     """Each model's macro justification per document, and where a call is still needed."""
     t = Tables(spark, folder)
     docs = distinct_documents(t.annotation_input, "text")
-    current = current_replies(parse_model_responses(t.model_responses))
+    current = current_replies(parse_model_responses(all_replies(t, responses_path)))
     return backfill_justifications(docs, current, list(models))
 
 
@@ -223,7 +239,7 @@ def request_missing_justifications(
     Replies are appended to the response table, so token usage counts these calls.
     """
     t = Tables(spark, folder)
-    need = backfill_justifications_job(spark, folder, models).where("needs_call").select("doc_id", "model_key")
+    need = backfill_justifications_job(spark, folder, models, responses_path).where("needs_call").select("doc_id", "model_key")
     todo = requests(t, models).where(F.col("prompt_key") == MACRO_PROMPT).join(
         need, ["doc_id", "model_key"], "left_semi"
     )

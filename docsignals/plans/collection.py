@@ -15,17 +15,21 @@ from docsignals.sources.storage import new_work_dir, write_snapshot
 from docsignals.sources.tables import TABLE_SCHEMAS, Tables
 
 START_YEAR = 2000
-END_YEAR = 2026
+END_YEAR = 2026  # of the calendar report
+LAST_YEAR = 9999  # no limit
 
 OUTCOME_SCHEMA = "doc_id string, doc_type string, meeting_date string, status string, fmt string, url string"
 
 
-def calendar(t: Tables, start_year: int = START_YEAR, end_year: int = END_YEAR) -> DataFrame:
-    return co.merge_calendars(co.extract_calendar_dates(t.calendar_pages), t.fetch_ledger, start_year, end_year)
+def calendar(
+    t: Tables, start_year: int = START_YEAR, end_year: int = END_YEAR, fetch_ledger: DataFrame | None = None
+) -> DataFrame:
+    ledger = t.fetch_ledger if fetch_ledger is None else fetch_ledger
+    return co.merge_calendars(co.extract_calendar_dates(t.calendar_pages), ledger, start_year, end_year)
 
 
-def tasks(t: Tables, types: Sequence[str] | None = None) -> DataFrame:
-    return co.plan_fetch_tasks(calendar(t), t.doc_sources, types)
+def tasks(t: Tables, types: Sequence[str] | None = None, meetings: DataFrame | None = None) -> DataFrame:
+    return co.plan_fetch_tasks(calendar(t) if meetings is None else meetings, t.doc_sources, types)
 
 
 def extract_calendar_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,8 +77,8 @@ def pending_downloads(spark: SparkSession, folder: str) -> DataFrame:
     return co.pending_downloads(tasks(t), lg.current_fetch_ledger(t.fetch_ledger)).orderBy("doc_id")
 
 
-def resolve_pending(t: Tables, fetch_ledger: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
-    pending = co.pending_downloads(tasks(t, types), lg.current_fetch_ledger(fetch_ledger))
+def resolve_pending(t: Tables, fetch_ledger: DataFrame, planned: DataFrame) -> DataFrame:
+    pending = co.pending_downloads(planned, lg.current_fetch_ledger(fetch_ledger))
     return co.resolve_first_available(pending, t.doc_sources, t.http_fetches)
 
 
@@ -82,7 +86,7 @@ def fetch_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Downloaded, skipped, not-found and failed counts of one download run."""
     t = Tables(spark, folder)
     current = lg.current_fetch_ledger(t.fetch_ledger)
-    return co.fetch_run_summary(tasks(t), current, resolve_pending(t, t.fetch_ledger))
+    return co.fetch_run_summary(tasks(t), current, resolve_pending(t, t.fetch_ledger, tasks(t)))
 
 
 def run_collection(
@@ -92,6 +96,8 @@ def run_collection(
     fetch_ledger: DataFrame | None = None,
     run_time: datetime | None = None,
     types: Sequence[str] | None = None,
+    start_year: int = START_YEAR,
+    end_year: int | None = None,
 ) -> DataFrame:
     """One download run: resolve every pending task, store the raw files, upsert the ledger.
 
@@ -99,12 +105,14 @@ def run_collection(
     (bodies of successful tasks, by type), ``ledger/v=N`` (the ledger log with this
     run's writes, a new snapshot) and ``summary``. Raw files are written before the
     ledger, so a crash repeats work but loses none. Pass the latest ledger snapshot
-    as ``fetch_ledger`` to continue from an earlier run.
+    as ``fetch_ledger`` to continue from an earlier run. Meetings from ``start_year`` on
+    are downloaded, up to the end of ``end_year`` where one is given.
     """
     t = Tables(spark, folder)
     log = t.fetch_ledger if fetch_ledger is None else fetch_ledger
     when = run_time or datetime.now(timezone.utc)
-    outcomes = resolve_pending(t, log, types)
+    planned = tasks(t, types, calendar(t, start_year, LAST_YEAR if end_year is None else end_year, log))
+    outcomes = resolve_pending(t, log, planned)
     outcomes.select("doc_id", "doc_type", "meeting_date", "status", "fmt", "url", "fetched_at").write.parquet(
         f"{out_dir}/outcomes"
     )
@@ -120,7 +128,7 @@ def run_collection(
     )
     write_snapshot(lg.upsert_ledger(log, done, when), f"{out_dir}/ledger")
     current = lg.current_fetch_ledger(log)
-    co.fetch_run_summary(tasks(t, types), current, done).write.parquet(f"{out_dir}/summary")
+    co.fetch_run_summary(planned, current, done).write.parquet(f"{out_dir}/summary")
     columns = [c.split()[0] for c in OUTCOME_SCHEMA.split(", ")]
     return spark.read.schema(written).parquet(f"{out_dir}/outcomes").select(*columns).orderBy("doc_id")
 

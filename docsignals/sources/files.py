@@ -47,12 +47,13 @@ def _file_parts(path_col):
 
 def scan_raw_documents(spark: SparkSession, root: str, doc_types: list[str] | None = None) -> DataFrame:
     """Every file under ``{root}/{doc_type}/``: doc_type, doc_id (file stem), file_ext
-    (lower-cased suffix), content. Only the chosen type folders are listed."""
+    (lower-cased suffix), content, landed_at. Only the chosen type folders are listed."""
     paths = [f"{root.rstrip('/')}/{t}" for t in doc_types] if doc_types else [root]
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     parent, stem, ext = _file_parts(F.col("path"))
     return df.select(
-        parent.alias("doc_type"), stem.alias("doc_id"), ext.alias("file_ext"), F.col("content")
+        parent.alias("doc_type"), stem.alias("doc_id"), ext.alias("file_ext"), F.col("content"),
+        F.col("modificationTime").alias("landed_at"),
     )
 
 

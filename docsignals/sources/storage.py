@@ -2,7 +2,7 @@
 
 Jobs write under the session's checkpoint folder (``spark.checkpoint.dir``), which
 a cluster points at shared storage. Only when the session has none (local runs and
-tests) is a private folder created and registered.
+tests) is a private folder created and registered; a cluster without one is refused.
 
 A snapshot is a new folder per write, ``{base}/v={n}``, completed by Spark's
 ``_SUCCESS`` marker; readers take the greatest complete version. A path being read
@@ -11,6 +11,7 @@ is never overwritten.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="docsignals-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
