@@ -90,7 +90,7 @@ def render_requests(routes: DataFrame, prompt_routes: DataFrame, annotator_model
     ``text_sha`` (see ``with_text_digest``) so that each document's text is hashed once
     rather than once per request. A document whose text is null, empty or blank gets
     status ``error: no text`` and no message. ``request_hash`` is the SHA-256 of model,
-    prompt, text and settings, so an edit of any of them invalidates stored replies.
+    prompt, text and settings; it tells what a reply answered, but pending work ignores it.
     """
     if "text_sha" not in routes.columns:
         routes = with_text_digest(routes)

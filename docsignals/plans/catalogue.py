@@ -119,7 +119,7 @@ def build_catalogue(spark: SparkSession, folder: str, run_date: date | None = No
 
 
 def write_catalogue(rows: DataFrame, target: str) -> None:
-    """Overwrite ``target`` with the catalogue as headed CSV, sorted by date, type and id."""
+    """Write the catalogue to the new folder ``target`` as headed CSV, sorted by date, type and id."""
     write_csv_dataset(ca.ordered_catalogue(rows), target)
 
 
