@@ -1,12 +1,10 @@
 """Batch annotation with caller-supplied models.
 
-``annotate_documents`` scores pending requests as Spark tasks: the requests are
-split into slices by a hash of the request; each slice is scored by
-``mapInPandas`` over a fixed number of partitions and appended to the response
-table before the next slice starts, so a stopped run loses at most one slice and
-a rerun only sends what is still pending. Every call is isolated: an exception
-becomes an error row, never a failed job. Calls are paced per task so that the
-whole run stays within ``calls_per_second``.
+``annotate_documents`` scores requests as Spark tasks and appends the replies to the
+response table. Callers pass a bounded number of requests at a time, so a stopped run
+loses at most those, and a rerun only sends what is still pending. Every call is
+isolated: an exception becomes an error row, never a failed job. Calls are paced per
+task so that the whole run stays within ``calls_per_second``.
 
 Task retries can repeat a call, so delivery is at-least-once; readers keep one
 reply per request (see ``current_replies``). Keep speculative execution off for
@@ -25,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsignals.config import MACRO_PROMPT
-from docsignals.functions.text import is_blank
 from docsignals.operators.replies import justification
 
 # score(model_id, message, max_tokens, temperature) -> {"raw", "input_tokens", "output_tokens"}
@@ -83,26 +80,21 @@ def annotate_documents(
     responses_path: str,
     *,
     calls_per_second: float = 2.0,
-    partitions: int = 8,
-    slices: int = 4,
-) -> int:
+    partitions: int | None = None,
+) -> None:
     """Score every request with status ok and append the replies to ``responses_path``.
 
     ``requests`` has the columns of ``render_requests`` (doc_id, model_key, prompt_key,
-    model_id, max_tokens, temperature, message, status, request_hash). Returns the
-    number of slices written.
+    model_id, max_tokens, temperature, message, status, request_hash). ``partitions``
+    tasks call at once, by default as many as the cluster has cores.
     """
+    partitions = partitions or requests.sparkSession.sparkContext.defaultParallelism
     todo = requests.where(F.col("status") == "ok").select(
         "doc_id", "model_key", "prompt_key", "model_id", "max_tokens", "temperature", "message", "request_hash"
     )
-    todo = todo.withColumn("_slice", F.pmod(F.xxhash64("request_hash"), F.lit(slices)))
     min_interval = partitions / calls_per_second if calls_per_second > 0 else 0.0
-    for s in range(slices):
-        part = todo.where(F.col("_slice") == s).drop("_slice").repartition(partitions, "request_hash")
-        part.mapInPandas(_scorer(score, min_interval), RESPONSE_SCHEMA).write.mode("append").parquet(
-            responses_path
-        )
-    return slices
+    replies = todo.repartition(partitions, "request_hash").mapInPandas(_scorer(score, min_interval), RESPONSE_SCHEMA)
+    replies.write.mode("append").parquet(responses_path)
 
 
 def backfill_justifications(
@@ -113,11 +105,11 @@ def backfill_justifications(
 ) -> DataFrame:
     """Each model's macro justification per document from stored replies.
 
-    ``routed_docs``: doc_id and text; ``replies``: current replies. A justification
+    ``routed_docs``: doc_id and ``no_text``, whether its text is blank; ``replies``: current replies. A justification
     already present in ``existing`` (doc_id, model_key, justification) is kept.
     ``needs_call`` marks documents with text but no successful macro reply.
     """
-    docs = routed_docs.select("doc_id", "text").withColumn(
+    docs = routed_docs.select("doc_id", "no_text").withColumn(
         "model_key", F.explode(F.array(*[F.lit(m) for m in models]))
     )
     macro = replies.where((F.col("prompt_key") == MACRO_PROMPT) & (F.col("status") == "ok")).select(
@@ -129,5 +121,5 @@ def backfill_justifications(
         prior = existing.select("doc_id", "model_key", F.col("justification").alias("_old"))
         out = out.join(prior, ["doc_id", "model_key"], "left")
         just = F.coalesce(F.col("_old"), F.col("_new"))
-    needs = F.col("_has_reply").isNull() & ~is_blank(F.col("text"))
+    needs = F.col("_has_reply").isNull() & ~F.col("no_text")
     return out.select("doc_id", "model_key", just.alias("justification"), needs.alias("needs_call"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docsignals.config import MINUTES_FORMAT_CHANGE
 from docsignals.functions.keys import key_date
 from docsignals.functions.text import utc_date
-from docsignals.sources.tables import small
+from docsignals.sources.tables import as_array
 
 RAW_PRIORITY = ("pdf", "html", "htm")
 PRESS_CONFERENCE_TYPE = "press_conf"
@@ -25,33 +25,18 @@ CATALOGUE_COLUMNS = [
 ]
 
 
-def regime_of_dates(dates: DataFrame, chair_terms: DataFrame, date_col: str = "doc_date") -> DataFrame:
-    """Chair term per distinct date: the containing term with the earliest start, else 'Unknown'.
+def attach_regime(dated: DataFrame, chair_terms: DataFrame, date_col: str = "doc_date") -> DataFrame:
+    """Add ``chair_regime``: the term that contains the date, else 'Unknown'.
 
-    Only distinct dates are matched against the (broadcast) terms, so the result is
-    as small as the calendar, whatever the number of documents.
+    Of several terms the one with the earliest start counts. Each row looks its date up in
+    the array of terms, so documents are not shuffled by date.
     """
-    d = dates.select(F.col(date_col).alias("_d")).where(F.col("_d").isNotNull()).distinct()
-    terms = small(chair_terms.select("start_date", "end_date", "name"))
-    inside = (d["_d"] >= terms["start_date"]) & (d["_d"] <= terms["end_date"])
-    matched = d.join(terms, inside, "left")
-    return matched.groupBy("_d").agg(F.min(F.struct("start_date", "name")).alias("_t")).select(
-        F.col("_d").alias(date_col), F.coalesce(F.col("_t.name"), F.lit("Unknown")).alias("chair_regime")
-    )
-
-
-def attach_regime(
-    dated: DataFrame, chair_terms: DataFrame, date_col: str = "doc_date", date_source: DataFrame | None = None
-) -> DataFrame:
-    """Add ``chair_regime`` to rows carrying a date ('Unknown' for no term or no date).
-
-    The terms are matched against the distinct dates of ``date_source`` (default
-    ``dated``), which must hold every date of ``dated``. Pass a cheap superset when
-    ``dated`` is costly to compute, so that it is not computed a second time.
-    """
-    regimes = regime_of_dates(dated if date_source is None else date_source, chair_terms, date_col)
-    out = dated.join(regimes, date_col, "left")
-    return out.withColumn("chair_regime", F.coalesce(F.col("chair_regime"), F.lit("Unknown")))
+    terms = as_array(chair_terms.select("start_date", "end_date", "name"))
+    day = F.col(date_col)
+    inside = F.filter("_terms", lambda t: (t["start_date"] <= day) & (t["end_date"] >= day))
+    first = F.array_min(F.transform(inside, lambda t: F.struct(t["start_date"], t["name"].alias("name"))))
+    out = dated.withColumn("_terms", terms)
+    return out.withColumn("chair_regime", F.coalesce(first["name"], F.lit("Unknown"))).drop("_terms")
 
 
 def format_era(docs: DataFrame) -> DataFrame:
@@ -123,10 +108,7 @@ def build_catalogue(
     docs = document_dates(converted.select("doc_type", "doc_id").distinct())
     docs = attach_provenance(docs, current_ledger, run_date)
     docs = resolve_raw_file(docs, raw_files)
-    # Converted documents come from raw files, so the raw file keys hold every date;
-    # reading them needs only doc_id and never repeats the conversion.
-    raw_dates = document_dates(raw_files.select("doc_id").distinct())
-    docs = assign_speaker(attach_regime(docs, chair_terms, date_source=raw_dates))
+    docs = assign_speaker(attach_regime(docs, chair_terms))
     docs = docs.withColumn(
         "local_path", F.concat(F.col("doc_type"), F.lit("/"), F.col("doc_id"), F.lit(".txt"))
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsignals.functions.keys import key_issuer, make_doc_id, parse_yyyymmdd
-from docsignals.sources.tables import small
+from docsignals.sources.tables import as_array, small
 
 # Links carry the meeting date as exactly eight digits right after one of these words.
 CALENDAR_LINK = r"(?i)(?:monetary|policyminutes|pressconf)([0-9]{8})(?![0-9])"
@@ -71,16 +71,17 @@ def calendar_summary(calendar: DataFrame) -> DataFrame:
 def plan_fetch_tasks(calendar: DataFrame, doc_sources: DataFrame, types: Sequence[str] | None = None) -> DataFrame:
     """Every calendar date with every eligible document type, keyed ``{prefix}_{date}_{issuer}``.
 
-    A type with ``available_from`` later than the date is not eligible. The type
-    table is configuration of bounded size; the eligibility test is the join condition.
+    A type with ``available_from`` later than the date is not eligible. Each date picks
+    its types from the array of configured ones.
     """
     kinds = doc_sources.select("doc_type", "prefix", "available_from").distinct()
     if types is not None:
         kinds = kinds.where(F.col("doc_type").isin(*types))
-    kinds = small(kinds)
-    cal = calendar.where(F.col("issuer").isNotNull())
-    eligible = kinds["available_from"].isNull() | (cal["meeting_date"] >= kinds["available_from"])
-    tasks = cal.join(kinds, eligible, "inner")
+    cal = calendar.where(F.col("issuer").isNotNull()).withColumn("_kinds", as_array(kinds))
+    eligible = F.filter(
+        "_kinds", lambda k: k["available_from"].isNull() | (F.col("meeting_date") >= k["available_from"])
+    )
+    tasks = cal.select("issuer", "meeting_date", F.inline(eligible))
     return tasks.select(
         make_doc_id(F.col("prefix"), F.col("meeting_date"), F.col("issuer")).alias("doc_id"),
         "issuer",

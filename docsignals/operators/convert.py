@@ -56,17 +56,16 @@ def assemble_pdf_pages(pdf_pages: DataFrame) -> DataFrame:
 
 
 def convert_files(files: DataFrame, pdf_pages: DataFrame) -> DataFrame:
-    """Text and status of every file: doc_type, doc_id, file_ext, status, text, n_chars."""
-    html = extract_page_text(files).withColumn("_source", F.lit(True))
-    pdf = (
-        files.where(F.col("file_ext") == "pdf")
-        .select("doc_type", "doc_id", "file_ext")
-        .join(assemble_pdf_pages(pdf_pages).withColumn("_source", F.lit(True)), "doc_id", "left")
-    )
-    other = files.where(~F.col("file_ext").isin("pdf", *HTML_EXTS) | F.col("file_ext").isNull()).select(
-        "doc_type", "doc_id", "file_ext", F.lit(None).cast("string").alias("text"), F.lit(False).alias("_source")
-    )
-    allf = html.unionByName(pdf).unionByName(other)
+    """Text and status of every file: doc_type, doc_id, file_ext, status, text, n_chars.
+
+    Only the pages of the given PDF files are assembled.
+    """
+    is_pdf = F.coalesce(F.col("file_ext") == "pdf", F.lit(False))
+    text = F.when(F.col("file_ext").isin(*HTML_EXTS), html_to_text(decode_utf8(F.col("content"))))
+    other = files.where(~is_pdf).select("doc_type", "doc_id", "file_ext", text.alias("text"), F.lit(True).alias("_source"))
+    pdf = files.where(is_pdf).select("doc_type", "doc_id", "file_ext")
+    pages = assemble_pdf_pages(pdf_pages.join(pdf.select("doc_id"), "doc_id", "left_semi"))
+    allf = other.unionByName(pdf.join(pages.withColumn("_source", F.lit(True)), "doc_id", "left"))
     converted = F.col("file_ext").isin("pdf", *HTML_EXTS)
     status = (
         F.when(~F.coalesce(converted, F.lit(False)), F.lit("skip"))

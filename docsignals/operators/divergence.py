@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docsignals.config import DIRECTIONAL_FIELDS, FIELD_DOMAINS, NUMERIC_FIELDS
 from docsignals.functions.rates import percent_1dp
-from docsignals.sources.tables import small
+from docsignals.sources.tables import as_array
 
 COMPARE_COLUMNS = ["doc_id", "doc_type", "doc_date", "category", "field", "value_a", "value_b", "diverge"]
 
@@ -122,31 +122,28 @@ def review_queue(comparisons: DataFrame, k: int = 20) -> DataFrame:
 def pairwise_agreement(fields: DataFrame, routed_docs: DataFrame, model_keys: DataFrame) -> DataFrame:
     """Divergence per rubric field for every pair of models (model_a < model_b).
 
-    ``model_keys`` lists the models (one column ``model_key``). Each value row is
-    sent to the pairs its model belongs to through an equi-join on the member key,
-    then the two sides are paired by a conditional aggregate, as in
-    ``compare_annotators``.
+    ``model_keys`` lists the models (one column ``model_key``). The models' values of one
+    document and field are gathered first, one small entry for each model; pairs are
+    formed from those, also where only one of the two has a value.
     """
-    models = model_keys.select("model_key").where(F.col("model_key").isNotNull()).distinct()
-    a = models.select(F.col("model_key").alias("model_a"))
-    b = models.select(F.col("model_key").alias("model_b"))
-    pairs = a.join(b, F.col("model_a") < F.col("model_b"))
-    members = small(
-        pairs.select(
-            "model_a", "model_b", F.explode(F.array("model_a", "model_b")).alias("model_key")
-        )
-    )
-    docs = routed_docs.select("doc_id")
-    vals = fields.where(F.col("value").isNotNull()).join(docs, "doc_id", "inner")
-    routed = vals.join(members, "model_key", "inner")
-    paired = routed.groupBy("model_a", "model_b", "doc_id", "category", "field").agg(
-        F.max(F.when(F.col("model_key") == F.col("model_a"), F.col("value"))).alias("value_a"),
-        F.max(F.when(F.col("model_key") == F.col("model_b"), F.col("value"))).alias("value_b"),
-    )
-    paired = paired.withColumn("diverge", _diverge(F.col("value_a"), F.col("value_b")))
-    return _rates(paired, ["model_a", "model_b", "category", "field"]).orderBy(
-        "model_a", "model_b", "category", "field"
-    )
+    models = as_array(model_keys.select("model_key").where(F.col("model_key").isNotNull()).distinct())
+    vals = fields.where(F.col("value").isNotNull()).join(routed_docs.select("doc_id"), "doc_id", "inner")
+    entries = F.collect_set(F.struct("model_key", "value")).alias("_given")
+    given = vals.groupBy("doc_id", "category", "field").agg(entries).withColumn("_models", models)
+
+    def value_of(model: F.Column) -> F.Column:
+        mine = F.filter("_given", lambda e: e["model_key"] == model)
+        return F.struct(model.alias("model"), F.array_max(F.transform(mine, lambda e: e["value"])).alias("value"))
+
+    given = given.select("category", "field", F.transform("_models", lambda m: value_of(m["model_key"])).alias("_all"))
+    pairs = F.flatten(F.transform("_all", lambda a: F.transform(
+        F.filter("_all", lambda b: (b["model"] > a["model"]) & (a["value"].isNotNull() | b["value"].isNotNull())),
+        lambda b: F.struct(
+            a["model"].alias("model_a"), b["model"].alias("model_b"), _diverge(a["value"], b["value"]).alias("diverge")
+        ),
+    )))
+    keys = ["model_a", "model_b", "category", "field"]
+    return _rates(given.select("category", "field", F.inline(pairs)), keys).orderBy(*keys)
 
 
 def agreement_kappa(comparisons: DataFrame) -> DataFrame:

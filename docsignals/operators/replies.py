@@ -23,10 +23,14 @@ from docsignals.config import (
 from docsignals.functions.replies import is_json_object, json_fields, repair_reply
 
 
-def parse_model_responses(model_responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_model_responses(model_responses: DataFrame, keep: tuple[str, ...] = (), replays: bool = False) -> DataFrame:
     """One row per distinct stored reply with ``status`` (ok, json_error, api_error)
-    and the repaired text ``clean`` (null for a failed call)."""
-    rows = model_responses.distinct()
+    and the repaired text ``clean`` (null for a failed call).
+
+    With ``replays`` identical rows stay, which saves a shuffle of all reply texts where
+    only the reply in force matters.
+    """
+    rows = model_responses if replays else model_responses.distinct()
     repaired = repair_reply(F.col("raw"))
     failed = F.col("error").isNotNull()
     parsed = rows.select(
@@ -48,6 +52,13 @@ def parse_model_responses(model_responses: DataFrame, keep: tuple[str, ...] = ()
     )
 
 
+def call_outcomes(model_responses: DataFrame) -> DataFrame:
+    """Status of each distinct stored reply; of its text only a digest is shuffled."""
+    whole = F.xxhash64(*model_responses.columns).alias("_digest")
+    parsed = parse_model_responses(model_responses.select("*", whole), keep=("_digest",), replays=True)
+    return parsed.drop("clean").distinct().drop("_digest")
+
+
 def current_replies(parsed: DataFrame) -> DataFrame:
     """The reply in force per (doc_id, model_key, prompt_key).
 

@@ -17,6 +17,7 @@ from docsignals.operators import exports as ex
 from docsignals.operators import usage as us
 from docsignals.operators.annotate import RESPONSE_SCHEMA, ScoreFn, annotate_documents, backfill_justifications
 from docsignals.operators.replies import (
+    call_outcomes,
     current_replies,
     extract_score_fields,
     parse_model_responses,
@@ -41,7 +42,7 @@ def routed_documents(t: Tables) -> DataFrame:
 
 def current_annotations(t: Tables) -> DataFrame:
     """Long annotations from the replies in force."""
-    return split_categories(current_replies(parse_model_responses(t.model_responses)))
+    return split_categories(current_replies(parse_model_responses(t.model_responses, replays=True)))
 
 
 def score_fields(t: Tables) -> DataFrame:
@@ -139,16 +140,14 @@ def extract_score_fields_job(spark: SparkSession, folder: str) -> DataFrame:
 def annotation_coverage(spark: SparkSession, folder: str, models=DEFAULT_MODELS) -> DataFrame:
     """Requests answered, failed, unsendable and unsent, and complete documents, per routed type and model."""
     t = Tables(spark, folder)
-    # Only the blank test of a text travels on; the text itself is never shuffled.
-    docs = distinct_documents(t.annotation_input.withColumn("no_text", is_blank(F.col("text"))), "no_text")
-    routes = route_prompts(with_routed_type(docs, t.doc_sources), t.prompt_routes, models)
-    replies = current_replies(parse_model_responses(t.model_responses))
+    routes = route_prompts(with_routed_type(documents_without_texts(t), t.doc_sources), t.prompt_routes, models)
+    replies = current_replies(parse_model_responses(t.model_responses, replays=True))
     return us.annotation_coverage(routes, replies)
 
 
 def annotation_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Call outcomes per model and prompt."""
-    return us.annotation_run_summary(parse_model_responses(Tables(spark, folder).model_responses))
+    return us.annotation_run_summary(call_outcomes(Tables(spark, folder).model_responses))
 
 
 # --- routing and requests ---------------------------------------------------------------
@@ -189,36 +188,67 @@ def all_replies(t: Tables, responses_path: str | None = None) -> DataFrame:
     return t.model_responses.unionByName(saved)
 
 
-def pending_requests(t: Tables, models=DEFAULT_MODELS, replies: DataFrame | None = None) -> DataFrame:
-    """Renderable requests without a successful reply, with their attempt counts."""
-    replies = t.model_responses if replies is None else replies
-    current = current_replies(parse_model_responses(replies)).select(
-        "doc_id", "model_key", "prompt_key", F.col("status").alias("_reply_status"), "attempts"
+REQUEST = ["doc_id", "model_key", "prompt_key"]
+REQUESTS_PER_SLICE = 10_000
+
+
+def documents_without_texts(t: Tables) -> DataFrame:
+    """One row per input document that tells whether its text is blank; texts are not shuffled."""
+    return distinct_documents(t.annotation_input.withColumn("no_text", is_blank(F.col("text"))), "no_text")
+
+
+def pending_keys(t: Tables, models=DEFAULT_MODELS, replies: DataFrame | None = None) -> DataFrame:
+    """Routed prompts of documents with text that have no successful reply, with their attempt counts."""
+    outcomes = call_outcomes(t.model_responses if replies is None else replies)
+    tried = outcomes.groupBy(*REQUEST).agg(
+        F.count(F.lit(1)).alias("attempts"), F.bool_or(F.col("status") == "ok").alias("_answered")
     )
-    todo = requests(t, models).where(F.col("status") == "ok")
-    todo = todo.join(current, ["doc_id", "model_key", "prompt_key"], "left")
-    todo = todo.where(F.coalesce(F.col("_reply_status") != "ok", F.lit(True))).drop("_reply_status")
-    return todo.withColumn("attempts", F.coalesce(F.col("attempts"), F.lit(0)).cast("bigint"))
+    docs = with_routed_type(documents_without_texts(t).where(~F.col("no_text")), t.doc_sources)
+    todo = route_prompts(docs, t.prompt_routes, models).join(tried, REQUEST, "left")
+    todo = todo.where(~F.coalesce("_answered", F.lit(False)))
+    return todo.select(*REQUEST, "routed_type", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"))
 
 
 def pending_annotations(spark: SparkSession, folder: str) -> DataFrame:
     """Requests still to send: routed prompts with no successfully parsed reply yet."""
-    return pending_requests(Tables(spark, folder)).select(
-        "doc_id", "model_key", "prompt_key", "routed_type", "attempts"
-    )
+    return pending_keys(Tables(spark, folder))
+
+
+def score_requests(
+    t: Tables, keys: DataFrame, score: ScoreFn, responses_path: str, requests_per_slice: int = REQUESTS_PER_SLICE, **options
+) -> DataFrame:
+    """Call the models for the requests in ``keys`` and return all replies under ``responses_path``.
+
+    The documents' texts are read once and laid out in slices of about
+    ``requests_per_slice`` requests. Each slice's replies are saved before the next one
+    starts, so a stopped run loses the calls of one slice at most.
+    """
+    spark, work = t.spark, new_work_dir(t.spark, "requests")
+    wanted = F.collect_set(F.struct("model_key", "prompt_key")).alias("wanted")
+    keys.groupBy("doc_id").agg(wanted).write.parquet(f"{work}/keys")
+    schema = "doc_id bigint, wanted array<struct<model_key: string, prompt_key: string>>"
+    asked = spark.read.schema(schema).parquet(f"{work}/keys")
+    count = asked.agg(F.sum(F.size("wanted"))).first()[0] or 0
+    slices = -(-count // requests_per_slice)
+    texts = t.annotation_input.select("doc_id", "text").join(asked, "doc_id").dropDuplicates(["doc_id"])
+    texts = texts.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(max(1, slices))).cast("int"))
+    texts.repartition("slice").write.partitionBy("slice").parquet(f"{work}/texts")
+    texts = spark.read.schema(f"{schema}, text string, slice int").parquet(f"{work}/texts")
+    for number in range(max(1, slices)):
+        part = with_text_digest(texts.where(F.col("slice") == number)).select("doc_id", "text", "text_sha", F.inline("wanted"))
+        annotate_documents(render_requests(part, t.prompt_routes, t.annotator_models), score, responses_path, **options)
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
 
 
 def annotate_pending(
-    spark: SparkSession, folder: str, score: ScoreFn, responses_path: str, **options
+    spark: SparkSession, folder: str, score: ScoreFn, responses_path: str, models=DEFAULT_MODELS, **options
 ) -> DataFrame:
     """Score every pending request with ``score`` and return all replies under ``responses_path``.
 
     Replies saved there by earlier runs count, so a run that stopped goes on where it was.
     """
     t = Tables(spark, folder)
-    pending = pending_requests(t, replies=all_replies(t, responses_path))
-    annotate_documents(pending, score, responses_path, **options)
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
+    return score_requests(t, pending_keys(t, models, all_replies(t, responses_path)), score, responses_path, **options)
 
 
 def backfill_justifications_job(
@@ -226,9 +256,8 @@ def backfill_justifications_job(
 ) -> DataFrame:
     """Each model's macro justification per document, and where a call is still needed."""
     t = Tables(spark, folder)
-    docs = distinct_documents(t.annotation_input, "text")
-    current = current_replies(parse_model_responses(all_replies(t, responses_path)))
-    return backfill_justifications(docs, current, list(models))
+    current = current_replies(parse_model_responses(all_replies(t, responses_path), replays=True))
+    return backfill_justifications(documents_without_texts(t), current, list(models))
 
 
 def request_missing_justifications(
@@ -239,12 +268,8 @@ def request_missing_justifications(
     Replies are appended to the response table, so token usage counts these calls.
     """
     t = Tables(spark, folder)
-    need = backfill_justifications_job(spark, folder, models, responses_path).where("needs_call").select("doc_id", "model_key")
-    todo = requests(t, models).where(F.col("prompt_key") == MACRO_PROMPT).join(
-        need, ["doc_id", "model_key"], "left_semi"
-    )
-    annotate_documents(todo, score, responses_path, **options)
-    return spark.read.schema(RESPONSE_SCHEMA).parquet(responses_path)
+    pending = pending_keys(t, models, all_replies(t, responses_path))
+    return score_requests(t, pending.where(F.col("prompt_key") == MACRO_PROMPT), score, responses_path, **options)
 
 
 # --- usage and cost ---------------------------------------------------------------------
@@ -295,7 +320,7 @@ def doc_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_annotations(spark: SparkSession, folder: str, ids=(1,)) -> DataFrame:
     """All models' replies and justifications for the chosen documents."""
     t = Tables(spark, folder)
-    return ex.lookup_annotations(current_replies(parse_model_responses(t.model_responses)), ids)
+    return ex.lookup_annotations(current_replies(parse_model_responses(t.model_responses, replays=True)), ids)
 
 
 def first_annotated(spark: SparkSession, folder: str, model: str = DEFAULT_MODELS[0]) -> DataFrame:
@@ -313,14 +338,14 @@ def wide_schema(models=DEFAULT_MODELS) -> str:
 
 def wide_annotations(t: Tables, models=DEFAULT_MODELS) -> DataFrame:
     docs = distinct_documents(t.annotation_input, "text")
-    current = current_replies(parse_model_responses(t.model_responses))
+    current = current_replies(parse_model_responses(t.model_responses, replays=True))
     return ex.widen_annotations(docs, current, list(models))
 
 
 def widen_annotations(spark: SparkSession, folder: str, models=DEFAULT_MODELS) -> DataFrame:
     """Wide export written as headed CSV and read back with its declared schema."""
     target = new_work_dir(spark, "wide-annotations")
-    write_csv_dataset(wide_annotations(Tables(spark, folder), models).orderBy("doc_id"), target)
+    write_csv_dataset(wide_annotations(Tables(spark, folder), models), target)
     return read_csv_dataset(spark, target, wide_schema(models))
 
 

@@ -9,9 +9,8 @@ the scan rather than deep inside a query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
 from pyspark.sql.types import BinaryType, StringType
 
 from docsignals.config import MAX_CONFIG_BYTES, MAX_CONFIG_ROWS
@@ -72,15 +71,29 @@ def value_bytes(df: DataFrame) -> F.Column:
     return sum(sizes[1:], sizes[0]) if sizes else F.lit(0)
 
 
+def _fits(df: DataFrame, max_rows: int, max_bytes: int) -> bool:
+    """Whether a table is of the given size at most; reads ``max_rows + 1`` rows."""
+    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(value_bytes(df)).alias("b")).first()
+    return size["n"] <= max_rows and (size["b"] or 0) <= max_bytes
+
+
 def small(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS, max_bytes: int = MAX_CONFIG_BYTES) -> DataFrame:
-    """Broadcast hint for a configuration table after checking its size.
+    """Broadcast hint for the configuration side of an equi-join after checking its size.
 
     The table is broadcast only when it holds at most ``max_rows`` rows whose values
     take at most ``max_bytes``; otherwise it is returned unhinted, so Spark plans a
     shuffle join instead. The check reads at most ``max_rows + 1`` rows, so it stays
     cheap whatever the table holds. Nested values (arrays, structs) count eight bytes.
     """
-    size = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(value_bytes(df)).alias("b")).first()
-    if size["n"] <= max_rows and (size["b"] or 0) <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if _fits(df, max_rows, max_bytes) else df
+
+
+def as_array(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS, max_bytes: int = MAX_CONFIG_BYTES) -> Column:
+    """All rows of a configuration table as one sorted array of structs, to add as a column.
+
+    Ranges of a configuration table are looked up in this array, which needs neither a
+    join nor a shuffle. A table beyond the limits is refused: it is no configuration.
+    """
+    if not _fits(df, max_rows, max_bytes):
+        raise ValueError(f"a configuration table has over {max_rows} rows or {max_bytes} bytes: {df.columns}")
+    return df.agg(F.array_sort(F.collect_list(F.struct(*df.columns)))).scalar()
