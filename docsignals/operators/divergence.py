@@ -94,11 +94,11 @@ def divergent_cases(comparisons: DataFrame) -> DataFrame:
     )
 
 
-_INT_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+$"
 _MOST = (1 << 63) - 1
 
 
-def _integer(column: str) -> F.Column:
+def integer(column: str) -> F.Column:
     """An integer text as a number; more than 36 digits count as the greatest such number."""
     number = F.col(column).try_cast("decimal(36,0)")
     return F.coalesce(number, F.when(F.col(column).startswith("-"), -F.lit(_MOST)).otherwise(F.lit(_MOST)))
@@ -106,8 +106,8 @@ def _integer(column: str) -> F.Column:
 
 def review_queue(comparisons: DataFrame, k: int = 20) -> DataFrame:
     """The k documents with the most divergent fields, then the largest summed score gap."""
-    both_int = F.col("value_a").rlike(_INT_TEXT) & F.col("value_b").rlike(_INT_TEXT)
-    gap = F.when(both_int, F.abs(_integer("value_a") - _integer("value_b")))
+    both_int = F.col("value_a").rlike(INTEGER_TEXT) & F.col("value_b").rlike(INTEGER_TEXT)
+    gap = F.when(both_int, F.abs(integer("value_a") - integer("value_b")))
     per_doc = comparisons.groupBy("doc_id", "doc_type", "doc_date").agg(
         F.count_if(F.col("diverge")).alias("n_diverge"),
         F.least(F.coalesce(F.sum(gap), F.lit(0)), F.lit(_MOST)).cast("bigint").alias("score_gap"),
@@ -218,9 +218,8 @@ def calibration_drift(fields: DataFrame) -> DataFrame:
     )
 
 
-def validate_annotations(fields_with_mention: DataFrame) -> DataFrame:
-    """Rubric violations: out-of-domain values, missing required values, and scores
-    given for a topic whose Mention is '0'."""
+def violations() -> F.Column:
+    """Rules of the rubric that a row of ``field``, ``value`` and the topic's ``mention`` breaks."""
     checks = []
     for field, (allowed, nullable) in FIELD_DOMAINS.items():
         is_field = F.col("field") == field
@@ -235,9 +234,14 @@ def validate_annotations(fields_with_mention: DataFrame) -> DataFrame:
         & F.col("category").isin("Inflation", "Labor", "Growth", "Financial_Stability")
     )
     checks.append(F.when(unmentioned, F.lit("scored_without_mention")))
-    rules = F.filter(F.array(*checks), lambda r: r.isNotNull())
+    return F.filter(F.array(*checks), lambda r: r.isNotNull())
+
+
+def validate_annotations(fields_with_mention: DataFrame) -> DataFrame:
+    """Rubric violations: out-of-domain values, missing required values, and scores
+    given for a topic whose Mention is '0'."""
     return fields_with_mention.select(
-        "doc_id", "model_key", "category", "field", "value", F.explode(rules).alias("rule")
+        "doc_id", "model_key", "category", "field", "value", F.explode(violations()).alias("rule")
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docsignals.config import DEFAULT_MODELS, MACRO_PROMPT
 from docsignals.functions.text import is_blank
 from docsignals.operators import catalog as ca
+from docsignals.operators import decisions as de
 from docsignals.operators import divergence as dv
 from docsignals.operators import exports as ex
 from docsignals.operators import usage as us
@@ -364,6 +365,21 @@ def validate_annotations(spark: SparkSession, folder: str) -> DataFrame:
     return dv.validate_annotations(fields)
 
 
+def meeting_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """The annotators' joint score on each factor per meeting date, to set against market data."""
+    t = Tables(spark, folder)
+    fields = extract_score_fields(current_annotations(t), with_mention=True)
+    return de.meeting_factors(fields, distinct_documents(t.annotation_input))
+
+
+def justification_agreement(
+    spark: SparkSession, folder: str, model_a: str = DEFAULT_MODELS[0], model_b: str = DEFAULT_MODELS[1]
+) -> DataFrame:
+    """Whether two annotators' justifications name the topic on which their scores differ most."""
+    justified = backfill_justifications_job(spark, folder, [model_a, model_b])
+    return de.justification_agreement(comparisons(spark, folder, model_a, model_b), justified, model_a, model_b)
+
+
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How often each model gives each value for each rubric field."""
     return dv.score_distribution(score_fields(Tables(spark, folder)))

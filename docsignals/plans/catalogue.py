@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docsignals.operators import catalog as ca
 from docsignals.operators import convert as cv
 from docsignals.operators import ledger as lg
+from docsignals.operators.changes import wording_changes
 from docsignals.operators.routing import distinct_documents
 from docsignals.sources.files import read_csv_dataset, write_csv_dataset, write_text_documents
 from docsignals.sources.storage import new_work_dir, write_snapshot
@@ -104,6 +105,15 @@ def latest_document_preview(spark: SparkSession, folder: str) -> DataFrame:
 # --- catalogue ----------------------------------------------------------------------------
 
 
+def statement_changes(spark: SparkSession, folder: str, doc_type: str = "statements") -> DataFrame:
+    """How each statement's wording changed from the same issuer's previous one."""
+    t = Tables(spark, folder)
+    files = cv.raw_file_rows(t.raw_files).where(F.col("doc_type") == doc_type)
+    path = new_work_dir(spark, "statements")  # converted once, read for the order and for the lines
+    cv.chosen_texts(cv.convert_files(files, t.pdf_pages)).select("doc_id", "text").write.parquet(path)
+    return wording_changes(spark.read.schema("doc_id string, text string").parquet(path))
+
+
 def catalogue(t: Tables, run_date: date | None = None) -> DataFrame:
     """Catalogue rows of every document with an ok file (conversion forced)."""
     ok = conversions(t, force=True).where(F.col("status") == "ok").select("doc_type", "doc_id")
