@@ -60,7 +60,7 @@ def scan_raw_documents(spark: SparkSession, root: str, doc_types: list[str] | No
 def scan_text_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every ``*.txt`` under ``{root}/{doc_type}/``: doc_type, doc_id, local_path, text."""
     df = spark.read.text(root, wholetext=True, pathGlobFilter="*.txt", recursiveFileLookup=True)
-    df = df.withColumn("path", F.input_file_name())
+    df = df.select("value", F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B"))).alias("path"))
     parent, stem, _ = _file_parts(F.col("path"))
     return df.select(
         parent.alias("doc_type"),
