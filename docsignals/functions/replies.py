@@ -46,7 +46,24 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(F.when(opens_object, whole), F.lit(False))
 
 
+# Numbers that JSON readers spell anew (1.00, 1e0, -0), beside string literals, which are passed over.
+_STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?\d+(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)|-0(?!\d))'
+_OPEN, _CLOSE = "\ue000", "\ue001"  # private characters around such a number
+
+
 def json_fields(text: Column) -> Column:
-    """A JSON object's top-level values as text: strings unquoted, numbers as written,
-    nested values as compact JSON. Null for anything that is not an object."""
-    return F.from_json(text, "map<string,string>")
+    """A JSON object's top-level values as text: strings unquoted, nested values as compact JSON.
+
+    Null for anything that is not an object. Read single values through ``as_written``,
+    which gives numbers the spelling that they have in ``text``.
+    """
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, f"$1{_OPEN}$2{_CLOSE}")
+    marked = F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit(""))  # after a string literal
+    marked = F.replace(F.replace(marked, F.lit(_OPEN), F.lit(f'"{_OPEN}')), F.lit(_CLOSE), F.lit(f'{_CLOSE}"'))
+    respelled = text.rlike(r"\d[.eE]|-0") & ~text.rlike(f"[{_OPEN}{_CLOSE}]")
+    return F.from_json(F.when(respelled, marked).otherwise(text), "map<string,string>")
+
+
+def as_written(value: Column) -> Column:
+    """A value of ``json_fields`` with its numbers as written."""
+    return F.regexp_replace(value, f'"?{_OPEN}([^{_CLOSE}]*){_CLOSE}"?', "$1")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +93,39 @@ def meeting_factors(fields: DataFrame, documents: DataFrame) -> DataFrame:
     return dated.groupBy("doc_date").agg(F.count(F.lit(1)).alias("n_docs"), *(F.avg(n).alias(n) for n in FACTORS)).orderBy("doc_date")
 
 
+def regress_returns(factors: DataFrame, returns: DataFrame) -> DataFrame:
+    """Ordinary least squares of market returns on an intercept and all factors of a meeting.
+
+    ``factors`` has one row per doc_date, ``returns`` one ``return`` per doc_date; dates without
+    a return are left out, and a missing factor counts as 0, no signal. Spark adds up the
+    products of all pairs of terms, and only these sums are solved here. Too few dates or
+    linearly dependent terms give null estimates; a fit exact up to rounding has no t-value.
+    """
+    terms = ["intercept", *FACTORS]
+    values = [F.lit(1.0), *(F.coalesce(F.col(name), F.lit(0.0)) for name in FACTORS), F.col("return").cast("double")]
+    size = len(values)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    rows = factors.join(returns.where("return is not null").select("doc_date", "return"), "doc_date")
+    sums = rows.agg(*(F.coalesce(F.sum(values[i] * values[j]), F.lit(0.0)) for i, j in pairs)).first()
+    products = np.zeros((size, size))
+    for (i, j), value in zip(pairs, sums):
+        products[i, j] = products[j, i] = value
+    gram, n = products[:-1, :-1], int(products[0, 0])
+    scale = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))
+    spread = gram / np.outer(scale, scale)
+    estimates = [(None, None, None)] * len(terms)
+    if n > len(terms) and np.linalg.eigvalsh(spread)[0] > 1e-10:
+        inverse = np.linalg.inv(spread) / np.outer(scale, scale)
+        slopes = inverse @ products[:-1, -1]
+        weights = np.r_[-slopes, 1.0]
+        left = float(weights @ products @ weights)
+        left = left if left > 1e-13 * products[-1, -1] else 0.0
+        errors = np.sqrt(left / (n - len(terms)) * inverse.diagonal())
+        estimates = [(float(b), float(e), float(b / e) if e > 0 else None) for b, e in zip(slopes, errors)]
+    schema = "term string, n bigint, coefficient double, std_error double, t_value double"
+    return factors.sparkSession.createDataFrame([(t, n, *e) for t, e in zip(terms, estimates)], schema)
+
+
 def _cites(text: str, words: tuple[str, ...]) -> F.Column:
     return F.col(text).rlike(rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(words)})(?![\p{{L}}\p{{N}}])")
 

@@ -20,7 +20,7 @@ from docsignals.config import (
     RUBRIC,
     TOPIC_CATEGORIES,
 )
-from docsignals.functions.replies import is_json_object, json_fields, repair_reply
+from docsignals.functions.replies import as_written, is_json_object, json_fields, repair_reply
 
 
 def parse_model_responses(model_responses: DataFrame, keep: tuple[str, ...] = (), replays: bool = False) -> DataFrame:
@@ -98,11 +98,11 @@ def category_payloads(clean: F.Column, prompt_key: F.Column) -> F.Column:
     whole = F.try_parse_json(clean)
 
     def as_json(topic: F.Column, text: F.Column) -> F.Column:
-        """Objects as written; other values, which lose their quotes in ``text``, as JSON again."""
+        """Values as written; strings and nulls, which lose their form in ``text``, as JSON again."""
         value = F.lit(None).cast("variant")
         for c in TOPIC_CATEGORIES:
             value = F.when(topic == c, F.try_variant_get(whole, f"$.{c}", "variant")).otherwise(value)
-        return F.when(F.schema_of_variant(value).startswith("OBJECT"), text).otherwise(F.to_json(value))
+        return F.when(F.schema_of_variant(value).isin("STRING", "VOID"), F.to_json(value)).otherwise(as_written(text))
 
     macro = F.transform_values(F.map_filter(fields, lambda k, v: F.array_contains(topics, k)), as_json)
     nonempty = F.size(fields) > 0
@@ -143,12 +143,12 @@ def extract_score_fields(annotations: DataFrame, with_mention: bool = False) ->
     fields = F.try_element_at(rubric_fields(), F.col("category"))
     base = annotations.withColumn("_m", json_fields(F.col("payload")))
     carry = [c for c in annotations.columns if c != "payload"]
-    extra = [F.try_element_at("_m", F.lit("Mention")).alias("mention")] if with_mention else []
+    extra = [as_written(F.try_element_at("_m", F.lit("Mention"))).alias("mention")] if with_mention else []
     return base.select(*carry, F.explode(fields).alias("field"), "_m", *extra).select(
-        *carry, "field", F.try_element_at("_m", F.col("field")).alias("value"), *(["mention"] if with_mention else [])
+        *carry, "field", as_written(F.try_element_at("_m", F.col("field"))).alias("value"), *(["mention"] if with_mention else [])
     )
 
 
 def justification(clean: F.Column) -> F.Column:
     """Top-level Short_Justification of a reply object, as text."""
-    return F.try_element_at(json_fields(clean), F.lit(JUSTIFICATION_KEY))
+    return as_written(F.try_element_at(json_fields(clean), F.lit(JUSTIFICATION_KEY)))

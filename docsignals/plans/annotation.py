@@ -198,14 +198,19 @@ def documents_without_texts(t: Tables) -> DataFrame:
     return distinct_documents(t.annotation_input.withColumn("no_text", is_blank(F.col("text"))), "no_text")
 
 
+def sendable_keys(t: Tables, models=DEFAULT_MODELS) -> DataFrame:
+    """Routed prompts of all documents with text."""
+    docs = with_routed_type(documents_without_texts(t).where(~F.col("no_text")), t.doc_sources)
+    return route_prompts(docs, t.prompt_routes, models)
+
+
 def pending_keys(t: Tables, models=DEFAULT_MODELS, replies: DataFrame | None = None) -> DataFrame:
     """Routed prompts of documents with text that have no successful reply, with their attempt counts."""
     outcomes = call_outcomes(t.model_responses if replies is None else replies)
     tried = outcomes.groupBy(*REQUEST).agg(
         F.count(F.lit(1)).alias("attempts"), F.bool_or(F.col("status") == "ok").alias("_answered")
     )
-    docs = with_routed_type(documents_without_texts(t).where(~F.col("no_text")), t.doc_sources)
-    todo = route_prompts(docs, t.prompt_routes, models).join(tried, REQUEST, "left")
+    todo = sendable_keys(t, models).join(tried, REQUEST, "left")
     todo = todo.where(~F.coalesce("_answered", F.lit(False)))
     return todo.select(*REQUEST, "routed_type", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"))
 
@@ -372,6 +377,14 @@ def meeting_factors(spark: SparkSession, folder: str) -> DataFrame:
     return de.meeting_factors(fields, distinct_documents(t.annotation_input))
 
 
+def factor_return_regression(spark: SparkSession, folder: str, returns: DataFrame) -> DataFrame:
+    """Which kind of communication moves prices: market returns explained by all meeting factors.
+
+    ``returns`` has one ``return`` per ``doc_date``.
+    """
+    return de.regress_returns(meeting_factors(spark, folder), returns)
+
+
 def justification_agreement(
     spark: SparkSession, folder: str, model_a: str = DEFAULT_MODELS[0], model_b: str = DEFAULT_MODELS[1]
 ) -> DataFrame:

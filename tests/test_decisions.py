@@ -1,7 +1,9 @@
 """Final scores, annotator quality, meeting factors and cited topics, on values made up for the test."""
 
-from datetime import date
+from datetime import date, timedelta
 
+import numpy as np
+import pytest
 from tables import reply, topic, write_tables
 
 from docsignals.operators import decisions
@@ -52,6 +54,29 @@ def test_factors_weigh_documents_equally(spark, tmp_path):
     assert (rows[0].inflation_condition, rows[0].inflation_outlook, rows[0].growth_condition, rows[0].stance) == (0.0, 0.0, 1.0, None)
 
 
+def test_returns_on_factors(spark):
+    random = np.random.default_rng(8)
+    scores = random.integers(-2, 3, size=(40, len(decisions.FACTORS))).astype(float)
+    moves = 0.2 + scores @ np.linspace(-0.3, 0.4, scores.shape[1]) + random.normal(size=40) / 10
+    days = [date(2020, 1, 1) + timedelta(i) for i in range(41)]
+    schema = "doc_date date, " + ", ".join(f"{name} double" for name in decisions.FACTORS)
+    # a missing factor is no signal; the last date has no return
+    rows = [(day, *(None if s == 0 else float(s) for s in row)) for day, row in zip(days, [*scores, scores[0]])]
+    factors = spark.createDataFrame(rows, schema)
+    returns = spark.createDataFrame([*zip(days, moves.tolist()), (days[40], None)], "doc_date date, return double")
+    terms = np.c_[np.ones(40), scores]
+    slopes, left, *_ = np.linalg.lstsq(terms, moves, rcond=None)
+    errors = np.sqrt(left[0] / (40 - 12) * np.linalg.inv(terms.T @ terms).diagonal())
+    found = decisions.regress_returns(factors, returns).collect()
+    assert [r.term for r in found] == ["intercept", *decisions.FACTORS] and {r.n for r in found} == {40}
+    for column, expected in (("coefficient", slopes), ("std_error", errors), ("t_value", slopes / errors)):
+        assert [r[column] for r in found] == pytest.approx(expected.tolist())
+    dependent = factors.withColumn("stance", factors.guidance * 2)
+    for few in (factors.limit(12), dependent, factors.limit(0)):
+        found = decisions.regress_returns(few, returns).collect()
+        assert len(found) == 12 and {tuple(r[2:]) for r in found} == {(None, None, None)}
+
+
 def test_cited_topics(spark, tmp_path):
     # document 1 differs most on inflation, which both cite; document 2 on inflation's outlook (7 against 0), which nobody cites
     assert tuple(plans.justification_agreement(spark, _annotated(spark, str(tmp_path))).first()) == (2, 1, 1, 1, 0.5)

@@ -97,3 +97,18 @@ def test_split_and_fields(spark):
     assert got[("Policy_Layer", "Hawkish_Dovish_Stance")] == "true"
     assert got[("Policy_Layer", "Forward_Guidance")] is None
     assert len(got) == 4 + 4 + 4 + 2
+
+
+def test_values_keep_their_spelling(spark):
+    macro = r'{"Inflation": {"Mention": 1.00, "Importance": "1.0, \"2.50\"", "Current_Condition": 1e0, "Outlook": -0}, "Labor": 2.50, ' \
+        r'"Growth": "{\"Mention\": 1.0}", "Financial_Stability": null}'
+    rows = [(1, "a", "macro_sentiment", "ok", macro), (1, "a", "policy_disagreement", "ok", '{"Policy_Disagreement": 1.00}')]
+    split = split_categories(spark.createDataFrame(rows, "doc_id bigint, model_key string, prompt_key string, status string, clean string"))
+    payloads = {r.category: r.payload for r in split.collect()}
+    assert payloads["Inflation"] == r'{"Mention":1.00,"Importance":"1.0, \"2.50\"","Current_Condition":1e0,"Outlook":-0}'
+    assert (payloads["Labor"], payloads["Growth"], payloads["Financial_Stability"]) == ("2.50", r'"{\"Mention\": 1.0}"', "null")
+    got = {(r.category, r.field): r.value for r in extract_score_fields(split).collect() if r.value is not None}
+    assert got == {
+        ("Inflation", "Mention"): "1.00", ("Inflation", "Importance"): '1.0, "2.50"', ("Inflation", "Current_Condition"): "1e0",
+        ("Inflation", "Outlook"): "-0", ("Policy_Disagreement", "Policy_Disagreement"): "1.00",
+    }
