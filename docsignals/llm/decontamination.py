@@ -1,9 +1,10 @@
-"""Find benchmark questions in documents, also with other numbers and names.
+"""Find benchmark questions in documents, word for word and with other numbers and names.
 
-Numbers, names (words with a capital) and units become typed placeholders, so that a
-question and its re-parameterised copy share their template. Windows of template words
-are joined by hash. A match holds when the slots agree: each value of the question must
-stand for one value throughout the document's copy.
+Windows of lower-cased words find plain copies, however short the question or many its
+names. For changed copies, numbers, names (words with a capital) and units become typed
+placeholders, so that a question and its re-parameterised copy share their template. Both
+kinds of windows are joined by hash. A match holds when the slots agree: each value of the
+question must stand for one value throughout the document's copy.
 """
 
 from __future__ import annotations
@@ -12,14 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docsignals.llm.words import split_words, text_blocks, window_hashes
 
 WINDOW_WORDS = 13
-LEAST_WORDS = 5  # shorter questions are not looked for
-LITERAL = 0.5  # least share of words in a window that are no placeholder
+LEAST_WORDS = 5  # shorter questions are looked for word for word only
+LITERAL = 0.5  # least share of words in a template window that are no placeholder
 ITEM_BYTES = 16 << 20  # benchmark text that one pass over the documents looks for
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles g kg mg gram grams kilogram kilograms pound pounds ounce ounces "
@@ -31,10 +33,19 @@ _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 12, 13))
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[0x30:0x3A] = True
 
+
+def _lowered(texts: pa.Array) -> pa.Array:
+    try:
+        return pc.utf8_lower(texts)
+    except pa.ArrowInvalid:  # a text holds bytes that are no UTF-8
+        raw = texts.cast(pa.large_binary()).to_pylist()
+        return pc.utf8_lower(pa.array([None if t is None else t.decode("utf-8", "replace") for t in raw], pa.string()))
+
+
 def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template and plain hash of each word, without the signs around it, and the texts' offsets."""
+    """Template and lower-cased hash of each word, without the signs around it, and the texts' offsets."""
     words = split_words(texts).trimmed()
-    plain = words.lowered().hashes()
+    plain = split_words(_lowered(texts)).trimmed().hashes()
     first = words.data[words.starts]
     following = words.data[np.minimum(words.starts + 1, words.ends - 1)]
     capital = ((first >= 0x41) & (first <= 0x5A)) | ((first == 0xC3) & (following >= 0x80) & (following <= 0x9E))
@@ -57,34 +68,56 @@ def _windows(kinds: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
     return places[kept], hashes[kept]
 
 
+def _by_width(kinds: np.ndarray, offsets: np.ndarray, width: int, least: int) -> list[tuple]:
+    """Windows of the items with ``least`` words or more, in the order of their hashes; shorter items than ``width`` are one window."""
+    sizes = np.diff(offsets)
+    out = []
+    for size in sorted(set(np.minimum(sizes[sizes >= least], width).tolist())):
+        places, hashes = _windows(kinds, offsets, size)
+        item = np.searchsorted(offsets, places, side="right") - 1
+        own = np.minimum(sizes[item], width) == size
+        order = np.argsort(hashes[own], kind="stable")
+        out.append((size, hashes[own][order], places[own][order], item[own][order]))
+    return out
+
+
+def _shared(by_width: list[tuple], kinds: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Width and rows of text, item, place in the texts and place in the items of the windows that both hold."""
+    for width, hashes, places, items in by_width:
+        if not len(hashes):
+            continue
+        at, seen = _windows(kinds, offsets, width)
+        first = np.searchsorted(hashes, seen)
+        hit = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == seen)
+        first, at = first[hit], at[hit]
+        counts = np.searchsorted(hashes, seen[hit], side="right") - first
+        same = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        text = np.searchsorted(offsets, at, side="right") - 1
+        yield width, np.stack([np.repeat(text, counts), items[same], np.repeat(at, counts), places[same]], axis=1)
+
+
 class Templates:
-    """Template windows of some benchmark items, for lookup."""
+    """Windows of some benchmark items, for lookup."""
 
     def __init__(self, ids: list, texts: pa.Array, width: int) -> None:
         self.ids = ids
+        self.width = width
         self.kinds, self.plain, self.offsets = template(texts)
-        sizes = np.diff(self.offsets)
-        self.by_width = []
-        for size in sorted(set(np.minimum(sizes[sizes >= LEAST_WORDS], width).tolist())):
-            places, hashes = _windows(self.kinds, self.offsets, size)
-            item = np.searchsorted(self.offsets, places, side="right") - 1
-            own = np.minimum(sizes[item], width) == size
-            order = np.argsort(hashes[own], kind="stable")
-            self.by_width.append((size, hashes[own][order], places[own][order], item[own][order]))
+        self.templates = _by_width(self.kinds, self.offsets, width, LEAST_WORDS)
+        self.copies = _by_width(self.plain, self.offsets, width, 1)
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, bool, bool]]:
         """Text, item, matched words of the item, and whether the slots agree and are the same."""
         kinds, plain, offsets = template(texts)
         found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for width, hashes, places, items in self.by_width:
-            at, seen = _windows(kinds, offsets, width)
-            first = np.searchsorted(hashes, seen)
-            hit = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == seen) if len(hashes) else first[:0]
-            last = np.searchsorted(hashes, seen[hit], side="right")
-            text = np.searchsorted(offsets, at[hit], side="right") - 1
-            for h, end, t in zip(hit.tolist(), last.tolist(), text.tolist()):
-                for x in range(int(first[h]), end):
-                    found.setdefault((t, int(items[x])), []).append((int(at[h]), int(places[x]), width))
+        for width, rows in _shared(self.templates, kinds, offsets):
+            for text, item, mine, theirs in rows.tolist():
+                found.setdefault((text, item), []).append((mine, theirs, width))
+        for width, rows in _shared(self.copies, plain, offsets):
+            if width < self.width:  # the whole item: one copy tells as much as many
+                rows = rows[np.unique(rows[:, :2], axis=0, return_index=True)[1]]
+            for text, item, mine, theirs in rows.tolist():
+                found.setdefault((text, item), []).append((mine, theirs, width))
         out = []
         for (text, item), windows in sorted(found.items()):
             # windows of one copy of the question lie at one distance from it
@@ -106,8 +139,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = WIN
     """Documents that hold a passage of a benchmark item, one row for each pair.
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``. A match is a
-    window of ``width`` template words, or the whole item where it is shorter (items under
-    five words, null and empty ones are not looked for). Returns ``doc_id``, ``item_id``,
+    window of ``width`` words, or the whole item where it is shorter: the same words in any
+    case, or the same template (not for items under five words). Null and empty items are
+    not looked for. Returns ``doc_id``, ``item_id``,
     ``matched_words``, ``item_words``, ``verbatim`` (all slots hold the item's own values)
     and ``consistent``; only consistent matches are contamination. A benchmark too large for
     one pass is looked for in several, each with ``ITEM_BYTES`` of its text.

@@ -116,6 +116,21 @@ def test_leaks_are_found_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id, r.verbatim, r.consistent) for r in found} == {(1, 9, True, True), (2, 9, False, True), (3, 9, False, False)}
 
 
+def test_leaks_are_found_word_for_word_whatever_their_case_length_and_names(spark):
+    items = [
+        (1, "Who wrote Pride and Prejudice"),
+        (2, "Name two rivers"),
+        (3, "When Émile met Anna in the old town of Basel they spoke of Paul and of the long way that lay ahead"),
+        (4, "From 12 to 15 km"),
+    ]
+    texts = [f"so {text} then" for _, text in items]
+    rows = [(10 * i + n, t) for n, text in enumerate(texts, 1) for i, t in enumerate((text, text.lower(), text.upper()))]
+    docs = spark.createDataFrame([*rows, (90, "who wrote pride"), (91, None)], "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(10 * i + n, n) for n in (1, 2, 3, 4) for i in range(3)}
+    assert all(r.consistent and r.verbatim and r.matched_words == r.item_words for r in found) and len(found) == 12
+
+
 def test_license_notices(spark):
     rows = [
         (1, "x y. LICENSED under the Apache License, version 2.0. z"), (2, "Licensed under CC BY-NC 4.0."), (3, "the license of a fisherman"),
