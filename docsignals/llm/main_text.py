@@ -1,10 +1,10 @@
 """Main text of web pages by the distribution of text over their lines.
 
 Markup is stripped first: what page furniture holds (menus, footers, forms, adverts,
-comments and the like) leaves empty lines. The text lengths of neighbouring lines are then
-summed over a sliding window. Where the sum surges, the main text begins; where it dives to
-nothing, it ends. A page that marks its article has no other text to tell apart, so there
-any text is a surge; elsewhere it takes ``SURGE`` characters that are not link text.
+comments and the like) leaves an empty line. The text lengths of neighbouring lines are then
+summed over a sliding window. Where the sum first surges, the main text begins; where it
+last dives to nothing, it ends, and all blocks between belong to it. Link text does not
+count towards a surge, while any text that the page marks as an article is enough for one.
 """
 
 from __future__ import annotations
@@ -50,6 +50,12 @@ class Line:
     links: int  # characters of link text
     article: bool
 
+    def surge(self) -> int:
+        """What the line adds to the sum that starts and ends the main text."""
+        if self.article:
+            return len(self.text) * SURGE
+        return len(self.text) if 2 * self.links < len(self.text) else 0
+
 
 def _is_furniture(tag: str, attributes: str) -> bool:
     if tag in _WHOLE:
@@ -69,16 +75,19 @@ def _is_furniture(tag: str, attributes: str) -> bool:
 
 
 def page_lines(page: str) -> list[Line]:
-    """Text of each block of a page in order; blocks of furniture are empty."""
+    """Text of each block of a page in order, with an empty line where furniture was."""
     lines: list[Line] = []
     parts: list[str] = []
     links = article = link = 0
     skipped, depth = "", 0  # furniture element being skipped and how often its tag is open
 
-    def end_line() -> None:
+    def end_line(gap: bool = False) -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
-        lines.append(Line(text, links, article > 0))
+        if text:
+            lines.append(Line(text, links, article > 0))
+        if gap and lines and lines[-1].text:
+            lines.append(Line("", 0, False))
         parts.clear()
         links = 0
 
@@ -102,15 +111,17 @@ def page_lines(page: str) -> list[Line]:
             end_line()
         elif tag == "br":
             parts.append(" ")
+        furniture = False if closes or alone else _is_furniture(tag, match[4])
+        if furniture:
+            end_line(gap=True)
+            skipped, depth = tag, 1
+            continue
         if closes:
             article -= tag == "article" and article > 0
             link = 0 if tag == "a" else link
         elif not alone:
-            if _is_furniture(tag, match[4]):
-                end_line()
-                skipped, depth = tag, 1
-            article += tag == "article" and not skipped
-            link = 1 if tag == "a" and not skipped else link
+            article += tag == "article"
+            link = 1 if tag == "a" else link
     if not skipped:
         parts.append(page[at:])
     end_line()
@@ -120,20 +131,16 @@ def page_lines(page: str) -> list[Line]:
 def main_text(page: str | None) -> str:
     """The page's main text, its blocks set apart by empty lines."""
     lines = page_lines(page or "")
-    marked = any(line.article and line.text for line in lines)
-    if marked:
-        lengths = [len(line.text) if line.article else 0 for line in lines]
-        surge = 1
-    else:
-        lengths = [len(line.text) if 2 * line.links < len(line.text) else 0 for line in lines]
-        surge = min(SURGE, max(lengths, default=0) or 1)
-    sums = [sum(lengths[i : i + WINDOW_LINES]) for i in range(len(lengths))]
-    kept, inside = [], False
-    for line, length, total in zip(lines, lengths, sums):
+    marked = any(line.article for line in lines)
+    lengths = [line.surge() if line.article or not marked else 0 for line in lines]
+    surge = min(SURGE, max(lengths, default=0) or 1)
+    begin, end, inside = len(lines), 0, False
+    for i, length in enumerate(lengths):
+        total = sum(lengths[i : i + WINDOW_LINES])
         inside = total > 0 if inside else total >= surge and length > 0
         if inside and length:
-            kept.append(line.text)
-    return "\n\n".join(kept)
+            begin, end = min(begin, i), i + 1
+    return "\n\n".join(line.text for line in lines[begin:end] if line.text)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:

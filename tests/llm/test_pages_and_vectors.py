@@ -1,6 +1,7 @@
 """Page text and vector search. All pages and vectors are made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from docsignals.llm.main_text import extract_main_text, main_text
@@ -19,6 +20,21 @@ def test_plain_page_keeps_text_between_surge_and_dive():
     assert main_text(page) == ("word " * 30).strip() + "\n\nShort end."
 
 
+LONG = ("word " * 30).strip()
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<div><p>{LONG}</p></div><div><p>Short end.</p></div>", f"{LONG}\n\nShort end."),
+        (f"<h1>Title</h1><div><p>{LONG}", f"Title\n\n{LONG}"),
+        (f"<div><p>{LONG}</p><p><a href=x>A link</a></p></div><div class=ad>a</div><div class=ad>b</div><div class=ad>c</div><p>End.", f"{LONG}\n\nA link\n\nEnd."),
+    ],
+)
+def test_short_and_linked_blocks_of_the_main_text_stay(page, text):
+    assert main_text(page) == text
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "plain", "x"), (4, "<nav>a", "x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, n_chars string")).collect()
