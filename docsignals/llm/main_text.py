@@ -5,6 +5,9 @@ comments and the like) leaves an empty line. The text lengths of neighbouring li
 summed over a sliding window. Where the sum first surges, the main text begins; where it
 last dives to nothing, it ends, and all blocks between belong to it. Link text does not
 count towards a surge, while any text that the page marks as an article is enough for one.
+
+Names in the markup are only hints: an element named like furniture, or a form, that holds
+the bulk of the page's text is a wrapper around the main text and stays.
 """
 
 from __future__ import annotations
@@ -22,6 +25,7 @@ from docsignals.llm.words import text_blocks
 
 WINDOW_LINES = 3
 SURGE = 80
+ARTICLE = 4  # weight of text in an article when wrappers are compared
 _RAW = "script|style|noscript|template|svg|math|title|textarea|select|iframe|object|canvas"
 # comments and declarations, elements that hold no markup of the page, tags with quoted attributes
 _MARKUP = re.compile(
@@ -34,7 +38,7 @@ _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
     "head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_FURNITURE = frozenset("nav header footer aside form button dialog menu".split())
+_FURNITURE = frozenset("nav header footer aside button dialog menu".split())
 _FURNITURE_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie "
     "cookies consent dialog disqus footer form header login masthead menu modal nav navbar navigation newsletter notice pagination popup "
@@ -49,6 +53,7 @@ class Line:
     text: str
     links: int  # characters of link text
     article: bool
+    wrapper: int = 0  # innermost element around it that may be furniture
 
     def surge(self) -> int:
         """What the line adds to the sum that starts and ends the main text."""
@@ -57,11 +62,13 @@ class Line:
         return len(self.text) if 2 * self.links < len(self.text) else 0
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _is_furniture(tag: str, attributes: str) -> bool | None:
+    """Whether an element is page furniture; None where only its name or a form says so."""
     if tag in _WHOLE:
         return False
     if tag in _FURNITURE:
         return True
+    named = tag == "form"
     for name, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
         name, value = name.lower(), "".join(values).lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
@@ -70,8 +77,27 @@ def _is_furniture(tag: str, attributes: str) -> bool:
             if re.search(r"display\s*:\s*none", value):
                 return True
         elif not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            named = True
+    return None if named else False
+
+
+def _without_furniture(lines: list[Line], parents: list[int]) -> list[Line]:
+    """Empty the lines of wrappers that hold less than half of the page's text; one empty line stays for several."""
+    held = [0] * len(parents)
+    for line in lines:
+        held[line.wrapper] += len(line.text) * (ARTICLE if line.article else 1)
+    for wrapper in range(len(parents) - 1, 0, -1):
+        held[parents[wrapper]] += held[wrapper]
+    gone = [False] * len(parents)
+    for wrapper in range(1, len(parents)):
+        gone[wrapper] = gone[parents[wrapper]] or 2 * held[wrapper] < held[0]
+    out: list[Line] = []
+    for line in lines:
+        if line.text and not gone[line.wrapper]:
+            out.append(line)
+        elif out and out[-1].text:
+            out.append(Line("", 0, False))
+    return out
 
 
 def page_lines(page: str) -> list[Line]:
@@ -80,14 +106,17 @@ def page_lines(page: str) -> list[Line]:
     parts: list[str] = []
     links = article = link = 0
     skipped, depth = "", 0  # furniture element being skipped and how often its tag is open
+    parents = [0]  # wrapper around each wrapper; the first is the page
+    wrappers: list[list] = []  # open ones: tag, how often it is open, number
 
     def end_line(gap: bool = False) -> None:
         nonlocal links
         text = " ".join(html.unescape("".join(parts)).split())
+        wrapper = wrappers[-1][2] if wrappers else 0
         if text:
-            lines.append(Line(text, links, article > 0))
-        if gap and lines and lines[-1].text:
-            lines.append(Line("", 0, False))
+            lines.append(Line(text, links, article > 0, wrapper))
+        if gap:
+            lines.append(Line("", 0, False, wrapper))
         parts.clear()
         links = 0
 
@@ -116,6 +145,17 @@ def page_lines(page: str) -> list[Line]:
             end_line(gap=True)
             skipped, depth = tag, 1
             continue
+        if furniture is None:
+            end_line()
+            parents.append(wrappers[-1][2] if wrappers else 0)
+            wrappers.append([tag, 1, len(parents) - 1])
+        elif not alone:
+            around = next((i for i in range(len(wrappers) - 1, -1, -1) if wrappers[i][0] == tag), None)
+            if around is not None:
+                wrappers[around][1] += -1 if closes else 1
+                if not wrappers[around][1]:
+                    end_line()
+                    del wrappers[around:]
         if closes:
             article -= tag == "article" and article > 0
             link = 0 if tag == "a" else link
@@ -125,14 +165,13 @@ def page_lines(page: str) -> list[Line]:
     if not skipped:
         parts.append(page[at:])
     end_line()
-    return lines
+    return _without_furniture(lines, parents)
 
 
 def main_text(page: str | None) -> str:
     """The page's main text, its blocks set apart by empty lines."""
     lines = page_lines(page or "")
-    marked = any(line.article for line in lines)
-    lengths = [line.surge() if line.article or not marked else 0 for line in lines]
+    lengths = [line.surge() for line in lines]
     surge = min(SURGE, max(lengths, default=0) or 1)
     begin, end, inside = len(lines), 0, False
     for i, length in enumerate(lengths):

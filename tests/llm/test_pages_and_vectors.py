@@ -35,6 +35,18 @@ def test_short_and_linked_blocks_of_the_main_text_stay(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content with-sidebar"', 'div id="no-comments"', "form action=x"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_named_like_furniture_keep_the_main_text(wrapper, tag):
+    page = f"<{wrapper}><{tag}><p>{LONG}</p><p>End.</p></{tag}><div class=sidebar><div>x</div>y</div></{wrapper.split()[0]}><div class=ad>z</div>"
+    assert main_text(page) == f"{LONG}\n\nEnd."
+
+
+def test_main_text_beside_a_teaser_article():
+    text = main_text(f"<div><p>{LONG}</p><p>More.</p></div><article><p>Teaser</p></article>")
+    assert text.startswith(f"{LONG}\n\nMore.")
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "x"), (2, "", "x"), (3, "plain", "x"), (4, "<nav>a", "x")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, html string, n_chars string")).collect()
