@@ -24,9 +24,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    groups = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    """Keep the first document of each group of near duplicates.
+
+    Documents without an id all stay. Different texts that share an id are documents of their
+    own, numbered after all others; of rows with the same id and text one stays.
+    """
+    named = docs.where("doc_id is not null").withColumn("number", F.col("doc_id").cast("long"))
+    shared = named.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(True).alias("shared"))
+    repeated = not shared.isEmpty()
+    if repeated:
+        own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+        named = named.join(shared, "doc_id", "left").withColumn("number", F.when(F.col("shared"), own).otherwise(F.col("number")))
+    later = near_duplicates(named, "number").where("component_id <> doc_id").select(F.col("doc_id").alias("number")).distinct()
+    left = named.join(later, "number", "left_anti")
+    left = left.dropDuplicates(["number"]) if repeated else left
+    return left.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +49,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that give benchmark questions away."""
-    leaks = find_benchmark_items(docs, queries.table(spark, sf_dir, "benchmark")).where("consistent")
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    own = F.sha2("text", 256)  # tells texts apart that share an id or have none
+    texts = docs.select(own.alias("doc_id"), "text")
+    leaks = find_benchmark_items(texts, queries.table(spark, sf_dir, "benchmark")).where("consistent")
+    return docs.join(leaks.select(F.col("doc_id").alias("leak")).distinct(), own == F.col("leak"), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the mix, with the words that it takes from each."""
-    taken = mix_sources(docs, queries.rating_weights(spark, sf_dir)).where("taken > 0")
-    return docs.join(taken.select("doc_id", "size", "taken"), "doc_id")
+    carried = [c for c in docs.columns if c not in ("doc_id", "source")]
+    taken = mix_sources(docs, queries.rating_weights(spark, sf_dir), carried=carried).where("taken > 0")
+    return taken.select(*docs.columns, "size", "taken")
 
 
 STAGES = [

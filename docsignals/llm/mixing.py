@@ -11,6 +11,8 @@ into ``BINS`` ranges whose sums place each range, and only within a range rows a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,21 +49,22 @@ def source_targets(totals: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
     return rows.select("source", "source_size", target.alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0, carried: Sequence[str] = ()) -> DataFrame:
     """Words that the mix takes from each document.
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``; ``weights`` gives documents a quality
     ``weight`` by ``doc_id`` (1 where there is none or it is not positive, the greatest of
-    several). Other columns are ignored. Returns ``doc_id``, ``size`` (words),
-    ``source``, ``source_size``, ``target`` and ``taken``, at most three times the size. A null
-    text has no words and gives none. Equal ids get equal keys and are told apart by size,
-    so that reruns agree.
+    several). Returns one row for each document: ``doc_id``, ``size`` (words), ``source``,
+    ``source_size``, ``target``, ``taken``, at most three times the size, and the columns named
+    in ``carried``. A null text has no words and gives none. Equal ids get equal keys and are
+    told apart by size and carried columns, so that reruns agree.
     """
     spark = docs.sparkSession
     path = new_work_dir(spark, "sizes")
     chance = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     counted = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    rows = docs.select("doc_id", "source", counted.alias("size"))
+    held = [F.col(f"`{c}`").alias(f"carried_{i}") for i, c in enumerate(carried)]
+    rows = docs.select("doc_id", "source", counted.alias("size"), *held)
     if weights is None:
         rows = rows.withColumn("weight", F.lit(1.0))
     else:
@@ -69,8 +72,10 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
         rows = rows.join(given, "doc_id", "left").fillna(1.0, ["weight"])
     key = -F.log(chance) / F.col("weight")
     spread = F.floor((1 - F.exp(-key)) * BINS).cast("int")
-    rows.select("doc_id", "source", "size", key.alias("key"), spread.alias("bin")).write.parquet(path)
-    sizes = spark.read.schema(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, source string, size long, key double, bin int").parquet(path)
+    held = [f"carried_{i}" for i in range(len(carried))]
+    rows = rows.select("doc_id", "source", "size", key.alias("key"), spread.alias("bin"), *held)
+    rows.write.parquet(path)
+    sizes = spark.read.schema(rows.schema).parquet(path)
 
     bins = sizes.groupBy("source", "bin").agg(F.sum("size").alias("words"))
     targets = source_targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")))
@@ -85,7 +90,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
 
     ends = ends.withColumnRenamed("source", "of_source")
     rows = sizes.join(small(ends), F.col("source").eqNullSafe(F.col("of_source")))
-    inside = Window.partitionBy("source", "bin").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("source", "bin").orderBy("key", "doc_id", "size", *held).rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("end.before") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     drawn = (
         F.when(F.col("bin") < F.col("end.bin"), F.col("size"))
@@ -93,4 +98,5 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
         .otherwise(F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - before)))
     )
     taken = (F.col("passes") * F.col("size") + drawn).cast("long")
-    return rows.select("doc_id", "size", "source", "source_size", "target", taken.alias("taken"))
+    named = [F.col(h).alias(c) for h, c in zip(held, carried)]
+    return rows.select("doc_id", "size", "source", "source_size", "target", taken.alias("taken"), *named)
