@@ -20,7 +20,6 @@ from docsignals.llm.words import mix, split_words, text_blocks
 GRAMS = 1 << 14  # hashed n-grams
 GRAM_BYTES = 3
 ROUNDS = 12
-MOST_LANGUAGES = 3  # in one text
 PENALTY = 2.0  # times log(n-grams) for each further language
 UNKNOWN = "und"
 _CELLS = 1 << 21  # likelihood table held at once
@@ -102,16 +101,23 @@ def language_shares(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     likely = np.exp(table.T)[cells % GRAMS]
     weights = counts.astype(float)
     grams_of = np.add.reduceat(weights, firsts)
+    owner_of = np.repeat(np.arange(len(docs)), np.diff(np.r_[firsts, len(weights)]))
     share, _ = _mixtures(weights, likely, firsts, np.ones((len(docs), len(table))))
     ranked = np.argsort(-share, axis=1, kind="stable")
     best, value = np.zeros_like(share), np.full(len(docs), -np.inf)
-    for size in range(1, min(MOST_LANGUAGES, len(table)) + 1):
-        allowed = np.zeros_like(share)
-        np.put_along_axis(allowed, ranked[:, :size], 1.0, axis=1)
-        found, logs = _mixtures(weights, likely, firsts, allowed)
-        logs -= PENALTY * (size - 1) * np.log(grams_of + 1)
-        better = logs > value
-        best[better], value[better] = found[better], logs[better]
+    going = np.arange(len(docs))  # texts that the last language made likelier
+    for size in range(1, len(table) + 1):
+        cells = np.isin(owner_of, going)
+        sizes = np.bincount(owner_of[cells], minlength=len(docs))[going]
+        allowed = np.zeros((len(going), len(table)))
+        np.put_along_axis(allowed, ranked[going, :size], 1.0, axis=1)
+        found, logs = _mixtures(weights[cells], likely[cells], np.cumsum(sizes) - sizes, allowed)
+        logs -= PENALTY * (size - 1) * np.log(grams_of[going] + 1)
+        better = logs > value[going]
+        going = going[better]
+        best[going], value[going] = found[better], logs[better]
+        if not len(going):
+            break
     out[docs] = best
     return out
 

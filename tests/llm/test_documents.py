@@ -154,6 +154,16 @@ def test_languages(spark):
     assert found[92].lang_pred == "aa" and 0.55 < found[92].score < 0.8 and set(found[92].languages) == {"aa", "bb"}
 
 
+def test_every_language_of_a_long_text_counts(spark):
+    pick = random.Random(4)
+    parts = {x: [f"{x}{y}{z}" for y in "aeiou" for z in x] for x in "bcdfgk"}
+    rows = [(i, " ".join("".join(pick.choices(parts["bcdfgk"[i % 6]], k=3)) for _ in range(60)), "bcdfgk"[i % 6]) for i in range(60)]
+    rows.append((90, " ".join(text for _, text, _ in rows[:5]), None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = next(r for r in identify_languages(docs, F.lit(False)).collect() if r.doc_id == 90)
+    assert set(found.languages) == set("bcdfg") and all(0.15 < share < 0.25 for share in found.languages.values())
+
+
 def test_grades(spark):
     pick = random.Random(3)
     words = [f"w{i}" for i in range(80)]
