@@ -12,6 +12,7 @@ every notice holds one, so no window without them can match.
 
 from __future__ import annotations
 
+import json
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,19 +24,43 @@ STRIDE = 4  # any five words lie within one window
 BANDS = 32
 CONTAINED = 0.8
 WORD = r"[\p{L}\p{N}]+(?:[.\-][\p{L}\p{N}]+)*"
-# short notices as projects write them, by the identifier of their license
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
+_VERBS = ("licensed", "released", "distributed", "available", "published", "provided")
+# names in short notices, by license identifier
+_NAMES = {
+    "MIT": ("the MIT License",),
+    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"),
+    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU General Public License v2", "the GNU GPL v2", "the GPLv2 license"),
+    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU General Public License v3", "the GNU GPL v3", "the GPLv3 license"),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1", "the GNU LGPL v2.1"),
+    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the GNU LGPL v3"),
+    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the GNU AGPL v3"),
+    "BSD": ("the BSD License", "the 3-clause BSD License", "the 2-clause BSD License", "the BSD 3-clause License", "the BSD 2-clause License"),
+    "ISC": ("the ISC License",),
+    "MPL-2.0": ("the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0"),
+    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"),
+}
+_GNU = "terms of the GNU {} as published by the Free Software Foundation, either version {} of the License"
+# passages that file headers and the licenses themselves hold
+_PASSAGES = {
     "MIT-permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-or-later": "either version 3 of the License, or (at your option) any later version.",
+    "GPL-2.0-or-later": _GNU.format("General Public License", "2"),
+    "GPL-3.0-or-later": _GNU.format("General Public License", "3"),
+    "LGPL-2.1-or-later": _GNU.format("Lesser General Public License", "2.1"),
+    "LGPL-3.0-or-later": _GNU.format("Lesser General Public License", "3"),
+    "AGPL-3.0-or-later": _GNU.format("Affero General Public License", "3"),
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "ISC": "distribute this software for any purpose with or without fee is hereby granted",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "CC0-1.0": "has waived all copyright and related or neighboring rights to this work",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+# usual wordings of each license
+NOTICES = {
+    license: (*(f"{verb} under {name}" for name in _NAMES.get(license, ()) for verb in _VERBS), *filter(None, [_PASSAGES.get(license)]))
+    for license in {**_NAMES, **_PASSAGES}
+}
 
 
 def _words(text: Column) -> Column:
@@ -63,10 +88,10 @@ def _windows(words: Column, stride: int) -> Column:
     return F.transform(F.sequence(F.lit(1), last, F.lit(stride)), lambda i: F.slice(words, i, WINDOW))
 
 
-def _anchors(notices: dict[str, str]) -> list[str]:
+def _anchors(notices: list[str]) -> list[str]:
     """Words of which every shingle of every notice holds one: the longest of each shingle."""
     anchors: set[str] = set()
-    for notice in notices.values():
+    for notice in notices:
         words = re.findall(r"[^\W_]+(?:[.\-][^\W_]+)*", notice.lower())
         for i in range(len(words) - SHINGLE + 1):
             if anchors.isdisjoint(words[i : i + SHINGLE]):
@@ -74,34 +99,35 @@ def _anchors(notices: dict[str, str]) -> list[str]:
     return sorted(anchors)
 
 
-def _templates(spark: SparkSession, notices: dict[str, str]) -> Column:
-    """The notices with their shingles and the bands of their windows, as one constant."""
-    rows = spark.range(1).select(F.inline(F.array(*(F.struct(F.lit(k).alias("license"), F.lit(v).alias("notice")) for k, v in notices.items()))))
+def _templates(spark: SparkSession, notices: dict[str, tuple[str, ...]]) -> Column:
+    """Each license with the shingles of its wordings and the bands of their windows, as one constant."""
+    pairs = [F.struct(F.lit(k).alias("license"), F.lit(v).alias("notice")) for k, wordings in notices.items() for v in wordings]
+    rows = spark.range(1).select(F.inline(F.array(*pairs)))
     words = rows.select("license", _words(F.col("notice")).alias("words"))
     hashed = words.select(
         "license",
         _shingles(F.col("words")).alias("shingles"),
         F.array_distinct(F.flatten(F.transform(_windows(F.col("words"), 1), lambda w: _bands(_shingles(w))))).alias("bands"),
     )
-    return F.array(
-        *(
-            F.struct(F.lit(r.license).alias("license"), F.array(*map(F.lit, r.shingles)).alias("shingles"), F.array(*map(F.lit, r.bands)).alias("bands"))
-            for r in hashed.collect()  # one row for each notice
-            if r.shingles
-        )
-    )
+    wordings: dict[str, list[tuple]] = {}
+    for r in hashed.collect():  # one row for each wording
+        if r.shingles:
+            wordings.setdefault(r.license, []).append((r.shingles, r.bands))
+    kind = "array<struct<license:string,wordings:array<struct<shingles:array<bigint>,bands:array<bigint>>>>>"
+    values = [{"license": k, "wordings": [{"shingles": a, "bands": b} for a, b in v]} for k, v in wordings.items()]
+    return F.from_json(F.lit(json.dumps(values)), kind)
 
 
-def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least: float = CONTAINED) -> DataFrame:
+def find_licenses(docs: DataFrame, notices: dict[str, str | tuple[str, ...]] | None = None, least: float = CONTAINED) -> DataFrame:
     """License notices in each document, one row for each document and license.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id``,
-    ``license`` and ``containment``, the share of the notice's five-word shingles that the text
-    holds, at least ``least``. Case and punctuation do not count. Notices under five words
+    ``license`` and ``containment``, the share of a notice's five-word shingles that the text
+    holds, at least ``least``; of a license with several wordings the best counts. Case and punctuation do not count. Notices under five words
     are not looked for. Null and empty texts give no row; repeated rows give repeated rows.
     """
-    notices = NOTICES if notices is None else notices
-    anchors = _anchors(notices)
+    notices = {k: (v,) if isinstance(v, str) else v for k, v in (NOTICES if notices is None else notices).items()}
+    anchors = _anchors([wording for wordings in notices.values() for wording in wordings])
     if not anchors:
         return docs.select("doc_id", F.lit("").alias("license"), F.lit(0.0).alias("containment")).limit(0)
     templates = _templates(docs.sparkSession, notices)
@@ -115,12 +141,12 @@ def find_licenses(docs: DataFrame, notices: dict[str, str] | None = None, least:
         F.array_distinct(F.flatten("windows")).alias("shingles"),
         F.array_distinct(F.flatten(F.transform("windows", _bands))).alias("bands"),
     )
-    retrieved = F.filter(templates, lambda t: F.arrays_overlap(t["bands"], F.col("bands")))
-    measured = F.transform(
-        retrieved,
-        lambda t: F.struct(
-            t["license"].alias("license"),
-            (F.size(F.array_intersect(t["shingles"], F.col("shingles"))) / F.size(t["shingles"])).alias("containment"),
-        ),
-    )
-    return rows.select("doc_id", F.inline(measured)).where(F.col("containment") >= least)
+
+    def contained(wording: Column) -> Column:
+        return F.size(F.array_intersect(wording["shingles"], F.col("shingles"))) / F.size(wording["shingles"])
+
+    def best(template: Column) -> Column:
+        retrieved = F.filter(template["wordings"], lambda w: F.arrays_overlap(w["bands"], F.col("bands")))
+        return F.struct(template["license"].alias("license"), F.array_max(F.transform(retrieved, contained)).alias("containment"))
+
+    return rows.select("doc_id", F.inline(F.transform(templates, best))).where(F.col("containment") >= least)

@@ -140,6 +140,22 @@ def test_license_notices(spark):
     assert {(r.doc_id, r.license, r.containment) for r in found} == {(1, "Apache-2.0", 1.0), (2, "CC-BY-NC-4.0", 1.0), (6, "MIT", 1.0)}
 
 
+def test_usual_wordings_of_licenses(spark):
+    gnu = "under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        "MIT": "It is licensed under the MIT License.",
+        "Apache-2.0": "Licensed under the Apache License 2.0",
+        "GPL-2.0-or-later": gnu.format("General Public License", 2),
+        "LGPL-3.0-or-later": gnu.format("Lesser General Public License", 3),
+        "AGPL-3.0-or-later": gnu.format("Affero General Public License", 3),
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "CC0-1.0": "The person has waived all copyright and related or neighboring rights to this work.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(docs).collect()) == list(enumerate(texts))
+
+
 def test_languages(spark):
     pick = random.Random(2)
     parts = {"aa": ["tha", "ing", "oul", "wer"], "bb": ["zko", "yvá", "dři", "nek"]}
