@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from docsignals.llm.main_text import extract_main_text
 from docsignals.llm.mixing import mix_sources
 from docsignals.llm.near_duplicates import near_duplicates
 from docsignals.llm.nearest import nearest_neighbours
+from docsignals.llm.packing import pack_documents
 from docsignals.llm.quality import grade_documents
 from docsignals.llm.repeated_spans import remove_repeated_spans
+from docsignals.llm.resampling import resample_documents
 from docsignals.llm.word_model import score_texts
 
 _BLANKS = r"[\x20\x09-\x0D]+"
@@ -92,3 +96,18 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most similar vectors for every twentieth one."""
     return nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def training_sequences(spark: SparkSession, folder: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Where each piece of each document stands in training sequences of 2048 tokens.
+
+    ``tokenizer`` is a file in the folder that ``TOKENIZER_DIR`` names.
+    """
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), encoding="utf-8") as file:
+        packed = pack_documents(table(spark, folder, "documents"), file.read())
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of all documents that reads most like benchmark questions."""
+    return resample_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

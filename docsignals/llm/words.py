@@ -100,8 +100,11 @@ def text_blocks(batches: Iterator[pa.RecordBatch], text: str = "text", limit: in
             first = last
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split every text of an Arrow string column; null counts as empty."""
+def split_words(texts: pa.Array, lower: bool = False, blanks: np.ndarray = _BLANK) -> Words:
+    """Split every text of an Arrow string column; null counts as empty.
+
+    ``blanks`` says of each byte whether it separates words; a space has to.
+    """
     empty, blank = pa.scalar(b"", pa.large_binary()), pa.scalar(b" ", pa.large_binary())
     joined = pc.binary_join_element_wise(texts.fill_null("").cast(pa.large_binary()), empty, blank)
     _, offsets, data = joined.buffers()
@@ -111,7 +114,7 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     if lower:
         data = _LOWER[data]
     blank = np.ones(len(data) + 1, dtype=bool)
-    blank[1:] = _BLANK[data]
+    blank[1:] = blanks[data]
     edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
     return Words(data, starts, ends, np.searchsorted(starts, bounds))
