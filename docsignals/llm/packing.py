@@ -26,6 +26,7 @@ from docsignals.llm.words import text_blocks
 from docsignals.sources.storage import new_work_dir
 
 KNOWN_WORDS = 1 << 20  # words whose ids a worker remembers
+MARKS = b".,;:!?"  # at the end of a word
 HELD_TOKENS = 1 << 24  # tokens in open sequences of one task
 PIECES_PER_GROUP = 50_000
 SIZE = 3  # place of the length in a piece
@@ -44,22 +45,38 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        alone, *joined = self._ids([b"a", b"a a", b" a\n\ta "])
-        self.by_word = all(ids == alone * 2 for ids in joined)
+        letter, marks, *joined = self._ids([b"a", MARKS, b"a a", b" a\n\ta ", b"a" + MARKS])
+        self.by_word = joined == [letter * 2, letter * 2, letter + marks]
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode(errors="replace") for t in texts], add_special_tokens=False)
+        found = self.tokenizer.encode_batch([t.decode(errors="replace") for t in texts], add_special_tokens=False)
         return [np.array(f.ids, dtype="<u4").tobytes() for f in found]
 
+    def _learn(self, words: set[bytes]) -> None:
+        """Tokenize new words: those of letters as one text, which takes a fraction of the time."""
+        plain = [word for word in words if word.decode(errors="replace").isalpha()]
+        found = self.tokenizer.encode(b" ".join(plain).decode(), add_special_tokens=False)
+        owners = np.array(found.word_ids, dtype=np.int64)
+        if len(plain) and owners[-1] + 1 == len(plain):  # each word is one unit of the tokenizer
+            ids = np.array(found.ids, dtype="<u4").tobytes()
+            edges = (4 * np.searchsorted(owners, np.arange(len(plain) + 1))).tolist()
+            self.known.update(zip(plain, (ids[a:b] for a, b in zip(edges, edges[1:]))))
+            words = words.difference(plain)
+        rest = list(words)
+        self.known.update(zip(rest, self._ids(rest)))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_word:
             return self._ids(texts)
         words = [text.split() for text in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = list({word for row in words for word in row if word not in self.known})
-        self.known.update(zip(new, self._ids(new)))
+        new = {word for row in words for word in row if word not in self.known}
+        ending = {word: stem for word in new if (stem := word.rstrip(MARKS)) != word and stem[-1:].isalpha()}
+        parts = new.difference(ending) | set(ending.values()) | {word[len(stem) :] for word, stem in ending.items()}
+        self._learn({part for part in parts if part not in self.known})
+        self.known.update((word, self.known[stem] + self.known[word[len(stem) :]]) for word, stem in ending.items())
         return [b"".join([self.known[word] for word in row]) for row in words]
 
 
