@@ -6,6 +6,8 @@ whole-stage code generation and never leave the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,27 +34,40 @@ def is_blank(col: Column) -> Column:
     return F.coalesce(ustrip(col) == F.lit(""), F.lit(True))
 
 
+def named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def decode_utf8(binary: Column) -> Column:
     """Decode bytes as UTF-8, replacing invalid sequences with U+FFFD."""
     return F.make_valid_utf8(binary.cast("string"))
 
 
-# What may follow a tag's name, up to its end; '>' may stand in quoted attributes.
+# Tags are first rewritten as their bare name between two noncharacters, so that later
+# patterns meet neither attributes nor a '<' of the text.
+_TAG, _END = "\ufdd0", "\ufdd1"
 _NAME_END = r"(?=[\s/>])"
-_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+# A quote opens a value only after '='; a tag cut off by the end of the page ends there.
+# Every alternative below matches once it has begun, so the time is linear in the page.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _RAW = "|".join(t for t in HTML_NOISE_TAGS if t in HTML_RAW_TAGS)
-_FURNITURE = "|".join(t for t in HTML_NOISE_TAGS if t not in HTML_RAW_TAGS)
-# An element that closes itself; then comments and elements without markup of their own,
-# whichever starts first; an unclosed one runs to the end.
-_CLOSED_RE = rf"(?i)<(?:{_RAW}|{_FURNITURE}){_NAME_END}{_ATTRIBUTES}>(?<=/>)"
-_RAW_RE = rf"(?is)<!--.*?(?:-->|$)|<({_RAW}){_NAME_END}{_ATTRIBUTES}>.*?(?:</\1\s*>|$)"
-# The innermost of nested furniture elements, and last what is never closed.
-_INNER_RE = rf"(?i)<({_FURNITURE}){_NAME_END}{_ATTRIBUTES}>(?:[^<]++|<(?!/?\1{_NAME_END}))*+</\1\s*+>"
-_OPEN_RE = rf"(?is)<({_FURNITURE}){_NAME_END}{_ATTRIBUTES}>.*"
-_DEPTH = 4  # of furniture elements within their own kind
-_BLOCK_RE = r"(?i)</?(?:" + "|".join(HTML_BLOCK_TAGS) + rf"){_NAME_END}{_ATTRIBUTES}>"
-_TAG_RE = rf"</?[A-Za-z]{_ATTRIBUTES}>|<[!?][^>]*>"
-_REF_RE = r"^(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31})(;?)"
+_FURNITURE = "|".join(t for t in HTML_NOISE_TAGS if t not in HTML_RAW_TAGS)  # their initials differ
+_MARKUP_RE = (
+    r"(?is)<!--.*?(?:-->|\z)"
+    rf"|<({_RAW}){_NAME_END}{_ATTRIBUTES}(?:>(?<!/>)|\z).*?(?:</\1{_NAME_END}[^>]*+(?:>|\z)|\z)"
+    rf"|<(/?[a-z][^\s/>]*+){_ATTRIBUTES}(?:(?<=(/))>|>|\z)"
+    r"|<[!?][^>]*+(?:>|\z)"
+)
+# Furniture without other furniture inside, and the tags left after it is gone.
+_INNER_RE = rf"(?i){_TAG}({_FURNITURE}){_END}(?:[^{_TAG}]++|{_TAG}(?!/?(?:{_FURNITURE}){_END}))*+{_TAG}/\1{_END}"
+_OPEN_RE = rf"(?i){_TAG}(?:{_FURNITURE}){_END}"
+_CLOSE_RE = rf"(?i){_TAG}/(?:{_FURNITURE}){_END}"
+_EDGE_RE = rf"(?i)(?={_TAG}/?(?:{_FURNITURE}){_END})"
+_EDGE_NAME_RE = rf"(?i)^{_TAG}(/?(?:{_FURNITURE})){_END}"
+_BLOCK_RE = rf"(?i){_TAG}/?(?:{'|'.join(HTML_BLOCK_TAGS)})/?{_END}"
+_REST_RE = f"{_TAG}[^{_END}]*+{_END}"
+_REF_RE = r"^(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]{0,31});?"
 
 
 def _entity_map() -> Column:
@@ -79,21 +94,27 @@ def decode_entities(col: Column) -> Column:
     """
     entities = _entity_map()
 
-    def piece(p: Column, i: Column) -> Column:
-        ref = F.regexp_extract(p, _REF_RE, 1)
-        end = F.regexp_extract(p, _REF_RE, 2)
-        rest = F.substring(p, F.length(ref) + F.length(end) + 1, 1 << 30)
-        dec = F.when(ref.startswith("#x") | ref.startswith("#X"), F.conv(F.substring(ref, 3, 16), 16, 10))
-        dec = dec.when(ref.startswith("#"), F.substring(ref, 2, 16))
-        char = F.when(ref.startswith("#"), _code_point_text(dec.try_cast("int"))).otherwise(
-            F.element_at(entities, ref)
-        )
-        ended = (end == ";") | ref.startswith("#") | F.ascii(char).between(160, 255)
-        decoded = F.when((ref != "") & char.isNotNull() & ended, F.concat(char, rest))
-        return F.when(i == 0, p).otherwise(F.coalesce(decoded, F.concat(F.lit("&"), p)))
+    def decoded(part: Column, ref: Column) -> Column:
+        name = F.rtrim(ref, F.lit(";"))
+        digits = F.when(name.rlike("^#[xX]"), F.conv(F.substring(name, 3, 16), 16, 10)).otherwise(F.substring(name, 2, 16))
+        char = F.when(name.startswith("#"), _code_point_text(digits.try_cast("int"))).otherwise(F.element_at(entities, name))
+        rest = F.substring(part, F.length(ref) + 1, F.lit(1 << 30))
+        as_written = F.concat(F.lit("&"), part)
+
+        def result(char: Column) -> Column:
+            ended = ref.endswith(";") | ref.startswith("#") | F.ascii(char).between(160, 255)
+            return F.when(char.isNotNull() & ended, F.concat(char, rest)).otherwise(as_written)
+
+        return F.when(ref == "", as_written).otherwise(named(char, result))
+
+    def piece(part: Column, i: Column) -> Column:
+        ref = F.regexp_extract(part, _REF_RE, 0)
+        return F.when(i == 0, part).otherwise(named(ref, lambda r: decoded(part, r)))
 
-    parts = F.split(col, "&", -1)
-    return F.when(col.contains("&"), F.array_join(F.transform(parts, piece), "")).otherwise(col)
+    def whole(text: Column) -> Column:
+        return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "&", -1), piece), "")).otherwise(text)
+
+    return named(col, whole)
 
 
 def normalize_whitespace(col: Column) -> Column:
@@ -103,21 +124,44 @@ def normalize_whitespace(col: Column) -> Column:
     return ustrip(text)
 
 
+def _outside_furniture(text: Column) -> Column:
+    """The parts of a page outside nested or unclosed furniture elements.
+
+    One step for each furniture tag keeps the initials of the elements that are open, the last
+    first. A closing tag ends the last open element of its kind with all that is in it.
+    """
+
+    def step(state: Column, part: Column) -> Column:
+        name = F.lower(F.regexp_extract(part, _EDGE_NAME_RE, 1))
+        closed = F.instr(state["open"], F.substring(name, 2, 1))  # 0 if none of that kind is open
+        ended = F.substring(state["open"], closed + 1, F.lit(1 << 30))
+        now = F.when(name == "", state["open"]).when(name.startswith("/"), ended)
+        now = now.otherwise(F.concat(F.substring(name, 1, 1), state["open"]))
+        return F.struct(now.alias("open"), F.when(now == "", F.concat(state["text"], part)).otherwise(state["text"]).alias("text"))
+
+    start = F.struct(F.lit("").alias("open"), F.lit("").alias("text"))
+    nested = F.aggregate(F.split(text, _EDGE_RE), start, step)["text"]
+    return (
+        F.when(~text.rlike(_OPEN_RE), text)
+        .when(~text.rlike(_CLOSE_RE), F.regexp_replace(text, f"(?s){_OPEN_RE}.*", ""))
+        .otherwise(nested)
+    )
+
+
 def html_to_text(html: Column) -> Column:
     """Plain text of an HTML page.
 
     Comments and script, style, nav, header, footer, aside and noscript subtrees go
-    with their content; p, div, br, h1-h4 and li break lines; every other tag
-    separates words; entities are decoded last, once; white space is normalised.
+    with their content, at any depth; one that is never closed runs to the end of the page.
+    p, div, br, h1-h4 and li break lines; every other tag separates words; entities are
+    decoded last, once; white space is normalised.
     """
-    text = F.regexp_replace(F.regexp_replace(html, _CLOSED_RE, " "), _RAW_RE, " ")
-    for _ in range(_DEPTH):
-        text = F.regexp_replace(text, _INNER_RE, " ")
-    text = F.regexp_replace(text, _OPEN_RE, " ")
+    text = F.regexp_replace(html, _MARKUP_RE, f"{_TAG}$2$3{_END}")
+    text = F.regexp_replace(text, _INNER_RE, f"{_TAG}{_END}")
+    text = named(text, _outside_furniture)
     text = F.regexp_replace(text, _BLOCK_RE, "\n")
-    text = F.regexp_replace(text, _TAG_RE, " ")
-    text = decode_entities(text)
-    return normalize_whitespace(text)
+    text = F.regexp_replace(text, _REST_RE, " ")
+    return normalize_whitespace(decode_entities(text))
 
 
 def utc_date(ts: Column) -> Column:

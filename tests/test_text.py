@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,14 @@ CASES = [
     ("<p>unclosed<p>second", ["unclosed", "second"]),
     ("<nav>only navigation", []),
     ("<!DOCTYPE html><html><body>x&unknown;y &amp</body></html>", ["x&unknown;y &amp"]),
+    ("a" + "<nav>x" * 70 + "</nav>y" * 69 + "</nav>b", ["a b"]),
+    ("a<nav>1<NAV class=x>2</nav>3<footer>4</nav>b</footer>c<aside/>d", ["a b c d"]),
+    ("a</nav>b<header>1<header>2</header>3", ["a b"]),
+    ("<header>1<nav>2<header>3</header></nav>4</header>a<nav>5<nav>6</nav></nav>b", ["a b"]),
+    ('<p title="5" tall">a</p><p title=it\'s>b</p><p title="a > b">c</p>', ["a", "b", "c"]),
+    ("x <> y <b\nclass='>'>z</b><noscript/>!<script/>?<br/>end", ["x <> y z ! ?", "end"]),
+    ("<script>if (a<b) '</p>'</script >a<style>p>q{}", ["a"]),
+    ("if 1 < 2 <!-- <nav> --> then <?php x ?> 3<!-- open", ["if 1 < 2 then 3"]),
 ]
 
 
@@ -43,6 +53,21 @@ def test_html_lines(spark, html, expected):
     assert lines(convert(spark, [html])[0]) == expected
 
 
+@pytest.mark.parametrize(
+    "piece", ["<p", "<nav ", "<p a='", '<nav a="', "<nav>x", "</nav>x", "<nav></nav>x", "<!--", "<script>", "=", "<a =", "&#"]
+)
+def test_html_of_a_million_bad_characters(spark, piece):
+    page = "start " + piece * (1_000_000 // len(piece))
+    began = time.monotonic()
+    assert convert(spark, [page])[0].startswith("start")
+    assert time.monotonic() - began < 10
+
+
+def test_deeply_nested_page(spark):
+    page = "a" + "<nav>x" * 2_000 + "</nav>y" * 1_999 + "</nav>b"
+    assert lines(convert(spark, [page])[0]) == ["a b"]
+
+
 def test_whitespace_rules(spark):
     df = spark.createDataFrame([("　 a \t\t b \n\n\n\n c \xa0",)], "s string")
     got = df.select(normalize_whitespace(F.col("s")).alias("t")).first().t
