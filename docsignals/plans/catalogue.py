@@ -12,7 +12,15 @@ from docsignals.operators import convert as cv
 from docsignals.operators import ledger as lg
 from docsignals.operators.changes import wording_changes
 from docsignals.operators.routing import distinct_documents
-from docsignals.sources.files import read_csv_dataset, write_csv_dataset, write_text_documents
+from docsignals.sources.files import (
+    list_documents,
+    read_csv_dataset,
+    read_ledger,
+    scan_files_to_convert,
+    store_texts,
+    write_csv_dataset,
+    write_text_documents,
+)
 from docsignals.sources.storage import new_work_dir, write_snapshot
 from docsignals.sources.tables import Tables
 
@@ -48,7 +56,7 @@ def run_conversion(
     when = run_time or datetime.now(timezone.utc)
     conversions(t, force).write.parquet(f"{out_dir}/results")
     results = spark.read.schema(cv.FILE_RESULT_SCHEMA).parquet(f"{out_dir}/results")
-    write_text_documents(cv.chosen_texts(results), f"{out_dir}/texts")
+    store_texts(cv.chosen_texts(results), f"{out_dir}/texts")
     log = lg.append_conversion_writes(t.conversion_log, cv.document_status(results), when)
     write_snapshot(log, f"{out_dir}/conversion_log")
     return results.select(*RESULT_COLUMNS)
@@ -128,6 +136,35 @@ def build_catalogue(spark: SparkSession, folder: str, run_date: date | None = No
     return read_csv_dataset(spark, target, CATALOGUE_SCHEMA)
 
 
+def catalogue_folders(
+    raw_root: str,
+    text_root: str,
+    ledger_path: str,
+    pdf_pages: DataFrame,
+    chair_terms: DataFrame,
+    target: str,
+    run_date: date | None = None,
+) -> DataFrame:
+    """Convert a folder of raw files, then catalogue the folder of texts.
+
+    ``raw_root`` and ``text_root`` hold a folder for each document type. Every raw file is
+    converted and each document's text stored as one file; the catalogue lists all text files,
+    also those that were there before. Source and download date come from a keyed JSON ledger
+    (``url`` and ``download_date`` by document id). Written to the new folder ``target`` as headed CSV.
+    """
+    spark = pdf_pages.sparkSession
+    files = cv.raw_file_rows(scan_files_to_convert(spark, raw_root))
+    write_text_documents(cv.chosen_texts(cv.convert_files(files, pdf_pages)), text_root)
+    texts = list_documents(spark, text_root, "*.txt").select("doc_type", "doc_id")
+    ledger = read_ledger(spark, ledger_path, "struct<url:string,download_date:string>")
+    day = F.col("value.download_date").try_cast("date")
+    midnight = F.timestamp_micros(F.unix_date(day) * F.lit(86_400_000_000))  # in UTC
+    known = ledger.select(F.col("key").alias("doc_id"), F.col("value.url").alias("url"), midnight.alias("recorded_at"))
+    rows = ca.build_catalogue(texts, known, list_documents(spark, raw_root), chair_terms, run_date or today_utc())
+    write_catalogue(rows, target)
+    return read_csv_dataset(spark, target, CATALOGUE_SCHEMA)
+
+
 def write_catalogue(rows: DataFrame, target: str) -> None:
     """Write the catalogue to the new folder ``target`` as headed CSV, sorted by date, type and id."""
     write_csv_dataset(ca.ordered_catalogue(rows), target)
