@@ -1,160 +1,188 @@
-"""Incremental catalogue refresh over a stream of landed raw files.
-
-Each micro-batch converts the files of documents that are not yet 'ok' (by the
-conversion log plus earlier batches), stores their text and appends their statuses,
-then refreshes the catalogue rows of the hash buckets its documents fall in.
-Outputs are keyed by batch id and written once, so a replayed batch keeps the
-rows it already wrote; the stream's checkpoint makes a restart resume after the
-last committed batch. The bucket count is fixed by the first run of an output
-folder (see ``bucket_layout``). There is no watermark:
-files landing long after their meeting date, such as minutes, are taken in.
-
-Catalogue membership follows the conversion result of every landed file, so the
-final catalogue equals the one built in batch over the whole input.
+"""Incremental catalogue refresh over streams of landed raw files and PDF pages.
+
+Spark keeps each document's files, their conversion status and its PDF pages as keyed streaming
+state. A file that lands is converted at once; pages that arrive after their PDF convert it then,
+in whatever later batch or run, so a failed document is tried again when there is something new.
+Each micro-batch appends its results, and texts and ledger statuses of documents that were not yet
+'ok', under its batch id, so a replayed batch keeps the rows it already wrote.
+
+There is no watermark: files landing long after their meeting date, such as minutes, are
+taken in. Catalogue membership follows the conversion result of every landed file, so the final
+catalogue equals the one built in batch over the whole input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
+from docsignals.functions.text import decode_utf8, html_to_text
 from docsignals.operators import catalog as ca
 from docsignals.operators import convert as cv
 from docsignals.operators import ledger as lg
 from docsignals.sources.tables import TABLE_SCHEMAS
-from docsignals.sources.storage import path_exists
 from docsignals.streaming.common import (
     batch_path,
-    bucket_layout,
-    bucket_ids,
     file_stream,
-    latest_versions,
-    read_batches,
-    read_versions,
+    latest_batch,
+    read_batches_with_id,
     run_until_caught_up,
+    rocksdb_state,
     write_batch_output,
-    write_buckets,
 )
 
-LEDGER_SCHEMA = "doc_type string, doc_id string, status string, recorded_at timestamp"
-LANDED_SCHEMA = "doc_type string, doc_id string, file_ext string, converted boolean"
-TEXT_SCHEMA = "doc_type string, doc_id string, file_ext string, text string"
+RESULT_SCHEMA = "doc_type string, doc_id string, file_ext string, status string, text string, was_ok boolean"
+Result = Row("doc_type", "doc_id", "file_ext", "status", "text", "was_ok")
+STATE_SCHEMA = (
+    "files array<struct<doc_type:string,file_ext:string,status:string>>, "
+    "pages array<struct<page_no:int,page_text:string>>"
+)
 CATALOGUE_SCHEMA = (
     "doc_id string, doc_type string, doc_date date, meeting_date date, download_date date, year int, "
     "source string, file_name string, file_ext string, speaker string, chair_regime string, local_path string"
 )
 
 
-def _bucket(n: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col("doc_type"), F.col("doc_id")), F.lit(n)).cast("int")
+def _join_pages(pages: set[tuple]) -> str | None:
+    """The text of a PDF as ``assemble_pdf_pages`` gives it; None without pages."""
+    if not pages:
+        return None
+    ordered = sorted((no is None, no or 0, text) for no, text in pages if text)
+    return "\n\n".join(text.strip() for *_, text in ordered)
 
 
-def _read_buckets(spark: SparkSession, base: str, schema: str, touched: list[int], before: int) -> DataFrame:
-    """Rows of the touched buckets written by batches before ``before``.
+class ConvertedDocument(StatefulProcessor):
+    """Converts the files of one document id as they and their pages arrive.
 
-    Both tests read partition columns only, so other bucket folders are never opened.
+    Rows are files (doc_type, file_ext, and text if HTML) or PDF pages (page_no, page_text).
+    Returns each file that landed now or whose status changed, and whether the document had a
+    converted file before.
     """
-    if not path_exists(spark, base):
-        return spark.createDataFrame([], f"{schema}, bucket int")
-    rows = spark.read.schema(f"{schema}, batch_id bigint, bucket int").parquet(base)
-    return rows.where((F.col("batch_id") < before) & F.col("bucket").isin(touched)).drop("batch_id")
 
-
-def refresh_batch(
-    batch: DataFrame,
-    batch_id: int,
-    out_dir: str,
-    pdf_pages: DataFrame,
-    conversion_log: DataFrame,
-    fetch_ledger: DataFrame,
-    chair_terms: DataFrame,
-    run_date: date,
-    run_time: datetime,
-    buckets: int = 64,
-) -> None:
-    """Process one micro-batch of landed raw files (idempotent for a given batch id).
-
-    Documents are spread over hash buckets of (doc_type, doc_id); a batch reads and
-    rewrites only the buckets of the documents it brings, so its cost follows the
-    batch rather than everything landed before.
-    """
-    spark = batch.sparkSession
-    files = cv.raw_file_rows(batch).withColumn("bucket", _bucket(buckets))
-    write_batch_output(files.select("bucket").distinct(), batch_path(f"{out_dir}/touched", batch_id))
-    touched = bucket_ids(spark.read.schema("bucket int").parquet(batch_path(f"{out_dir}/touched", batch_id)))
-    earlier = _read_buckets(spark, f"{out_dir}/ledger", LEDGER_SCHEMA, touched, batch_id).drop("bucket")
-    keys = files.select("doc_type", "doc_id").distinct()
-    log = conversion_log.select("doc_type", "doc_id", "status", "recorded_at").join(
-        keys, ["doc_type", "doc_id"], "left_semi"
-    ).unionByName(earlier)
-    done = lg.current_conversion_ledger(log).where(lg.is_ok(F.col("status"))).select(
-        "doc_type", "doc_id", F.lit(True).alias("_done")
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("document", STATE_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        known = self.state.get() if self.state.exists() else ([], [])
+        files = {(kind, ext): status for kind, ext, status in known[0]}
+        pages = {(no, text) for no, text in known[1]}
+        were_ok = {kind for (kind, _), status in files.items() if status == "ok"}
+        landed = {}
+        for row in rows:
+            if row.is_page:
+                pages.add((row.page_no, row.page_text))
+            else:
+                landed[row.doc_type, row.file_ext] = row.text
+        pdf_text = _join_pages(pages)
+        for file in sorted(files.keys() | landed.keys(), key=str):
+            kind, ext = file
+            text = pdf_text if ext == "pdf" else landed.get(file)
+            if ext != "pdf" and file not in landed:
+                continue
+            if ext != "pdf" and ext not in cv.HTML_EXTS:
+                status = "skip"
+            elif text is None:
+                status = "error: no page text"
+            else:
+                status = "ok" if text.strip() else "error: empty extraction"
+            if file in landed or status != files[file]:
+                yield Result(kind, key[0], ext, status, text if status == "ok" else None, kind in were_ok)
+            files[file] = status
+        self.state.update(([(*file, status) for file, status in files.items()], list(pages)))
+
+    def close(self) -> None:
+        pass
+
+
+def arrivals(files: DataFrame, pages: DataFrame) -> DataFrame:
+    """Landed files, HTML already as text, and PDF pages as one stream of rows by ``doc_id``."""
+    ext = F.lower("file_ext")
+    text = F.when(ext.isin(*cv.HTML_EXTS), F.coalesce(html_to_text(decode_utf8(F.col("content"))), F.lit("")))
+    none = F.lit(None)
+    landed = files.select(
+        "doc_id", F.lit(False).alias("is_page"), "doc_type", ext.alias("file_ext"), text.alias("text"),
+        none.cast("int").alias("page_no"), none.cast("string").alias("page_text"),
+    )
+    page = pages.select(
+        "doc_id", F.lit(True).alias("is_page"), *(none.cast("string").alias(c) for c in ("doc_type", "file_ext", "text")),
+        "page_no", "page_text",
     )
-    results = cv.convert_files(files.drop("bucket"), pdf_pages).join(done, ["doc_type", "doc_id"], "left")
+    return landed.unionByName(page)
+
+
+def store_batch(results: DataFrame, batch_id: int, out_dir: str, conversion_log: DataFrame, run_time: datetime) -> None:
+    """Append one micro-batch of conversion results (idempotent for a given batch id)."""
+    spark = results.sparkSession
     write_batch_output(results, batch_path(f"{out_dir}/results", batch_id))
-    results_schema = f"{cv.FILE_RESULT_SCHEMA}, _done boolean"
-    results = spark.read.schema(results_schema).parquet(batch_path(f"{out_dir}/results", batch_id))
-    pending = results.where(F.col("_done").isNull())
+    results = spark.read.schema(RESULT_SCHEMA).parquet(batch_path(f"{out_dir}/results", batch_id))
+    done = lg.current_conversion_ledger(conversion_log).where(lg.is_ok(F.col("status"))).select("doc_type", "doc_id")
+    pending = results.where(~F.col("was_ok")).join(done, ["doc_type", "doc_id"], "left_anti")
     write_batch_output(cv.chosen_texts(pending), batch_path(f"{out_dir}/texts", batch_id))
     statuses = cv.document_status(pending).withColumn("recorded_at", F.lit(run_time).cast("timestamp"))
-    write_buckets(statuses.withColumn("bucket", _bucket(buckets)), batch_path(f"{out_dir}/ledger", batch_id))
-    landed = results.select("doc_type", "doc_id", "file_ext", (F.col("status") == "ok").alias("converted"))
-    write_buckets(landed.withColumn("bucket", _bucket(buckets)), batch_path(f"{out_dir}/landed", batch_id))
-    every = _read_buckets(spark, f"{out_dir}/landed", LANDED_SCHEMA, touched, batch_id + 1).drop("bucket")
-    ok_docs = every.where("converted").select("doc_type", "doc_id")
-    current = lg.current_fetch_ledger(fetch_ledger).join(ok_docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    catalogue = ca.build_catalogue(ok_docs, current, every, chair_terms, run_date)
-    write_buckets(catalogue.withColumn("bucket", _bucket(buckets)), batch_path(f"{out_dir}/catalogue", batch_id))
+    write_batch_output(statuses, batch_path(f"{out_dir}/ledger", batch_id))
+
+
+def file_statuses(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest conversion status of every landed file: doc_type, doc_id, file_ext, status."""
+    log = read_batches_with_id(spark, f"{out_dir}/results", "doc_type string, doc_id string, file_ext string, status string")
+    latest = log.groupBy("doc_type", "doc_id", "file_ext").agg(F.max_by("status", "batch_id").alias("status"))
+    return latest.select("doc_type", "doc_id", "file_ext", "status")
 
 
 def incremental_refresh(
     spark: SparkSession,
     raw_source: str,
-    pdf_pages: DataFrame,
+    page_source: str,
     conversion_log: DataFrame,
     fetch_ledger: DataFrame,
     chair_terms: DataFrame,
     out_dir: str,
     run_date: date | None = None,
-    glob: str | None = None,
+    raw_glob: str | None = None,
+    page_glob: str | None = None,
     max_files_per_trigger: int | None = None,
-    buckets: int | None = None,
 ) -> DataFrame:
-    """Take in every raw file landed under ``raw_source`` not seen before and return
-    the current catalogue. Rerunning with the same ``out_dir`` resumes from its
-    checkpoint and adds nothing when no new file has landed."""
-    buckets = bucket_layout(spark, out_dir, buckets)
-    stream = file_stream(spark, raw_source, TABLE_SCHEMAS["raw_files"], glob, max_files_per_trigger)
-    day = run_date or datetime.now(timezone.utc).date()
-    when = datetime.now(timezone.utc)
+    """Take in every raw file and PDF page landed and not seen before; return the catalogue.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(
-            batch, batch_id, out_dir, pdf_pages, conversion_log, fetch_ledger, chair_terms, day, when, buckets
-        )
-
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{out_dir}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    ``raw_source`` and ``page_source`` are folders of Parquet files. Rerunning with the same
+    ``out_dir`` resumes from its checkpoint and changes nothing when nothing new has landed.
+    """
+    files = file_stream(spark, raw_source, TABLE_SCHEMAS["raw_files"], raw_glob, max_files_per_trigger)
+    pages = file_stream(spark, page_source, TABLE_SCHEMAS["pdf_pages"], page_glob, max_files_per_trigger)
+    converted = (
+        arrivals(files, pages)
+        .groupBy("doc_id")
+        .transformWithState(ConvertedDocument(), RESULT_SCHEMA, outputMode="Update", timeMode="None")
     )
-    run_until_caught_up(query)
+    when = datetime.now(timezone.utc)
+    with rocksdb_state(spark):
+        query = (
+            converted.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: store_batch(batch, batch_id, out_dir, conversion_log, when))
+            .option("checkpointLocation", f"{out_dir}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        run_until_caught_up(query)
+    last = read_batches_with_id(spark, f"{out_dir}/results", "status string").agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        statuses = file_statuses(spark, out_dir)
+        ok = statuses.where("status = 'ok'").select("doc_type", "doc_id")
+        current = lg.current_fetch_ledger(fetch_ledger).join(ok.select("doc_id").distinct(), "doc_id", "left_semi")
+        catalogue = ca.build_catalogue(ok, current, statuses, chair_terms, run_date or when.date())
+        write_batch_output(catalogue, batch_path(f"{out_dir}/catalogue", last))
     return current_catalogue(spark, out_dir)
 
 
 def current_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The catalogue after the latest processed batch: each bucket's latest version."""
-    if not path_exists(spark, f"{out_dir}/catalogue"):
-        return spark.createDataFrame([], CATALOGUE_SCHEMA)
-    versions = latest_versions(spark, f"{out_dir}/touched")
-    latest = read_versions(spark, f"{out_dir}/catalogue", CATALOGUE_SCHEMA, versions).drop("bucket")
-    return ca.ordered_catalogue(latest)
+    """The catalogue after the latest run that took in anything."""
+    return ca.ordered_catalogue(latest_batch(spark, f"{out_dir}/catalogue", CATALOGUE_SCHEMA))
 
 
 def conversion_failures(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every file whose conversion failed in any batch, with its status."""
-    rows = read_batches(spark, f"{out_dir}/results", f"{cv.FILE_RESULT_SCHEMA}, _done boolean")
-    return rows.where(F.col("status").startswith("error")).select("doc_type", "doc_id", "file_ext", "status")
+    """Every landed file whose conversion still fails, with its status."""
+    return file_statuses(spark, out_dir).where(F.col("status").startswith("error"))
