@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, timezone
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsignals.operators import catalog as ca
@@ -21,13 +24,14 @@ from docsignals.sources.files import (
     write_csv_dataset,
     write_text_documents,
 )
-from docsignals.sources.storage import new_work_dir, write_snapshot
-from docsignals.sources.tables import Tables
+from docsignals.sources.storage import checkpoint_root, new_work_dir, path_exists, write_snapshot
+from docsignals.sources.tables import Tables, small
 
 CATALOGUE_SCHEMA = (
     "doc_id string, doc_type string, doc_date date, meeting_date date, download_date date, year int, "
     "source string, file_name string, file_ext string, speaker string, chair_regime string, local_path string"
 )
+STATUS_SCHEMA = "doc_type string, doc_id string, file_ext string, landed_at timestamp, n_pages bigint, status string"
 RESULT_COLUMNS = ["doc_type", "doc_id", "file_ext", "status", "n_chars"]
 
 
@@ -42,6 +46,31 @@ def conversions(t: Tables, force: bool = False) -> DataFrame:
     return cv.convert_files(cv.pending_conversions(files, current, force), t.pdf_pages)
 
 
+def file_statuses(t: Tables, store: str | None = None) -> DataFrame:
+    """Conversion status of every raw file: doc_type, doc_id, file_ext, status.
+
+    Statuses are kept in ``store`` (by default a folder of the session's checkpoint folder, one for
+    each folder of tables). Only files that landed since, and PDF files whose number of pages
+    changed, are converted; without any, no file is opened.
+    """
+    spark = t.spark
+    store = store or f"{checkpoint_root(spark)}/file-statuses/{hashlib.sha256(t.folder.encode()).hexdigest()[:16]}"
+    pages = t.pdf_pages.groupBy("doc_id").agg(F.count(F.lit(1)).alias("pages"))
+    files = cv.raw_file_rows(t.raw_files, with_content=False).distinct().join(pages, "doc_id", "left")
+    n_pages = F.when(F.col("file_ext") == "pdf", F.coalesce("pages", F.lit(0))).otherwise(0)
+    files = files.select("doc_type", "doc_id", "file_ext", "landed_at", n_pages.cast("long").alias("n_pages"))
+    known = spark.read.schema(STATUS_SCHEMA).parquet(store) if path_exists(spark, store) else None
+    new = files if known is None else files.join(known, files.columns, "left_anti")
+    if known is None or not new.isEmpty():
+        key = ["doc_type", "doc_id", "file_ext"]
+        bodies = cv.raw_file_rows(t.raw_files)
+        bodies = bodies if known is None else bodies.join(small(new.select(*key, "landed_at")), [*key, "landed_at"], "left_semi")
+        converted = cv.convert_files(bodies, t.pdf_pages).select(*key, "status").distinct()
+        new.join(converted, key).select(*files.columns, "status").write.mode("append").parquet(store)
+        known = spark.read.schema(STATUS_SCHEMA).parquet(store)
+    return files.join(known, files.columns).select("doc_type", "doc_id", "file_ext", "status").distinct()
+
+
 def run_conversion(
     spark: SparkSession, folder: str, out_dir: str, force: bool = False, run_time: datetime | None = None
 ) -> DataFrame:
@@ -106,8 +135,26 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_document_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """First 500 characters of the last converted document of each type."""
-    return ca.latest_document_preview(cv.chosen_texts(conversions(Tables(spark, folder), force=True)))
+    """First 500 characters of the last converted document of each type.
+
+    The greatest keys of each type are converted first, further ones (four times as many each
+    time) only for types where none of them has a text. One preview a type passes the driver.
+    """
+    t = Tables(spark, folder)
+    files = cv.raw_file_rows(t.raw_files)
+    place = F.row_number().over(Window.partitionBy("doc_type").orderBy(F.desc("doc_id")))
+    ranked = files.select("doc_type", "doc_id").distinct().withColumn("place", place)
+    found, tried, most = {}, 0, 1
+    while True:
+        keys = ranked.where(F.col("place") <= most).where((F.col("place") > tried) & ~F.col("doc_type").isin(list(found)))
+        wanted = keys.groupBy("doc_type").agg(F.collect_list("doc_id").alias("ids")).collect()
+        if not wanted:
+            break
+        of_type = [(F.col("doc_type") == doc_type) & F.col("doc_id").isin(ids) for doc_type, ids in wanted]
+        texts = cv.chosen_texts(cv.convert_files(files.where(reduce(or_, of_type)), t.pdf_pages))
+        found |= {row.doc_type: row for row in ca.latest_document_preview(texts).collect()}
+        tried, most = most, most * 4
+    return spark.createDataFrame(list(found.values()), "doc_type string, doc_id string, preview string").orderBy("doc_type")
 
 
 # --- catalogue ----------------------------------------------------------------------------
@@ -122,9 +169,10 @@ def statement_changes(spark: SparkSession, folder: str, doc_type: str = "stateme
     return wording_changes(spark.read.schema("doc_id string, text string").parquet(path))
 
 
-def catalogue(t: Tables, run_date: date | None = None) -> DataFrame:
-    """Catalogue rows of every document with an ok file (conversion forced)."""
-    ok = conversions(t, force=True).where(F.col("status") == "ok").select("doc_type", "doc_id")
+def catalogue(t: Tables, run_date: date | None = None, statuses: DataFrame | None = None) -> DataFrame:
+    """Catalogue rows of every document with an ok file, by given statuses or forced conversion."""
+    results = conversions(t, force=True) if statuses is None else statuses
+    ok = results.where(F.col("status") == "ok").select("doc_type", "doc_id")
     current = lg.current_fetch_ledger(t.fetch_ledger)
     return ca.build_catalogue(ok, current, t.raw_files, t.chair_terms, run_date or today_utc())
 
@@ -170,19 +218,25 @@ def write_catalogue(rows: DataFrame, target: str) -> None:
     write_csv_dataset(ca.ordered_catalogue(rows), target)
 
 
+def up_to_date_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue rows for reports, from stored statuses of all files that are not new."""
+    t = Tables(spark, folder)
+    return catalogue(t, statuses=file_statuses(t))
+
+
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Document count and year range per type in the catalogue."""
-    return ca.corpus_summary(catalogue(Tables(spark, folder)))
+    return ca.corpus_summary(up_to_date_catalogue(spark, folder))
 
 
 def regime_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes per chair term with year ranges, plus a total row."""
-    return ca.regime_breakdown(catalogue(Tables(spark, folder)))
+    return ca.regime_breakdown(up_to_date_catalogue(spark, folder))
 
 
 def recent_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes per year for the last ten years in the catalogue."""
-    return ca.recent_year_counts(catalogue(Tables(spark, folder)))
+    return ca.recent_year_counts(up_to_date_catalogue(spark, folder))
 
 
 def resolve_raw_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,5 +266,5 @@ def publication_lag(spark: SparkSession, folder: str) -> DataFrame:
 def ledger_catalogue_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Documents downloaded 'ok' that never reach the catalogue, with the reason: stuck conversions."""
     t = Tables(spark, folder)
-    statuses = cv.document_status(conversions(t, force=True).select("doc_type", "doc_id", "file_ext", "status"))
+    statuses = cv.document_status(file_statuses(t))
     return ca.catalogue_gaps(lg.current_fetch_ledger(t.fetch_ledger), statuses)

@@ -57,12 +57,6 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    """Create the folder ``path`` and its parents."""
-    fs, jpath, _ = _fs(spark, path)
-    fs.mkdirs(jpath)
-
-
 def list_versions(spark: SparkSession, base: str) -> list[int]:
     """Complete snapshot versions under ``base``, ascending."""
     fs, jpath, jvm = _fs(spark, base)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docsignals.sources.storage import child_names, make_dirs, path_exists
+from docsignals.sources.storage import path_exists
 
 
 def file_stream(
@@ -28,16 +28,6 @@ def batch_path(base: str, batch_id: int) -> str:
     return f"{base.rstrip('/')}/batch_id={batch_id}"
 
 
-def read_batches(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows written by earlier micro-batches (all when ``before`` is None); empty if none yet."""
-    if not path_exists(spark, base):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(base)
-    if before is not None:
-        rows = rows.where(F.col("batch_id") < before)
-    return rows.drop("batch_id")
-
-
 def latest_batch(spark: SparkSession, base: str, schema: str) -> DataFrame:
     """Rows of the latest micro-batch output under ``base``."""
     if not path_exists(spark, base):
@@ -47,54 +37,6 @@ def latest_batch(spark: SparkSession, base: str, schema: str) -> DataFrame:
     return rows.join(last, rows["batch_id"] == last["_last"], "left_semi").drop("batch_id")
 
 
-# Bucket ids stay below this bound, so (batch_id, bucket) packs into one number.
-MAX_BUCKETS = 1 << 20
-
-
-def bucket_layout(spark: SparkSession, out_dir: str, requested: int | None = None) -> int:
-    """The hash bucket count of the outputs under ``out_dir``, fixed by their first run.
-
-    A new output folder takes ``requested`` or, by default, the cluster's default
-    parallelism (its executor cores), so a bigger cluster spreads state over more,
-    smaller buckets. The count is recorded as
-    ``{out_dir}/_layout/buckets=N``; a later run keeps it, since rows already written
-    are placed by it, and asking for another count is an error.
-    """
-    marks = [n for n in child_names(spark, f"{out_dir}/_layout") if n.startswith("buckets=")]
-    if marks:
-        fixed = int(marks[0].split("=", 1)[1])
-        if requested is not None and requested != fixed:
-            raise ValueError(f"{out_dir} is laid out in {fixed} buckets, not {requested}")
-        return fixed
-    if requested is None:
-        requested = min(spark.sparkContext.defaultParallelism, MAX_BUCKETS - 1)
-    if not 0 < requested < MAX_BUCKETS:
-        raise ValueError(f"buckets must lie in 1..{MAX_BUCKETS - 1}")
-    make_dirs(spark, f"{out_dir}/_layout/buckets={requested}")
-    return requested
-
-
-def bucket_ids(touched: DataFrame) -> list[int]:
-    """Ids in a batch's ``touched`` output (one row per hash bucket it touched).
-
-    There are at most as many as the job's bucket count, so they are listed on the
-    driver, where they become partition filters that skip every other bucket folder.
-    """
-    return sorted({row["bucket"] for row in touched.select("bucket").collect()})
-
-
-def latest_versions(
-    spark: SparkSession, touched_base: str, before: int | None = None, only: list[int] | None = None
-) -> list[tuple[int, int]]:
-    """(bucket, batch_id) of the latest batch before ``before`` that rewrote each bucket
-    (each of ``only``, when given): at most one pair per bucket."""
-    touched = read_batches_with_id(spark, touched_base, "bucket int", before)
-    if only is not None:
-        touched = touched.where(F.col("bucket").isin(only))
-    latest = touched.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    return [(row["bucket"], row["batch_id"]) for row in latest.collect()]
-
-
 def write_batch_output(df: DataFrame, path: str) -> None:
     """Write one micro-batch output folder, once.
 
@@ -107,39 +49,11 @@ def write_batch_output(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_buckets(df: DataFrame, path: str) -> None:
-    """Write ``df`` (with a ``bucket`` column) as one folder per bucket under ``path``, once.
-
-    Rows are gathered by bucket first, so each bucket is one file written by one task
-    rather than a file from every task. Replays behave as in ``write_batch_output``.
-    """
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
-        return
-    df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
-
-
-def read_batches_with_id(spark: SparkSession, base: str, schema: str, before: int | None = None) -> DataFrame:
+def read_batches_with_id(spark: SparkSession, base: str, schema: str) -> DataFrame:
     """Rows written by earlier micro-batches, keeping ``batch_id``; empty if none yet."""
     if not path_exists(spark, base):
         return spark.createDataFrame([], f"{schema}, batch_id bigint")
-    rows = spark.read.schema(f"{schema}, batch_id bigint").parquet(base)
-    return rows.where(F.col("batch_id") < before) if before is not None else rows
-
-
-def version_filter(versions: list[tuple[int, int]]) -> Column:
-    """Keep the ``batch_id=N/bucket=K`` folders of the given (bucket, batch_id) pairs.
-
-    The test reads partition columns only, so Spark applies it to folder names and
-    never opens the other folders.
-    """
-    packed = F.col("batch_id") * F.lit(MAX_BUCKETS) + F.col("bucket")
-    return packed.isin([batch * MAX_BUCKETS + bucket for bucket, batch in versions])
-
-
-def read_versions(spark: SparkSession, base: str, schema: str, versions: list[tuple[int, int]]) -> DataFrame:
-    """Rows of ``base`` (laid out by batch and bucket) in the given versions, with ``bucket``."""
-    rows = read_batches_with_id(spark, base, f"{schema}, bucket int")
-    return rows.where(version_filter(versions)).drop("batch_id")
+    return spark.read.schema(f"{schema}, batch_id bigint").parquet(base)
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:

@@ -151,3 +151,46 @@ def test_ledger_catalogue_gaps(spark, tmp_path):
         ("statements", "stmt_20200103_b1", "20200103", "skip"),
         ("statements", "stmt_20200108_b1", "20200108", "no raw file"),
     ]
+
+
+def test_reports_convert_only_what_is_new(spark, tmp_path, monkeypatch):
+    # Files and pages made up for the test.
+    def land(raw, pages):
+        write_tables(spark, str(tmp_path), raw_files=raw, pdf_pages=pages, conversion_log=[], fetch_ledger=[])
+
+    converted, convert = [], plans.cv.convert_files
+
+    def watched(files, pages):
+        converted.append(sorted(r.doc_id for r in files.select("doc_id").collect()))
+        return convert(files, pages)
+
+    monkeypatch.setattr(plans.cv, "convert_files", watched)
+    raw = [("minutes", f"min_{year}0105_b1", "html", b"<p>x</p>", T) for year in range(2001, 2013)]
+    raw += [("minutes", "min_20130105_b1", "pdf", b"%PDF", T), ("statements", "stmt_20140105_b1", "docx", b"PK", T)]
+    land(raw, [])
+    counts = [tuple(r) for r in plans.recent_year_counts(spark, str(tmp_path)).collect()]
+    assert counts == [(year, 1) for year in range(2003, 2013)]
+    assert [tuple(r) for r in plans.corpus_summary(spark, str(tmp_path)).collect()] == [("minutes", 12, 2001, 2012)]
+    assert len(converted) == 1
+    land([*raw, ("minutes", "min_20120309_b1", "htm", b"<p>y</p>", T)], [("min_20130105_b1", 1, "late page")])
+    counts = [tuple(r) for r in plans.recent_year_counts(spark, str(tmp_path)).collect()]
+    assert counts == [*((year, 1) for year in range(2004, 2012)), (2012, 2), (2013, 1)]
+    assert converted[1:] == [["min_20120309_b1", "min_20130105_b1"]]
+
+
+def test_preview_converts_a_few_files_of_each_type(spark, tmp_path, monkeypatch):
+    raw = [("minutes", f"min_2001{i:04}_b1", "html", b"<p>text %d</p>" % i, T) for i in range(40)]
+    raw += [("minutes", f"min_2002{i:04}_b1", "html", b"<nav>menu</nav>", T) for i in range(3)]
+    raw += [("statements", f"stmt_2001{i:04}_b1", "html", b"<p>%s</p>" % (b"long " * 200), T) for i in range(40)]
+    raw += [("press_conf", "pc_20010101_b1", "docx", b"PK", T)]
+    write_tables(spark, str(tmp_path), raw_files=raw, pdf_pages=[], conversion_log=[], fetch_ledger=[])
+    converted, convert = [], plans.cv.convert_files
+
+    def watched(files, pages):
+        converted.append(files.count())
+        return convert(files, pages)
+
+    monkeypatch.setattr(plans.cv, "convert_files", watched)
+    found = [tuple(r) for r in plans.latest_document_preview(spark, str(tmp_path)).collect()]
+    assert found == [("minutes", "min_20010039_b1", "text 39"), ("statements", "stmt_20010039_b1", ("long " * 100))]
+    assert converted == [3, 3]

@@ -139,7 +139,7 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
         assert [(r.doc_id, r.status) for r in spark.read.parquet(f"{tmp_path}/out/ledger").collect()] == [("d1", "ok")]
 
 
-def test_streaming_divergence_few_buckets_many_batches(spark, sf001, tmp_path):
+def test_streaming_divergence_with_newest_replies_first(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     scratch = str(tmp_path)
     source = f"{scratch}/replies"
@@ -154,43 +154,12 @@ def test_streaming_divergence_few_buckets_many_batches(spark, sf001, tmp_path):
         (part,) = glob.glob(f"{scratch}/y/{i}/part-*.parquet")
         shutil.copyfile(part, f"{source}/{i:03d}.parquet")
         os.utime(f"{source}/{i:03d}.parquet", (2_000_000 + i, 2_000_000 + i))
-    got = replies.streaming_divergence(spark, source, routed_documents(t), f"{scratch}/out",
-                                       max_files_per_trigger=1, buckets=4)
+    got = replies.streaming_divergence(spark, source, routed_documents(t), f"{scratch}/out", max_files_per_trigger=1)
     expected = batch_annotation.divergence_by_field(spark, sf001)
     assert [tuple(r) for r in got.collect()] == [tuple(r) for r in expected.collect()]
-    touched = spark.read.parquet(f"{scratch}/out/touched")
-    assert {r.batch_id for r in touched.select("batch_id").distinct().collect()} == {0, 1, 2, 3, 4}
-
-
-def test_version_readers_pick_latest_folders(spark, tmp_path):
-    base = str(tmp_path)
-    touched = [(0, 1), (1, 1), (0, 2), (2, 3)]  # (batch_id, bucket)
-    spark.createDataFrame(touched, "batch_id bigint, bucket int").write.partitionBy("batch_id").parquet(
-        f"{base}/touched"
-    )
-    rows = [(b, k, f"b{b}k{k}") for b, k in touched] + [(0, 1, "b0k1-second")]
-    spark.createDataFrame(rows, "batch_id bigint, bucket int, v string").write.partitionBy(
-        "batch_id", "bucket"
-    ).parquet(f"{base}/out")
-    assert sorted(common.latest_versions(spark, f"{base}/touched")) == [(1, 1), (2, 0), (3, 2)]
-    assert sorted(common.latest_versions(spark, f"{base}/touched", before=2, only=[1, 3])) == [(1, 1)]
-    got = common.read_versions(spark, f"{base}/out", "v string", common.latest_versions(spark, f"{base}/touched"))
-    assert sorted((r.bucket, r.v) for r in got.collect()) == [(1, "b1k1"), (2, "b0k2"), (3, "b2k3")]
-    assert common.read_versions(spark, f"{base}/out", "v string", []).count() == 0
-    assert common.bucket_ids(spark.createDataFrame([(3,), (1,), (3,)], "bucket int")) == [1, 3]
-
-
-def test_bucket_layout_is_fixed_by_the_first_run(spark, tmp_path):
-    out = str(tmp_path / "out")
-    assert common.bucket_layout(spark, out, 5) == 5
-    assert common.bucket_layout(spark, out) == 5
-    assert common.bucket_layout(spark, out, 5) == 5
-    with pytest.raises(ValueError):
-        common.bucket_layout(spark, out, 6)
-    fresh = str(tmp_path / "fresh")
-    assert common.bucket_layout(spark, fresh) == spark.sparkContext.defaultParallelism
-    with pytest.raises(ValueError):
-        common.bucket_layout(spark, str(tmp_path / "bad"), 0)
+    # Older replies that arrive later change no request.
+    log = spark.read.parquet(f"{scratch}/out/replies")
+    assert log.where("status = 'ok'").groupBy("doc_id", "model_key", "prompt_key").count().where("count > 5").isEmpty()
 
 
 def test_batch_outputs_are_written_once(spark, tmp_path):
@@ -203,8 +172,3 @@ def test_batch_outputs_are_written_once(spark, tmp_path):
     os.remove(os.path.join(path, "_SUCCESS"))
     common.write_batch_output(spark.createDataFrame([(3,)], "v int"), path)
     assert [r.v for r in spark.read.parquet(path).collect()] == [3]
-    buckets = str(tmp_path / "buckets")
-    common.write_buckets(spark.createDataFrame([(1, "a"), (2, "b"), (1, "c")], "bucket int, v string"), buckets)
-    assert sorted(n for n in os.listdir(buckets) if not n.startswith(".")) == ["_SUCCESS", "bucket=1", "bucket=2"]
-    assert all(len([f for f in os.listdir(f"{buckets}/{d}") if f.endswith(".parquet")]) == 1
-               for d in ("bucket=1", "bucket=2"))
