@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -146,26 +147,20 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = WIN
     and ``consistent``; only consistent matches are contamination. A benchmark too large for
     one pass is looked for in several, each with ``ITEM_BYTES`` of its text.
     """
-    spark = docs.sparkSession
-    items = benchmark.where("text is not null").select("item_id", "text")
-    passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, matched_words int, item_words int, verbatim boolean, consistent boolean"
-    out = spark.createDataFrame([], schema)
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        templates = Templates(part["item_id"].to_pylist(), part["text"].combine_chunks(), width)
-        sizes = np.diff(templates.offsets)
-        shared = spark.sparkContext.broadcast(templates)
+    out = docs.sparkSession.createDataFrame([], schema)
+    for number, (shared, item_type) in enumerate(_passes(docs, benchmark, width)):
 
-        def search(batches: Iterator[pa.RecordBatch], shared=shared, sizes=sizes) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], shared=shared, item_type=item_type) -> Iterator[pa.RecordBatch]:
+            sizes = np.diff(shared.value.offsets)
             for block in text_blocks(batches):
                 found = shared.value.matches(block["text"])
                 texts, items, words, agree, same = zip(*found) if found else ((),) * 5
                 yield pa.record_batch(
                     {
                         "doc_id": block["doc_id"].take(pa.array(texts, pa.int64())),
-                        "item_id": pa.array([shared.value.ids[i] for i in items], part["item_id"].type),
+                        "item_id": pa.array([shared.value.ids[i] for i in items], item_type),
                         "matched_words": pa.array(words, pa.int32()),
                         "item_words": pa.array([int(sizes[i]) for i in items], pa.int32()),
                         "verbatim": pa.array(same, pa.bool_()),
@@ -176,3 +171,30 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = WIN
         found = docs.select("doc_id", "text").mapInArrow(search, schema)
         out = found if number == 0 else out.union(found)
     return out
+
+
+def drop_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+    """``docs``, with all their columns, without those that hold a consistent match of any item.
+
+    Documents are judged as they are read, so no text is shuffled. See ``find_benchmark_items``.
+    """
+    for shared, _ in _passes(docs, benchmark, width):
+
+        def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches):
+                kept = np.ones(block.num_rows, dtype=bool)
+                kept[[text for text, _, _, agree, _ in shared.value.matches(block["text"]) if agree]] = False
+                yield block.filter(pa.array(kept))
+
+        docs = docs.mapInArrow(clean, docs.schema)
+    return docs
+
+
+def _passes(docs: DataFrame, benchmark: DataFrame, width: int) -> Iterator[tuple[Broadcast, pa.DataType]]:
+    """The benchmark's windows in parts of bounded size, one for each pass over the documents."""
+    items = benchmark.where("text is not null").select("item_id", "text")
+    passes = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // ITEM_BYTES
+    for number in range(passes):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
+        templates = Templates(part["item_id"].to_pylist(), part["text"].combine_chunks(), width)
+        yield docs.sparkSession.sparkContext.broadcast(templates), part["item_id"].type

@@ -90,13 +90,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, seed: int = 0
 
     ends = ends.withColumnRenamed("source", "of_source")
     rows = sizes.join(small(ends), F.col("source").eqNullSafe(F.col("of_source")))
-    inside = Window.partitionBy("source", "bin").orderBy("key", "doc_id", "size", *held).rowsBetween(Window.unboundedPreceding, -1)
+    # only the range in which a budget ends needs an order; other rows stay where they are
+    last = F.col("bin") == F.col("end.bin")
+    drawn = F.when(F.col("bin") < F.col("end.bin"), F.col("size")).otherwise(0)
+    whole = rows.where(~last).withColumn("drawn", drawn)
+    ties = ["doc_id", "size", *([F.to_json(F.struct(*held))] if held else [])]
+    inside = Window.partitionBy("source", "bin").orderBy("key", *ties).rowsBetween(Window.unboundedPreceding, -1)
     before = F.col("end.before") + F.coalesce(F.sum("size").over(inside), F.lit(0))
-    drawn = (
-        F.when(F.col("bin") < F.col("end.bin"), F.col("size"))
-        .when(F.col("bin") > F.col("end.bin"), 0)
-        .otherwise(F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - before)))
-    )
-    taken = (F.col("passes") * F.col("size") + drawn).cast("long")
+    part = rows.where(last).withColumn("drawn", F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - before)))
+    taken = (F.col("passes") * F.col("size") + F.col("drawn")).cast("long")
     named = [F.col(h).alias(c) for h, c in zip(held, carried)]
-    return rows.select("doc_id", "size", "source", "source_size", "target", taken.alias("taken"), *named)
+    return whole.unionByName(part).select("doc_id", "size", "source", "source_size", "target", taken.alias("taken"), *named)
