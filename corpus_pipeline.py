@@ -6,11 +6,14 @@ leaves; ``run`` writes every stage's rows as Parquet under the session's checkpo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsignals.llm import queries
-from docsignals.llm.decontamination import find_benchmark_items
+from docsignals.llm.decontamination import drop_benchmark_items
 from docsignals.llm.mixing import mix_sources
 from docsignals.llm.near_duplicates import near_duplicates
 from docsignals.llm.quality import grade_documents
@@ -18,11 +21,36 @@ from docsignals.llm.repeated_spans import remove_repeated_spans
 from docsignals.sources.storage import new_work_dir
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def other_columns_apart(stage: Stage) -> Stage:
+    """Let a stage see ``doc_id``, ``text``, ``source`` and ``own``, which holds all other columns.
+
+    So no column of the documents meets a working column of the same name. Columns that the stage
+    adds come last, with ``mix_`` before names that the documents have already.
+    """
+
+    @wraps(stage)
+    def apart(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        seen = ["doc_id", "text", "source"]
+        others = [c for c in docs.columns if c not in seen]
+        own = F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.lit(None).cast("string")
+        left = stage(spark, docs.select(*seen, own.alias("own")), sf_dir)
+        kept = [F.col(c) if c in seen else F.col("own").getField(c).alias(c) for c in docs.columns]
+        added = [c for c in left.columns if c not in (*seen, "own")]
+        return left.select(*kept, *(F.col(c).alias(f"mix_{c}" if c in others else c) for c in added))
+
+    return apart
+
+
+@other_columns_apart
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are badly written or uncivil."""
     return grade_documents(docs, queries.ratings(spark, sf_dir)).where("kept").select(docs.columns)
 
 
+@other_columns_apart
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates.
 
@@ -41,24 +69,25 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return left.select(docs.columns).union(docs.where("doc_id is null"))
 
 
+@other_columns_apart
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that earlier documents hold; drop documents of which nothing is left."""
     left = remove_repeated_spans(docs).where("n_removed = 0 or n_removed < n_words")
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    if "n_chars" in getattr(docs.schema["own"].dataType, "names", ()):
+        left = left.withColumn("own", F.col("own").withField("n_chars", F.char_length("text").cast("long")))
+    return left.select(docs.columns)
 
 
+@other_columns_apart
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that give benchmark questions away."""
-    own = F.sha2("text", 256)  # tells texts apart that share an id or have none
-    texts = docs.select(own.alias("doc_id"), "text")
-    leaks = find_benchmark_items(texts, queries.table(spark, sf_dir, "benchmark")).where("consistent")
-    return docs.join(leaks.select(F.col("doc_id").alias("leak")).distinct(), own == F.col("leak"), "left_anti")
+    return drop_benchmark_items(docs, queries.table(spark, sf_dir, "benchmark"))
 
 
+@other_columns_apart
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of the mix, with the words that it takes from each."""
-    carried = [c for c in docs.columns if c not in ("doc_id", "source")]
-    taken = mix_sources(docs, queries.rating_weights(spark, sf_dir), carried=carried).where("taken > 0")
+    taken = mix_sources(docs, queries.rating_weights(spark, sf_dir), carried=["text", "own"]).where("taken > 0")
     return taken.select(*docs.columns, "size", "taken")
 
 
