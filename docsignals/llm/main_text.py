@@ -26,11 +26,14 @@ from docsignals.llm.words import text_blocks
 WINDOW_LINES = 3
 SURGE = 80
 ARTICLE = 4  # weight of text in an article when wrappers are compared
-_RAW = "script|style|noscript|template|svg|math|title|textarea|select|iframe|object|canvas"
-# comments and declarations, elements that hold no markup of the page, tags with quoted attributes
+_RAW = "script|style|noscript|template|svg|title|textarea|select|iframe|object|canvas"
+# A quote opens a value only after '='. What the end of the page cuts off is markup too, so
+# every alternative matches once it has begun and the time is linear in the page.
+_VALUES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+# comments and declarations, elements that hold no markup of the page, tags with their attributes
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<({_RAW})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*(?:/>|>.*?(?:</\1\s*>|\Z))"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<({_RAW})(?=[\s/>]){_VALUES}(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*+)({_VALUES})(?:>|\Z)",
     re.I | re.S,
 )
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden|aria-hidden|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)

@@ -101,7 +101,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = 20, id_c
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the product in double
     precision; ties go to the smaller id. Null or zero vectors, those with a null or
-    non-finite component, without an id, or of another length than most take no part. A row never finds
+    non-finite component, without an id, or of another length than most take no part. Rows that
+    repeat id and vector count once, and of queries with one id one is asked. A row never finds
     rows with its own id. Other columns are ignored.
     """
     spark = vectors.sparkSession
@@ -129,32 +130,37 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, top: int = 20, id_c
                 yield pa.record_batch([batch["vec_id"], batch["vector"], pa.array(near, pa.int32())], names=["vec_id", "vector", "list"])
 
     dealt = rows.select("vec_id", "vector").mapInArrow(deal, f"vec_id {kind}, vector array<double>, list int")
-    counts = np.zeros(len(index.centres), dtype=np.int64)
-    for number, n in dealt.groupBy("list").count().collect():  # one row for each centre
-        counts[number] = n
+    counts, ids = np.zeros((2, len(index.centres)), dtype=np.int64)
+    for number, n, different in dealt.groupBy("list").agg(F.count("*"), F.count_distinct("vec_id")).collect():  # one row for each centre
+        counts[number], ids[number] = n, different
     parts = np.maximum(1, -(-counts // PART))
     part = F.pmod(F.xxhash64("vec_id"), F.element_at(F.lit(parts.tolist()), F.col("list") + 1)).cast("int")
 
     def ask(batches):
         for batch in batches:
             if batch.num_rows:
-                lists = _by_centre(index.aim(_matrix(pa.chunked_array([batch["vector"]]), size)), index.centres)[:, : index.probes]
-                owner = np.repeat(np.arange(len(lists)), parts[lists].sum(axis=1))
-                flat = np.repeat(lists.ravel(), parts[lists.ravel()])
-                begins = np.cumsum(parts[lists.ravel()]) - parts[lists.ravel()]
-                number = np.arange(len(flat)) - np.repeat(begins, parts[lists.ravel()])
+                lists = _by_centre(index.aim(_matrix(pa.chunked_array([batch["vector"]]), size)), index.centres)
+                # the nearest lists, and further ones until they hold enough rows beside the query
+                before = np.cumsum(ids[lists], axis=1) - ids[lists]
+                owner, near = np.nonzero((before <= top) | (np.arange(lists.shape[1]) < index.probes))
+                chosen = lists[owner, near]
+                repeats = parts[chosen]
+                owner, flat = np.repeat(owner, repeats), np.repeat(chosen, repeats)
+                number = np.arange(len(flat)) - np.repeat(np.cumsum(repeats) - repeats, repeats)
                 taken = pa.array(owner)
                 yield pa.record_batch(
                     [batch["vec_id"].take(taken), batch["vector"].take(taken), pa.array(flat, pa.int32()), pa.array(number, pa.int32())],
                     names=["query_id", "vector", "list", "part"],
                 )
 
-    asked = rows.where("asks").select("vec_id", "vector").mapInArrow(ask, f"query_id {kind}, vector array<double>, list int, part int")
+    asked = rows.where("asks").dropDuplicates(["vec_id"]).select("vec_id", "vector").mapInArrow(ask, f"query_id {kind}, vector array<double>, list int, part int")
 
     def search(points: pa.Table, queries: pa.Table) -> pa.Table:
         out: list[tuple[np.ndarray, ...]] = []
         if len(points) and len(queries):
             ids, vectors = np.asarray(points["vec_id"]), _matrix(points["vector"], size)
+            once = sorted({(i, v.tobytes()): n for n, (i, v) in enumerate(zip(ids.tolist(), vectors))}.values())
+            ids, vectors = ids[once], vectors[once]
             asking, wanted = np.asarray(queries["query_id"]), _matrix(queries["vector"], size)
             placed, aimed = index.place(vectors), index.aim(wanted)
             for query, vector, aim in zip(asking, wanted, aimed):

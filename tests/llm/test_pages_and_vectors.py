@@ -1,5 +1,7 @@
 """Page text and vector search. All pages and vectors are made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +37,26 @@ def test_short_and_linked_blocks_of_the_main_text_stay(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<svg-icon></svg-icon><article><p>{LONG}</p></article>", LONG),
+        (f"<article><p>{LONG} <math><mi>x</mi></math></p><svg><text>no</text></svg></article>", f"{LONG} x"),
+        (f"<article><p title=\"5\" tall\">{LONG}</p><p title=it's>End.</p></article>", f"{LONG}\n\nEnd."),
+        (f"<p>{LONG}</p><p", LONG),
+    ],
+)
+def test_tags_are_read_whole(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<p", "<p a='", '<svg a="', "<script", "<!-", "=", "<b x=>"])
+def test_long_malformed_pages_take_linear_time(piece):
+    began = time.monotonic()
+    main_text("start " + piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - began < 10
+
+
 @pytest.mark.parametrize("wrapper", ['div class="content with-sidebar"', 'div id="no-comments"', "form action=x"])
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_wrappers_named_like_furniture_keep_the_main_text(wrapper, tag):
@@ -74,5 +96,21 @@ def test_nearest_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 450
 
 
+def test_outliers_and_repeated_rows_get_full_lists(spark):
+    random = np.random.default_rng(8)
+    centres = random.normal(size=(12, 16)) * 10
+    vectors = np.r_[np.repeat(centres, 98, axis=0) + random.normal(size=(1176, 16)), random.normal(size=(30, 16)) * 40]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] * 2
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), (F.col("vec_id") % 20 == 0) | (F.col("vec_id") > 1175))
+    lists = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        lists.setdefault(r.query_id, []).append(r.vec_id)
+    queries = sorted({*range(0, 1206, 20), *range(1176, 1206)})
+    assert sorted(lists) == queries
+    assert all(len(set(near)) == len(near) == 20 for near in lists.values())
+    best = {q: set([i for i in np.argsort(-(vectors @ vectors[q]), kind="stable").tolist() if i != q][:20]) for q in queries}
+    assert sum(len(best[q] & set(lists[q])) for q in queries) >= 0.9 * 20 * len(queries)
+
+
 def test_no_vectors(spark):
     assert nearest_neighbours(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
