@@ -15,6 +15,7 @@ from docsignals.operators import catalog as ca
 from docsignals.operators import decisions as de
 from docsignals.operators import divergence as dv
 from docsignals.operators import exports as ex
+from docsignals.operators import sentiment as se
 from docsignals.operators import usage as us
 from docsignals.operators.annotate import RESPONSE_SCHEMA, ScoreFn, annotate_documents, backfill_justifications
 from docsignals.operators.replies import (
@@ -385,6 +386,12 @@ def factor_return_regression(spark: SparkSession, folder: str, returns: DataFram
     return de.regress_returns(meeting_factors(spark, folder), returns)
 
 
+def dictionary_baseline(spark: SparkSession, folder: str, hawkish=se.HAWKISH, dovish=se.DOVISH) -> DataFrame:
+    """Which scores a plain word list captures, and where it points the other way."""
+    t = Tables(spark, folder)
+    return se.dictionary_baseline(t.annotation_input, score_fields(t), hawkish, dovish)
+
+
 def justification_agreement(
     spark: SparkSession, folder: str, model_a: str = DEFAULT_MODELS[0], model_b: str = DEFAULT_MODELS[1]
 ) -> DataFrame:

@@ -105,6 +105,11 @@ def read_csv_dataset(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**_CSV_READ).schema(schema).csv(path)
 
 
+def csv_columns(spark: SparkSession, path: str) -> list[str]:
+    """Column names of a headed CSV dataset."""
+    return spark.read.options(**_CSV_READ).csv(path).columns
+
+
 def write_csv_dataset(df: DataFrame, path: str) -> None:
     """Write ``df`` to the new folder ``path`` as headed CSV, cells quoted and kept verbatim.
 

@@ -72,11 +72,15 @@ def list_versions(spark: SparkSession, base: str) -> list[int]:
     return sorted(versions)
 
 
+def next_version(spark: SparkSession, base: str) -> str:
+    """Path of the version after the latest complete one under ``base``."""
+    versions = list_versions(spark, base)
+    return f"{base.rstrip('/')}/v={(versions[-1] + 1) if versions else 1}"
+
+
 def write_snapshot(df: DataFrame, base: str, fmt: str = "parquet") -> str:
     """Write ``df`` as the next version under ``base`` and return its path."""
-    spark = df.sparkSession
-    versions = list_versions(spark, base)
-    path = f"{base.rstrip('/')}/v={(versions[-1] + 1) if versions else 1}"
+    path = next_version(df.sparkSession, base)
     df.write.mode("errorifexists").format(fmt).save(path)
     return path
 
