@@ -1,15 +1,18 @@
 """Find benchmark questions in documents, word for word and with other numbers and names.
 
-Windows of lower-cased words find plain copies, however short the question or many its
-names. For changed copies, numbers, names (words with a capital) and units become typed
-placeholders, so that a question and its re-parameterised copy share their template. Both
-kinds of windows are joined by hash. A match holds when the slots agree: each value of the
-question must stand for one value throughout the document's copy.
+A text is read in three ways. As lower-cased words, it finds plain copies, however short the
+question or many its names. For changed copies, numbers, names and units become typed
+placeholders, so that a question and its re-parameterised copy share their template. A name is
+a run of words with a capital that the benchmark never writes small; since the first word of a
+sentence may be a name or not, one reading takes it for a name and one does not. Windows of
+each reading are joined by hash. A match holds when the slots agree: each value of the question
+must stand for one value throughout the document's copy.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +24,8 @@ from pyspark.sql import functions as F
 from docsignals.llm.words import split_words, text_blocks, window_hashes
 
 WINDOW_WORDS = 13
-LEAST_WORDS = 5  # shorter questions are looked for word for word only
 LITERAL = 0.5  # least share of words in a template window that are no placeholder
+LITERAL_WORDS = 2  # and their least number: "Name of 12" says too little
 ITEM_BYTES = 16 << 20  # benchmark text that one pass over the documents looks for
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles g kg mg gram grams kilogram kilograms pound pounds ounce ounces "
@@ -33,6 +36,8 @@ UNITS = (
 _NUMBER, _NAME, _UNIT = (np.uint64(x) for x in (11, 12, 13))
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[0x30:0x3A] = True
+_STOP = np.zeros(256, dtype=bool)
+_STOP[[*b".!?:"]] = True
 
 
 def _lowered(texts: pa.Array) -> pa.Array:
@@ -43,57 +48,96 @@ def _lowered(texts: pa.Array) -> pa.Array:
         return pc.utf8_lower(pa.array([None if t is None else t.decode("utf-8", "replace") for t in raw], pa.string()))
 
 
-def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template and lower-cased hash of each word, without the signs around it, and the texts' offsets."""
-    words = split_words(texts).trimmed()
-    plain = split_words(_lowered(texts)).trimmed().hashes()
-    first = words.data[words.starts]
-    following = words.data[np.minimum(words.starts + 1, words.ends - 1)]
-    capital = ((first >= 0x41) & (first <= 0x5A)) | ((first == 0xC3) & (following >= 0x80) & (following <= 0x9E))
-    kinds = np.where(np.isin(plain, _unit_hashes()), _UNIT, plain)
-    kinds = np.where(capital, _NAME, kinds)
-    return np.where(_DIGIT[first], _NUMBER, kinds), plain, words.offsets
+@dataclass
+class Reading:
+    """Texts as a sequence of units: single words, or runs of words that are one name."""
+
+    kinds: np.ndarray  # hash of each unit, or the type of a placeholder
+    values: np.ndarray  # hash of what the unit says
+    starts: np.ndarray  # its first word, and the number of all words at the end
+    offsets: np.ndarray  # text i has units offsets[i] to offsets[i + 1]
 
 
 def _unit_hashes() -> np.ndarray:
     return split_words(pa.array([" ".join(UNITS)])).hashes()
 
 
-def _windows(kinds: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def _contains(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(values), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)] == values
+
+
+def readings(texts: pa.Array, small: np.ndarray | None = None) -> tuple[list[Reading], np.ndarray]:
+    """The three readings of the texts: plain, first words as names, first words as they are.
+
+    ``small`` are the hashes of words that are no names, in order; by default, and returned, those
+    that the texts themselves write without a capital. Signs around words do not count.
+    """
+    whole = split_words(texts)
+    words = whole.trimmed()
+    plain = split_words(_lowered(texts)).trimmed().hashes()
+    first = words.data[words.starts]
+    following = words.data[np.minimum(words.starts + 1, words.ends - 1)]
+    capital = ((first >= 0x41) & (first <= 0x5A)) | ((first == 0xC3) & (following >= 0x80) & (following <= 0x9E))
+    if small is None:
+        small = np.unique(plain[~capital])
+    places = np.flatnonzero(capital)
+    named = np.zeros(len(plain), dtype=bool)
+    named[places[~_contains(small, plain[places])]] = True
+    begins = np.zeros(len(plain) + 1, dtype=bool)
+    begins[1:] = _STOP[whole.data[whole.ends - 1]]
+    begins[words.offsets] = True
+    kinds = np.where(np.isin(plain, _unit_hashes()), _UNIT, plain)
+    kinds = np.where(_DIGIT[first], _NUMBER, kinds)
+    out = [Reading(plain, plain, np.arange(len(plain) + 1), words.offsets)]
+    for names in (named, named & ~begins[:-1]):
+        single = np.ones(len(plain) + 1, dtype=bool)
+        single[1:-1] = ~(names[1:] & names[:-1])
+        single[words.offsets] = True
+        starts = np.flatnonzero(single[:-1])
+        values = np.add.reduceat(plain, starts) if len(starts) else plain
+        out.append(Reading(np.where(names, _NAME, kinds)[starts], values, np.r_[starts, len(plain)], np.searchsorted(starts, words.offsets)))
+    return out, small
+
+
+def _windows(text: Reading, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Places of the windows that lie within one text and hold enough literal words, and their hashes."""
-    hashes = window_hashes(kinds, width)
-    slots = np.r_[0, np.cumsum(kinds < 16)]
+    hashes = window_hashes(text.kinds, width)
+    slots = np.r_[0, np.cumsum(text.kinds < 16)]
+    slots = slots[width:] - slots[:-width] if len(hashes) else slots[:0]
     places = np.arange(len(hashes))
-    ends = np.repeat(offsets[1:], np.diff(offsets))[: len(hashes)]
-    kept = (places + width <= ends) & (slots[width:] - slots[:-width] <= width * (1 - LITERAL))
+    ends = np.repeat(text.offsets[1:], np.diff(text.offsets))[: len(hashes)]
+    literal = (slots == 0) | ((slots <= width * (1 - LITERAL)) & (width - slots >= LITERAL_WORDS))
+    kept = (places + width <= ends) & literal
     return places[kept], hashes[kept]
 
 
-def _by_width(kinds: np.ndarray, offsets: np.ndarray, width: int, least: int) -> list[tuple]:
-    """Windows of the items with ``least`` words or more, in the order of their hashes; shorter items than ``width`` are one window."""
-    sizes = np.diff(offsets)
+def _by_width(items: Reading, width: int) -> list[tuple]:
+    """Windows of the items in the order of their hashes; items shorter than ``width`` are one window."""
+    sizes = np.diff(items.offsets)
     out = []
-    for size in sorted(set(np.minimum(sizes[sizes >= least], width).tolist())):
-        places, hashes = _windows(kinds, offsets, size)
-        item = np.searchsorted(offsets, places, side="right") - 1
+    for size in sorted(set(np.minimum(sizes[sizes > 0], width).tolist())):
+        places, hashes = _windows(items, size)
+        item = np.searchsorted(items.offsets, places, side="right") - 1
         own = np.minimum(sizes[item], width) == size
         order = np.argsort(hashes[own], kind="stable")
         out.append((size, hashes[own][order], places[own][order], item[own][order]))
     return out
 
 
-def _shared(by_width: list[tuple], kinds: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def _shared(by_width: list[tuple], docs: Reading) -> Iterator[tuple[int, np.ndarray]]:
     """Width and rows of text, item, place in the texts and place in the items of the windows that both hold."""
     for width, hashes, places, items in by_width:
         if not len(hashes):
             continue
-        at, seen = _windows(kinds, offsets, width)
+        at, seen = _windows(docs, width)
         first = np.searchsorted(hashes, seen)
         hit = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == seen)
         first, at = first[hit], at[hit]
         counts = np.searchsorted(hashes, seen[hit], side="right") - first
         same = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        text = np.searchsorted(offsets, at, side="right") - 1
+        text = np.searchsorted(docs.offsets, at, side="right") - 1
         yield width, np.stack([np.repeat(text, counts), items[same], np.repeat(at, counts), places[same]], axis=1)
 
 
@@ -103,35 +147,35 @@ class Templates:
     def __init__(self, ids: list, texts: pa.Array, width: int) -> None:
         self.ids = ids
         self.width = width
-        self.kinds, self.plain, self.offsets = template(texts)
-        self.templates = _by_width(self.kinds, self.offsets, width, LEAST_WORDS)
-        self.copies = _by_width(self.plain, self.offsets, width, 1)
+        self.items, self.small = readings(texts)
+        self.windows = [_by_width(items, width) for items in self.items]
+        self.sizes = np.diff(self.items[0].offsets)
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, int, bool, bool]]:
         """Text, item, matched words of the item, and whether the slots agree and are the same."""
-        kinds, plain, offsets = template(texts)
-        found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for width, rows in _shared(self.templates, kinds, offsets):
-            for text, item, mine, theirs in rows.tolist():
-                found.setdefault((text, item), []).append((mine, theirs, width))
-        for width, rows in _shared(self.copies, plain, offsets):
-            if width < self.width:  # the whole item: one copy tells as much as many
-                rows = rows[np.unique(rows[:, :2], axis=0, return_index=True)[1]]
-            for text, item, mine, theirs in rows.tolist():
-                found.setdefault((text, item), []).append((mine, theirs, width))
+        docs, _ = readings(texts, self.small)
+        # units of the item that one copy covers; all windows of a copy lie at one distance from the item
+        copies: dict[tuple[int, int], dict[tuple[int, int], set[int]]] = {}
+        for way, (windows, doc) in enumerate(zip(self.windows, docs)):
+            for width, rows in _shared(windows, doc):
+                if way == 0 and width < self.width:  # the whole item: one plain copy tells as much as many
+                    rows = rows[np.unique(rows[:, :2], axis=0, return_index=True)[1]]
+                for text, item, mine, theirs in rows.tolist():
+                    copies.setdefault((text, item), {}).setdefault((way, mine - theirs), set()).update(range(theirs, theirs + width))
         out = []
-        for (text, item), windows in sorted(found.items()):
-            # windows of one copy of the question lie at one distance from it
-            best: tuple[bool, int, bool] = (False, 0, False)
-            copies: dict[int, set[int]] = {}
-            for mine, theirs, width in windows:
-                copies.setdefault(mine - theirs, set()).update(range(theirs, theirs + width))
-            for shift, covered in copies.items():
+        for (text, item), found in sorted(copies.items()):
+            judged = []  # agree, matched words, same values, and the copy's place in the texts
+            for (way, shift), covered in found.items():
                 theirs = np.fromiter(covered, dtype=np.int64)
-                slots = theirs[self.kinds[theirs] < 16]
-                pairs = np.unique(np.stack([self.plain[slots], plain[slots + shift]]), axis=1)
+                items, doc = self.items[way], docs[way]
+                pairs = np.unique(np.stack([items.values[theirs], doc.values[theirs + shift]]), axis=1)
                 agree = len(np.unique(pairs[0])) == pairs.shape[1]
-                best = max(best, (agree, len(covered), bool((pairs[0] == pairs[1]).all())))
+                words = int((items.starts[theirs + 1] - items.starts[theirs]).sum())
+                place = doc.starts[theirs.min() + shift], doc.starts[theirs.max() + shift + 1]
+                judged.append((agree, words, bool((pairs[0] == pairs[1]).all()), *place))
+            # part of a longer copy whose slots disagree is no copy of its own
+            broken = [(words, begin, end) for agree, words, _, begin, end in judged if not agree]
+            best = max(c for c in judged if not c[0] or not any(n > c[1] and begin <= c[3] and c[4] <= end for n, begin, end in broken))
             out.append((text, item, best[1], best[0], best[2]))
         return out
 
@@ -141,9 +185,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = WIN
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``. A match is a
     window of ``width`` words, or the whole item where it is shorter: the same words in any
-    case, or the same template (not for items under five words). Null and empty items are
-    not looked for. Returns ``doc_id``, ``item_id``,
-    ``matched_words``, ``item_words``, ``verbatim`` (all slots hold the item's own values)
+    case, or the same template, where a name of several words counts as one. Null and empty
+    items are not looked for. Returns ``doc_id``, ``item_id``, ``matched_words``, ``item_words``, ``verbatim`` (all slots hold the item's own values)
     and ``consistent``; only consistent matches are contamination. A benchmark too large for
     one pass is looked for in several, each with ``ITEM_BYTES`` of its text.
     """
@@ -153,7 +196,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, width: int = WIN
     for number, (shared, item_type) in enumerate(_passes(docs, benchmark, width)):
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared, item_type=item_type) -> Iterator[pa.RecordBatch]:
-            sizes = np.diff(shared.value.offsets)
+            sizes = shared.value.sizes
             for block in text_blocks(batches):
                 found = shared.value.matches(block["text"])
                 texts, items, words, agree, same = zip(*found) if found else ((),) * 5

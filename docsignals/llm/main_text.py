@@ -3,11 +3,13 @@
 Markup is stripped first: what page furniture holds (menus, footers, forms, adverts,
 comments and the like) leaves an empty line. The text lengths of neighbouring lines are then
 summed over a sliding window. Where the sum first surges, the main text begins; where it
-last dives to nothing, it ends, and all blocks between belong to it. Link text does not
-count towards a surge, while any text that the page marks as an article is enough for one.
+last dives to nothing, it ends, and all blocks between belong to it, as do short blocks
+directly before the surge, such as a title and a byline. Link text does not count towards a
+surge; text that the page marks as an article weighs more.
 
 Names in the markup are only hints: an element named like furniture, or a form, that holds
-the bulk of the page's text is a wrapper around the main text and stays.
+the bulk of the page's text is a wrapper around the main text and stays. Only reader
+comments, often longer than what they are about, go whatever their size.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from docsignals.llm.words import text_blocks
 
 WINDOW_LINES = 3
 SURGE = 80
-ARTICLE = 4  # weight of text in an article when wrappers are compared
+ARTICLE = 4  # weight of text in an article
 _RAW = "script|style|noscript|template|svg|title|textarea|select|iframe|object|canvas"
 # A quote opens a value only after '='. What the end of the page cuts off is markup too, so
 # every alternative matches once it has begun and the time is linear in the page.
@@ -47,6 +49,12 @@ _FURNITURE_NAMES = frozenset(
     "cookies consent dialog disqus footer form header login masthead menu modal nav navbar navigation newsletter notice pagination popup "
     "promo promoted related reply replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Names of elements that hold comments, unlike flags on other elements such as "no-comments" or "comments-open".
+_COMMENTS = re.compile(
+    r"(?:(?:user|reader|page|post|article)[-_]?)?(?:comments?|repl(?:y|ies)|disqus)"
+    r"(?:[-_]?(?:area|block|body|box|container|content|item|list|section|thread|text|wrapper|wrap|\d+))*"
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _WHOLE = frozenset("html body main".split())
 
@@ -61,12 +69,12 @@ class Line:
     def surge(self) -> int:
         """What the line adds to the sum that starts and ends the main text."""
         if self.article:
-            return len(self.text) * SURGE
+            return len(self.text) * ARTICLE
         return len(self.text) if 2 * self.links < len(self.text) else 0
 
 
-def _is_furniture(tag: str, attributes: str) -> bool | None:
-    """Whether an element is page furniture; None where only its name or a form says so."""
+def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool | str:
+    """Whether an element is page furniture; 'named' where only its name or a form says so, or 'comments'."""
     if tag in _WHOLE:
         return False
     if tag in _FURNITURE:
@@ -79,21 +87,26 @@ def _is_furniture(tag: str, attributes: str) -> bool | None:
         if name == "style":
             if re.search(r"display\s*:\s*none", value):
                 return True
+        elif any(map(_COMMENTS.fullmatch, value.split())):
+            return "comments"
         elif not _FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
-            named = True
-    return None if named else False
+            named = tag not in _HEADINGS and not (in_article and tag == "p")
+    return "named" if named else False
 
 
-def _without_furniture(lines: list[Line], parents: list[int]) -> list[Line]:
-    """Empty the lines of wrappers that hold less than half of the page's text; one empty line stays for several."""
+def _without_furniture(lines: list[Line], parents: list[int], comments: set[int]) -> list[Line]:
+    """Empty the lines of comments and of wrappers that hold less than half of the other text; one empty line stays for several."""
+    gone = [False] * len(parents)
+    for wrapper in range(1, len(parents)):
+        gone[wrapper] = wrapper in comments or gone[parents[wrapper]]
     held = [0] * len(parents)
     for line in lines:
-        held[line.wrapper] += len(line.text) * (ARTICLE if line.article else 1)
+        if not gone[line.wrapper]:
+            held[line.wrapper] += len(line.text) * (ARTICLE if line.article else 1)
     for wrapper in range(len(parents) - 1, 0, -1):
         held[parents[wrapper]] += held[wrapper]
-    gone = [False] * len(parents)
     for wrapper in range(1, len(parents)):
-        gone[wrapper] = gone[parents[wrapper]] or 2 * held[wrapper] < held[0]
+        gone[wrapper] = gone[wrapper] or gone[parents[wrapper]] or 2 * held[wrapper] < held[0]
     out: list[Line] = []
     for line in lines:
         if line.text and not gone[line.wrapper]:
@@ -110,6 +123,7 @@ def page_lines(page: str) -> list[Line]:
     links = article = link = 0
     skipped, depth = "", 0  # furniture element being skipped and how often its tag is open
     parents = [0]  # wrapper around each wrapper; the first is the page
+    comments: set[int] = set()  # wrappers of reader comments
     wrappers: list[list] = []  # open ones: tag, how often it is open, number
 
     def end_line(gap: bool = False) -> None:
@@ -143,13 +157,15 @@ def page_lines(page: str) -> list[Line]:
             end_line()
         elif tag == "br":
             parts.append(" ")
-        furniture = False if closes or alone else _is_furniture(tag, match[4])
-        if furniture:
+        furniture = False if closes or alone else _is_furniture(tag, match[4], article > 0)
+        if furniture is True:
             end_line(gap=True)
             skipped, depth = tag, 1
             continue
-        if furniture is None:
+        if furniture:
             end_line()
+            if furniture == "comments":
+                comments.add(len(parents))
             parents.append(wrappers[-1][2] if wrappers else 0)
             wrappers.append([tag, 1, len(parents) - 1])
         elif not alone:
@@ -168,7 +184,7 @@ def page_lines(page: str) -> list[Line]:
     if not skipped:
         parts.append(page[at:])
     end_line()
-    return _without_furniture(lines, parents)
+    return _without_furniture(lines, parents, comments)
 
 
 def main_text(page: str | None) -> str:
@@ -182,6 +198,8 @@ def main_text(page: str | None) -> str:
         inside = total > 0 if inside else total >= surge and length > 0
         if inside and length:
             begin, end = min(begin, i), i + 1
+    while begin and lengths[begin - 1]:
+        begin -= 1
     return "\n\n".join(line.text for line in lines[begin:end] if line.text)
 
 

@@ -131,6 +131,22 @@ def test_leaks_are_found_word_for_word_whatever_their_case_length_and_names(spar
     assert all(r.consistent and r.verbatim and r.matched_words == r.item_words for r in found) and len(found) == 12
 
 
+def test_reparameterised_questions_of_any_length(spark):
+    pairs = [
+        ("What is 12 + 30", "What is 15 + 31"),
+        ("Add 12 to 30", "now add 15 to 31."),
+        ("What is 12 plus 30 in total for the shop", "so what is 15 plus 31 in total for the shop"),
+        ("Tom Smith pays for 3 of the books", "Anna pays for 5 of the books"),
+        ("The river near Basel is how long", "the river near New Orleans is how long"),
+    ]
+    clean = ["What was 12 + 30", "Adding 12 to 30", "Tom pays for some of the books", "12 30", "Tom Smith"]
+    items = spark.createDataFrame([(n, item) for n, (item, _) in enumerate(pairs)], "item_id long, text string")
+    rows = [*enumerate(copy for _, copy in pairs), *enumerate(clean, 100)]
+    found = find_benchmark_items(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, r.verbatim, r.consistent) for r in found} == {(n, n, False, True) for n in range(len(pairs))}
+    assert all(r.matched_words == r.item_words for r in found)
+
+
 def test_license_notices(spark):
     rows = [
         (1, "x y. LICENSED under the Apache License, version 2.0. z"), (2, "Licensed under CC BY-NC 4.0."), (3, "the license of a fisherman"),

@@ -64,6 +64,19 @@ def test_wrappers_named_like_furniture_keep_the_main_text(wrapper, tag):
     assert main_text(page) == f"{LONG}\n\nEnd."
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_comments_longer_than_the_text_go(tag):
+    comments = f"<div id=comments class='comments-area'><ol class=comment-list><li><article class='comment-body'><p>{LONG}</p></article>" * 3
+    page = f"<div class='content with-sidebar'><{tag}><h1>T</h1><p>{LONG}</p></{tag}></div>{comments}"
+    assert main_text(page) == f"T\n\n{LONG}"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_short_lines_before_the_text_and_named_headings_stay(tag):
+    page = f"<nav>menu</nav><{tag}><h1>Title</h1><p>By A</p><p>1 May</p><p>Short.</p><p>{LONG}</p><h2 class='section-header'>More</h2><p>{LONG}</p></{tag}>"
+    assert main_text(page) == f"Title\n\nBy A\n\n1 May\n\nShort.\n\n{LONG}\n\nMore\n\n{LONG}"
+
+
 def test_main_text_beside_a_teaser_article():
     text = main_text(f"<div><p>{LONG}</p><p>More.</p></div><article><p>Teaser</p></article>")
     assert text.startswith(f"{LONG}\n\nMore.")
