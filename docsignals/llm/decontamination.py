@@ -173,9 +173,9 @@ class Templates:
                 words = int((items.starts[theirs + 1] - items.starts[theirs]).sum())
                 place = doc.starts[theirs.min() + shift], doc.starts[theirs.max() + shift + 1]
                 judged.append((agree, words, bool((pairs[0] == pairs[1]).all()), *place))
-            # part of a longer copy whose slots disagree is no copy of its own
+            # what lies within a copy whose slots disagree in any reading, and covers no more of the item, is no copy
             broken = [(words, begin, end) for agree, words, _, begin, end in judged if not agree]
-            best = max(c for c in judged if not c[0] or not any(n > c[1] and begin <= c[3] and c[4] <= end for n, begin, end in broken))
+            best = max(c for c in judged if not c[0] or not any(n >= c[1] and begin <= c[3] and c[4] <= end for n, begin, end in broken))
             out.append((text, item, best[1], best[0], best[2]))
         return out
 
