@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_AT_ONCE = 16  # a text takes many times its size while it is a list of words
+
 
 def cut_lines(text: str, quoted: list[str], min_words: int) -> tuple[int, list[str]]:
     """Number of words in ``text``, and those outside every copy of a whole line of the quoted texts."""
@@ -32,6 +34,21 @@ def cut_lines(text: str, quoted: list[str], min_words: int) -> tuple[int, list[s
     return len(words), kept
 
 
+def cut_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Cut the texts of record batches with an id, a text and its quoted texts, a few rows at a time."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            ids, texts, others = batch.slice(first, ROWS_AT_ONCE).columns
+            sizes, embedded, left = [], [], []
+            for text, quoted in zip(texts, others):
+                n, kept = cut_lines(text.as_py() or "", quoted.as_py() or [], min_words)
+                sizes.append(n)
+                embedded.append(n - len(kept))
+                left.append(" ".join(kept))
+            columns = [ids, pa.array(sizes, pa.int64()), pa.array(embedded, pa.int64()), pa.array(left, pa.string())]
+            yield pa.record_batch(columns, names=["doc_id", "n_words", "n_embedded", "text"])
+
+
 def without_statements(minutes: DataFrame, statements: DataFrame, min_words: int = 5) -> DataFrame:
     """Minutes without the statements of their meeting, so that their signals do not count twice.
 
@@ -45,12 +62,6 @@ def without_statements(minutes: DataFrame, statements: DataFrame, min_words: int
     rows = minutes.select("doc_id", "text", meeting).join(quoted, "meeting", "left").select("doc_id", "text", "quoted")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts, others = (batch.column(i) for i in range(3))
-            found = [cut_lines(t.as_py() or "", q.as_py() or [], min_words) for t, q in zip(texts, others)]
-            sizes = pa.array([n for n, _ in found], pa.int64())
-            embedded = pa.array([n - len(kept) for n, kept in found], pa.int64())
-            left = pa.array([" ".join(kept) for _, kept in found], pa.string())
-            yield pa.record_batch([ids, sizes, embedded, left], names=["doc_id", "n_words", "n_embedded", "text"])
+        return cut_batches(batches, min_words)
 
     return rows.mapInArrow(cut, "doc_id string, n_words bigint, n_embedded bigint, text string")

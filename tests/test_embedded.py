@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
-from docsignals.operators.embedded import cut_lines, without_statements
+import pyarrow as pa
+
+from docsignals.operators.embedded import cut_batches, cut_lines, without_statements
 
 
 def covered_words(text: str, quoted: list[str], least: int) -> list[str]:
@@ -24,6 +27,21 @@ def test_cut_equals_a_plain_search():
         assert cut_lines(text, quoted, 2) == (len(text.split()), covered_words(text, quoted, 2))
 
 
+def test_memory_does_not_follow_the_number_of_texts():
+    def peak(rows: int) -> int:
+        text, line = "They met and all agreed. " + "Others spoke too. " * 300, "They met and all agreed."
+        columns = [[f"min_{i}" for i in range(rows)], [text] * rows, [[line]] * rows]
+        batch = pa.record_batch(columns, names=["doc_id", "text", "quoted"])
+        tracemalloc.start()
+        embedded = sum(sum(out["n_embedded"].to_pylist()) for out in cut_batches(iter([batch]), 5))
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert embedded == 5 * rows
+        return most
+
+    assert peak(500) < 2 * peak(50)
+
+
 def test_statements_of_the_same_meeting_are_cut(spark):
     minutes = [
         ("min_20200129_b1", "They met. The committee decided to\nkeep its rate. All agreed now"),
