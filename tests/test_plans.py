@@ -7,6 +7,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from docsignals.plans import annotation, catalogue, collection
 
@@ -58,10 +59,33 @@ CATALOGUE_REPORTS = [
 ]
 
 
+@pytest.fixture
+def executed(spark, monkeypatch) -> list[str]:
+    """The plans of all that a job runs before it returns."""
+    plans = []
+
+    def note(owner: type, action: str, frame=lambda df: df) -> None:
+        run = getattr(owner, action)
+
+        def noted(self, *args, **kwargs):
+            plans.append(plan_text(frame(self)))
+            return run(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, action, noted)
+
+    for action in ("collect", "count", "isEmpty"):
+        note(type(spark.range(1)), action)
+    note(DataFrameWriter, "parquet", lambda writer: writer._df)
+    return plans
+
+
 @pytest.mark.parametrize("job", CATALOGUE_REPORTS, ids=[j.__name__ for j in CATALOGUE_REPORTS])
-def test_raw_file_bodies_are_read_once(spark, sf0001, job):
-    # Converting is the costly step: only one scan may read the file bodies.
-    assert plan_text(job(spark, sf0001)).count("content:binary") == 1
+def test_raw_file_bodies_are_read_once(spark, sf0001, job, executed, tmp_path):
+    # Converting is the costly step: only one scan may read the file bodies, in the result or before it.
+    folder = tmp_path / "tables"  # a path of its own, for which no file statuses are kept yet
+    folder.symlink_to(sf0001)
+    result = plan_text(job(spark, str(folder)))
+    assert sum(plan.count("content:binary") for plan in [*executed, result]) == 1
 
 
 REPLY_REPORTS = [
